@@ -1,0 +1,81 @@
+"""A Parquet table that can be updated from its own rows, and survives a stop at any moment."""
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from tillwatch.runtime import files
+from tillwatch.runtime.frames import local_frame
+
+_WHOLE_TABLE = "all"
+
+
+class VersionedTable:
+    """Parquet folders `version=N/part=P`, and per version a list of the folders that count.
+
+    An update writes only the parts it changes, into a new version, and publishes that version's
+    list last. Until then readers and reruns see the table as it was.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType | str, part: Column | None = None
+    ) -> None:
+        """`part` names each row's part, using letters, digits and hyphens only."""
+        self.spark, self.path, self.schema, self.part = spark, str(path), schema, part
+
+    def versions(self) -> list[int]:
+        """The published versions, ascending."""
+        names = files.list_names(self.spark, f"{self.path}/_versions")
+        return sorted(int(name.removesuffix(".json")) for name in names if name.endswith(".json"))
+
+    def exists(self) -> bool:
+        """Whether a write has ever run to its end."""
+        return bool(self.versions())
+
+    def read(self, parts: set[str] | None = None) -> DataFrame:
+        """The current rows, or only those in `parts`. A table never written is empty."""
+        folders = [
+            f"{self.path}/version={version}/part={part}"
+            for part, version in self._current().items()
+            if parts is None or part in parts
+        ]
+        if not folders:
+            return local_frame(self.spark, [], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*folders)
+
+    def overwrite(self, rows: DataFrame) -> None:
+        """Start the table afresh from `rows`, which must not be read from it."""
+        self._write(rows.withColumn("version", F.lit(0)), self.path, "version")
+        self._publish(0, {})
+
+    def update(
+        self, rows: DataFrame, parts: set[str] | None = None, version: int | None = None
+    ) -> None:
+        """Make `rows` the new content of `parts`, or of the whole table, in one step."""
+        if version is None:
+            version = max(self.versions(), default=-1) + 1
+        current = self._current() if parts is not None else {}
+        kept = {part: written for part, written in current.items() if part not in parts}
+        self._write(rows, f"{self.path}/version={version}")
+        self._publish(version, kept)
+
+    def _current(self) -> dict[str, int]:
+        versions = self.versions()
+        return files.read_json(self.spark, self._list_path(versions[-1])) if versions else {}
+
+    def _list_path(self, version: int) -> str:
+        return f"{self.path}/_versions/{version}.json"
+
+    def _write(self, rows: DataFrame, folder: str, *outer_columns: str) -> None:
+        if self.part is None:
+            rows = rows.withColumn("part", F.lit(_WHOLE_TABLE))
+        else:
+            # Rebalancing gathers each part into few files, and splits a large part over tasks.
+            rows = rows.withColumn("part", self.part).hint("rebalance", "part")
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer.partitionBy(*outer_columns, "part").parquet(folder)
+
+    def _publish(self, version: int, kept: dict[str, int]) -> None:
+        names = files.list_names(self.spark, f"{self.path}/version={version}")
+        written = {name.removeprefix("part="): version for name in names if name.startswith("part=")}
+        files.write_json(self.spark, self._list_path(version), kept | written)

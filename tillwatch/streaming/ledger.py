@@ -1,0 +1,54 @@
+"""Turning a feed with corrections into entries that can simply be added up.
+
+A streaming aggregation cannot take back a record that a later one replaces. So every batch is
+booked in an append-only ledger: a record that becomes its id's latest with sign +1, and the one
+it replaces again with sign -1. Any sum weighted by sign then covers just the latest records.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
+
+from tillwatch.operators.cleaning import latest_records
+from tillwatch.operators.joins import matching_nulls, narrow_to
+from tillwatch.runtime import files
+from tillwatch.runtime.frames import local_frame
+from tillwatch.runtime.scratch import write_and_read
+from tillwatch.schema import FEED_SCHEMA
+
+_IDENTITY = ("transaction_id", "received_at", "delivery_id")
+
+
+class Ledger:
+    """Signed entries with the given feed `columns`, in one Parquet folder per batch."""
+
+    def __init__(self, spark: SparkSession, path: str, columns: Sequence[str]) -> None:
+        self.spark, self.path, self.columns = spark, path, [*_IDENTITY, *columns]
+
+    def before(self, batch_id: int) -> DataFrame:
+        """The entries of all batches before `batch_id`."""
+        fields = [*(FEED_SCHEMA[name] for name in self.columns), StructField("sign", IntegerType())]
+        if batch_id == 0 or not files.exists(self.spark, self.path):
+            return local_frame(self.spark, [], StructType(fields))
+        entries = self.spark.read.schema(StructType(fields)).parquet(self.path)
+        return entries.where(F.col("batch") < batch_id).drop("batch")
+
+    def book(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Store and return the entries of a batch. Booking it again gives the same ones.
+
+        Earlier entries are scanned for the batch's ids, but neither shuffled nor rewritten.
+        """
+        record = F.struct(*self.columns)
+        booked = narrow_to(self.before(batch_id).where("sign = 1"), batch, "transaction_id")
+        old = latest_records(booked).select("transaction_id", record.alias("old"))
+        new = latest_records(batch.select(*self.columns)).select("transaction_id", record.alias("new"))
+        entries = (
+            matching_nulls(new, old, "transaction_id", "left")
+            .where("old IS NULL OR (new.received_at, new.delivery_id) > (old.received_at, old.delivery_id)")
+            .selectExpr("stack(2, new, 1, old, -1) AS (record, sign)")
+            .where("record IS NOT NULL")
+            .select("record.*", "sign")
+        )
+        return write_and_read(entries, f"{self.path}/batch={batch_id}")
