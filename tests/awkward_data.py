@@ -9,8 +9,8 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tillwatch.functions.csv_lines import HEADER
 from tillwatch.schema import TRANSACTION_COLUMNS
-from tillwatch.sources.csv_exports import HEADER
 from tillwatch.sources.tables import DELIVERED_SCHEMAS
 
 MONEY = [None, 0.0, -0.01, -12.35, 0.01, 0.05, 1.15, 999.99, 1000.0, 50000.0, 50000.01, 499999.95]
@@ -69,7 +69,7 @@ def _csv_line(rng):
         '"' + text.replace('"', '""') + '"' if set(text) & set('",') or rng.random() < 0.2 else text for text in texts
     ]
     line = ",".join(fields)
-    return rng.choice([line] * 6 + ["", "  ", HEADER, line + ",", ",".join(fields[:4]), fields[0] + ',"open, quote'])
+    return rng.choice([line] * 6 + ["", " \t ", HEADER, line + ",", ",".join(fields[:4]), fields[0] + ',"open, quote'])
 
 
 def _export_lines(rng):

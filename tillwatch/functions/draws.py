@@ -8,13 +8,18 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SEED = 42
+LOTS = 2**62
 
 
 def lot(purpose: str, *keys: str, seed: int = SEED) -> Column:
-    """A uniform 64-bit integer per key. Draws for different purposes are independent."""
-    return F.xxhash64(F.lit(f"{purpose}:{seed}"), *keys)
+    """A uniform whole number per key, from 0 up to but excluding `LOTS`.
+
+    Draws for different purposes are independent.
+    """
+    return F.shiftrightunsigned(F.xxhash64(F.lit(f"{purpose}:{seed}"), *keys), 2)
 
 
 def uniform(purpose: str, *keys: str, seed: int = SEED) -> Column:
     """A uniform number per key, from 0 up to but excluding 1."""
-    return F.shiftrightunsigned(lot(purpose, *keys, seed=seed), 11) / float(2**53)
+    # Cut to the 53 bits of a double first, so that no lot is rounded up to 1.
+    return F.shiftright(lot(purpose, *keys, seed=seed), 9) / float(2**53)

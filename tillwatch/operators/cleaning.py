@@ -16,12 +16,16 @@ def _first_per_id(records: DataFrame, order: Sequence[Column]) -> DataFrame:
     return records.withColumn("place", place).where("place = 1").drop("place")
 
 
-def deduplicate(raw: DataFrame) -> DataFrame:
-    """The clean transactions: per id the least row, by columns in table order, nulls last.
+def deduplicate(raw: DataFrame, columns: Sequence[str] = TRANSACTION_COLUMNS) -> DataFrame:
+    """`columns` of the clean transactions: per id the least row, by columns in table order, nulls last.
 
-    Unlike `dropDuplicates`, this keeps the same row on every run and in every query.
+    Unlike `dropDuplicates`, this keeps the same row on every run and in every query. Columns that
+    follow the last one asked for cannot change the result, so they are neither read nor shuffled.
     """
-    return _first_per_id(raw, [F.asc_nulls_last(name) for name in TRANSACTION_COLUMNS[1:]])
+    compared = TRANSACTION_COLUMNS[1 : max(map(TRANSACTION_COLUMNS.index, columns)) + 1]
+    if not compared:
+        return raw.select("transaction_id").distinct()
+    return _first_per_id(raw, [F.asc_nulls_last(name) for name in compared]).select(*columns)
 
 
 def deduplicate_where(raw: DataFrame, condition: Column) -> DataFrame:

@@ -4,6 +4,8 @@ Each function makes a few aggregating passes, so give it a stored table.
 """
 
 import math
+from bisect import bisect_right
+from collections.abc import Sequence
 from dataclasses import dataclass
 from decimal import ROUND_HALF_UP, Decimal
 from fractions import Fraction
@@ -12,46 +14,62 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.runtime.frames import local_frame
+from tillwatch.functions.conditions import any_of
+from tillwatch.runtime.frames import collect_records, local_frame
 
-MAX_SORTED_ROWS = 500_000
 HISTOGRAM_BINS = 10
+SEARCH_BUCKETS = 2**14
 
-_SKETCH_ACCURACY = 10_000
 _HISTOGRAM_SCHEMA = "bin int, bin_start double, bin_end double, label string"
 
 
-def value_at_rank(
-    rows: DataFrame, value: Column, rank: int, size: int, max_sorted: int = MAX_SORTED_ROWS
-) -> float | int:
-    """The value at the zero-based `rank` among the `size` non-null values, in ascending order.
+@dataclass(frozen=True)
+class Span:
+    """The `count` values from `least` to `greatest`, which come after `below` lesser ones."""
+
+    below: int
+    count: int
+    least: float | int | None
+    greatest: float | int | None
+
+    @classmethod
+    def of(cls, rows: DataFrame, value: Column) -> "Span":
+        """The span of all non-null values."""
+        return cls(0, *rows.agg(F.count(value), F.min(value), F.max(value)).first())
+
+
+def _subdivide(rows: DataFrame, value: Column, spans: Sequence[Span], buckets: int) -> list[Span]:
+    """Cut each of the disjoint `spans` into its non-empty buckets of equal width, in one pass."""
+    inside = [value.between(span.least, span.greatest) for span in spans]
+    numbers = [F.width_bucket(value - s.least, F.lit(0), F.lit(s.greatest - s.least), buckets) for s in spans]
+    parent = F.coalesce(*(F.when(condition, index) for index, condition in enumerate(inside)))
+    counted = (
+        rows.where(any_of(inside))
+        .groupBy(parent.alias("parent"), F.coalesce(*map(F.when, inside, numbers)).alias("bucket"))
+        .agg(F.count("*").alias("count"), F.min(value).alias("least"), F.max(value).alias("greatest"))
+    )
+    parts, below = [], [span.below for span in spans]
+    for bucket in sorted(collect_records(counted, "buckets"), key=lambda bucket: bucket["least"]):
+        parts.append(Span(below[bucket["parent"]], bucket["count"], bucket["least"], bucket["greatest"]))
+        below[bucket["parent"]] += bucket["count"]
+    return parts
+
 
-    A quantile sketch proposes two pivots close to the rank, an exact count tells on which side
-    of each the rank lies, and only that part is searched further. Every step leaves about a
-    2,500th of the rows, and values tied with a pivot are only ever counted.
+def values_at_ranks(
+    rows: DataFrame, value: Column, whole: Span, ranks: Sequence[int], buckets: int = SEARCH_BUCKETS
+) -> list[Span]:
+    """For each zero-based rank in ascending order, the span of the values tied with the one there.
+
+    `whole` must enclose all the values. Each pass counts them in buckets, and the next one looks
+    only into the buckets that hold a rank. Three passes single out one among a trillion evenly
+    spread values, and ties are only ever counted.
     """
-    values = rows.select(value.alias("value")).dropna()
-    value = F.col("value")
-    while size > max_sorted:
-        margin = 2 / _SKETCH_ACCURACY
-        levels = [max(0.0, rank / size - margin), min(1.0, rank / size + margin)]
-        low, high = values.agg(F.percentile_approx(value, levels, _SKETCH_ACCURACY)).first()[0]
-        below_low, through_low, below_high, through_high = values.agg(
-            *map(F.count_if, (value < low, value <= low, value < high, value <= high))
-        ).first()
-        if rank < below_low:
-            values, size = values.where(value < low), below_low
-        elif rank < through_low:
-            return low
-        elif rank < below_high:
-            values = values.where((value > low) & (value < high))
-            rank, size = rank - through_low, below_high - through_low
-        elif rank < through_high:
-            return high
-        else:
-            values = values.where(value > high)
-            rank, size = rank - through_high, size - through_high
-    return values.orderBy(value).limit(rank + 1).agg(F.max(value)).first()[0]
+    found = [whole] * len(ranks)
+    while wide := list({span for span in found if span.least < span.greatest}):
+        settled = [span for span in found if span not in wide]
+        parts = sorted(settled + _subdivide(rows, value, wide, buckets), key=lambda span: span.below)
+        found = [parts[bisect_right(parts, rank, key=lambda span: span.below) - 1] for rank in ranks]
+    return found
 
 
 @dataclass(frozen=True)
@@ -65,20 +83,13 @@ class Cutoff:
 
 def quantile(rows: DataFrame, name: str, level: Fraction) -> Cutoff:
     """The exact quantile of column `name`, interpolated linearly between its two neighbours."""
-    value = F.col(name)
-    count = rows.where(value.isNotNull()).count()
-    if count == 0:
+    whole = Span.of(rows, F.col(name))
+    if whole.count == 0:
         return Cutoff(0, None, 0)
-    position = level * (count - 1)
-    rank = math.floor(position)
-    lower = value_at_rank(rows, value, rank, count)
-    below, through, upper = rows.agg(
-        F.count_if(value < lower), F.count_if(value <= lower), F.min(F.when(value > lower, value))
-    ).first()
-    if position == rank or through > rank + 1:
-        return Cutoff(count, lower, below)
-    between = lower + float(position - rank) * (upper - lower)
-    return Cutoff(count, between, through if between > lower else below)
+    position = level * (whole.count - 1)
+    lower, upper = values_at_ranks(rows, F.col(name), whole, [math.floor(position), math.ceil(position)])
+    value = lower.least + float(position % 1) * (upper.least - lower.least)
+    return Cutoff(whole.count, value, upper.below if value > lower.least else lower.below)
 
 
 def _bin_edges(least: float, greatest: float, bins: int) -> list[Decimal]:

@@ -10,14 +10,14 @@ from tillwatch.operators import sampling
 
 _SKETCH_LOG_ENTRIES = 15
 _SKETCH_MERGE_GROUPS = 256
-_MERCHANT_ERROR = 0.035
+_MERCHANT_LOG_ENTRIES = 11
 _QUANTILE_ACCURACY = 10_000
 
 
-def _sketch(name: str) -> Column:
+def _sketch(name: str, log_entries: int = _SKETCH_LOG_ENTRIES) -> Column:
     # Hashed first, because the sketch would skip the empty text.
     hashed = F.when(F.col(name).isNotNull(), F.xxhash64(name))
-    return F.theta_sketch_agg(hashed, _SKETCH_LOG_ENTRIES).alias(name)
+    return F.theta_sketch_agg(hashed, log_entries)
 
 
 def _estimate(name: str) -> Column:
@@ -34,7 +34,7 @@ def export_size(raw: DataFrame) -> DataFrame:
     partial = raw.withColumn("merge_group", F.spark_partition_id() % _SKETCH_MERGE_GROUPS)
     return (
         partial.groupBy("merge_group")
-        .agg(F.count("*").alias("rows"), _sketch("transaction_id"), _sketch("customer_id"))
+        .agg(F.count("*").alias("rows"), *(_sketch(name).alias(name) for name in ("transaction_id", "customer_id")))
         .agg(
             F.coalesce(F.sum("rows"), F.lit(0)).alias("raw_rows"),
             _estimate("transaction_id").alias("approx_transactions"),
@@ -44,10 +44,14 @@ def export_size(raw: DataFrame) -> DataFrame:
 
 
 def merchants_per_customer(transactions: DataFrame) -> DataFrame:
-    """Each customer's exact transaction count and estimated number of different merchants."""
+    """Each customer's exact transaction count and estimated number of different merchants.
+
+    A theta sketch is small and exact for the many customers with few merchants, and stops growing
+    at an error of about 2% for the rest.
+    """
     return transactions.groupBy("customer_id").agg(
         F.count("*").alias("transaction_count"),
-        F.approx_count_distinct("merchant", _MERCHANT_ERROR).alias("approx_merchants"),
+        F.theta_sketch_estimate(_sketch("merchant", _MERCHANT_LOG_ENTRIES)).alias("approx_merchants"),
     )
 
 

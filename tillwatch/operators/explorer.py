@@ -1,18 +1,42 @@
 """Searches over clean transactions, as Spark filter conditions."""
 
-import functools
-import operator
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
+from typing import Any
 
-from pyspark.errors import IllegalArgumentException, PySparkException
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.functions import risk
+from tillwatch.functions.conditions import all_of, any_of
 
 SUSPICIOUS_LIST_SIZE = 20
 
-_SEARCHED_TEXTS = ("lower(transaction_id)", "lower(merchant)", "string(customer_id)")
+# The filters of a `Search` as table columns.
+SEARCH_SCHEMA = (
+    "customer_id bigint, transaction_type string, payment_method string, location string, "
+    "is_fraud int, min_amount double, max_amount double, text string, pattern string"
+)
+
+_TEXT_COLUMNS = ("transaction_id", "merchant", "customer_id")
+
+# Per filter the columns that it looks at, and the test that one of them must pass against its value.
+_FILTERS: dict[str, tuple[tuple[str, ...], Callable[[str, Column], Column]]] = {
+    "customer_id": (("customer_id",), lambda name, value: F.col(name) == value),
+    "transaction_type": (("transaction_type",), lambda name, value: F.lower(name) == F.lower(value)),
+    "payment_method": (("payment_method",), lambda name, value: F.lower(name) == F.lower(value)),
+    "location": (("location",), lambda name, value: F.lower(name) == F.lower(value)),
+    "is_fraud": (("is_fraud",), lambda name, value: F.col(name) == value),
+    "min_amount": (("amount",), lambda name, value: F.col(name) >= value),
+    "max_amount": (("amount",), lambda name, value: F.col(name) <= value),
+    "text": (_TEXT_COLUMNS, lambda name, value: F.contains(_as_text(name), F.lower(value))),
+    "pattern": (_TEXT_COLUMNS, lambda name, value: F.rlike(_as_text(name), value)),
+}
+
+
+def _as_text(name: str) -> Column:
+    return F.expr(f"lower(string({name}))")
 
 
 def id_order() -> Column:
@@ -20,10 +44,19 @@ def id_order() -> Column:
     return F.asc_nulls_last("transaction_id")
 
 
+def matches(filters: Mapping[str, Column]) -> Column:
+    """The condition that a transaction passes all the named `filters` whose value is not null."""
+    conditions = []
+    for name, value in filters.items():
+        columns, test = _FILTERS[name]
+        conditions.append(any_of([value.isNull(), *(test(column, value) for column in columns)]))
+    return all_of(conditions)
+
+
 def _check_pattern(pattern: str) -> None:
     try:
         SparkSession.active().sql("SELECT '' RLIKE :pattern", {"pattern": pattern}).collect()
-    except (IllegalArgumentException, PySparkException) as error:
+    except PySparkException as error:
         raise ValueError(f"Invalid regular expression: {pattern}") from error
 
 
@@ -46,40 +79,27 @@ class Search:
     text: str | None = None
     pattern: str | None = None
 
+    def filters(self) -> dict[str, Any]:
+        """The values of the filters that are given."""
+        return {name: value for name, value in vars(self).items() if value not in (None, "")}
+
     def condition(self) -> Column:
         """The search as a filter. Raises ValueError if its pattern is invalid."""
-        tests = []
-        for name in ("customer_id", "is_fraud"):
-            if (number := getattr(self, name)) is not None:
-                tests.append(F.col(name) == number)
-        for name in ("transaction_type", "payment_method", "location"):
-            if category := getattr(self, name):
-                tests.append(F.lower(name) == F.lower(F.lit(category)))
-        if self.min_amount is not None:
-            tests.append(F.col("amount") >= self.min_amount)
-        if self.max_amount is not None:
-            tests.append(F.col("amount") <= self.max_amount)
-        if self.text:
-            needle = F.lower(F.lit(self.text))
-            tests.append(any_of(F.expr(text).contains(needle) for text in _SEARCHED_TEXTS))
         if self.pattern:
             _check_pattern(self.pattern)
-            tests.append(any_of(F.expr(text).rlike(self.pattern) for text in _SEARCHED_TEXTS))
-        return functools.reduce(operator.and_, tests) if tests else F.lit(True)
+        return matches({name: F.lit(value) for name, value in self.filters().items()})
 
 
-def any_of(conditions) -> Column:
-    """The condition that at least one of `conditions` holds."""
-    return functools.reduce(operator.or_, conditions)
+def searched_columns(searches: Iterable[Search]) -> list[str]:
+    """The id, and the other columns that any of `searches` looks at."""
+    names = (column for search in searches for name in search.filters() for column in _FILTERS[name][0])
+    return list(dict.fromkeys(["transaction_id", *names]))
 
 
-def tag_matches(transactions: DataFrame, conditions: list[Column]) -> DataFrame:
-    """One row per transaction and condition that it meets, whose list index is in `search`."""
-    return (
-        transactions.select("*", F.posexplode(F.array(*conditions)).alias("search", "is_match"))
-        .where("is_match")
-        .drop("is_match")
-    )
+def with_found_text(transactions: DataFrame, texts: Iterable[str]) -> DataFrame:
+    """One row per transaction and each of `texts` that it matches, the latter as `search_text`."""
+    found = F.array(*(F.when(Search(text=text).condition(), text) for text in texts))
+    return transactions.withColumn("search_text", F.explode(found)).where("search_text IS NOT NULL")
 
 
 def page_after(transactions: DataFrame, last_id: str, per_page: int) -> DataFrame:

@@ -4,7 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions import features, parsing
-from tillwatch.schema import NUMERIC_FEATURES
+from tillwatch.schema import MONEY_COLUMNS, NUMERIC_FEATURES
+
+INPUT_COLUMNS = ("transaction_id", "transaction_date", "transaction_time", *MONEY_COLUMNS)
 
 
 def _text_or_null(transactions: DataFrame, name: str) -> Column:

@@ -1,11 +1,14 @@
 """Numbered pages of search results, at any depth and for many searches at once.
 
-`OFFSET` pulls all the skipped rows through one task. Here the table is sorted once and cut into
-blocks of bounded size. One pass counts each search's matches per block, which tells the few
-blocks that hold a requested page, and only those are read again and numbered.
+`OFFSET` pulls all the skipped rows through one task. Here randomly drawn ids cut the id order
+into blocks. One scan counts each search's matches per block, which tells the few blocks that
+hold a requested page, and a second scan numbers the matches in just those. The table itself is
+neither sorted nor shuffled, but it is read several times, so it should be a stored one.
 """
 
 import functools
+import json
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import batched
@@ -13,29 +16,22 @@ from itertools import batched
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwatch.operators.explorer import Search, id_order, tag_matches
-from tillwatch.runtime.frames import collect_records, local_frame
+from tillwatch.functions import draws
+from tillwatch.operators import explorer
+from tillwatch.operators.explorer import Search
+from tillwatch.operators.joins import broadcast_if_small, matching_nulls
+from tillwatch.runtime.frames import collect_records, collect_table, local_frame
 from tillwatch.runtime.scratch import materialize
 
 DEFAULT_PAGE_SIZE = 25
-BLOCK_ROWS = 2**16
+MAX_BLOCKS = 2**17
 MAX_SAVED_SEARCHES = 10_000
 
 _REQUESTS_PER_PASS = 64
 _ENVELOPE = ("request_id", "total_records", "page", "per_page", "total_pages")
-_ANSWER_SCHEMA = (
+_PAGE_SCHEMA = (
     "request_id bigint, total_records bigint, page bigint, per_page int, total_pages bigint, "
-    "transaction_ids array<string>"
-)
-_SEARCHED_COLUMNS = (
-    "transaction_id",
-    "customer_id",
-    "transaction_type",
-    "payment_method",
-    "location",
-    "merchant",
-    "amount",
-    "is_fraud",
+    "position int, transaction_id string"
 )
 
 
@@ -53,28 +49,40 @@ class PageRequest:
             raise ValueError(f"per_page must be at least 1, not {self.per_page}")
 
 
-def _sorted_blocks(transactions: DataFrame, block_rows: int) -> DataFrame:
-    # The generated ids rise with the sort order, and are consecutive within a partition.
-    block = F.call_function("div", F.monotonically_increasing_id(), F.lit(block_rows))
-    return materialize(transactions.orderBy(id_order()).withColumn("block", block), "sorted")
+def _block_number(transactions: DataFrame) -> Column:
+    """A number that rises with the id order: how many of the drawn ids are not after the row's."""
+    rows = transactions.count()
+    chance = min(math.isqrt(rows), MAX_BLOCKS) / max(rows, 1)
+    drawn = transactions.select("transaction_id").dropna().where(draws.uniform("blocks", "transaction_id") < chance)
+    ids = sorted(collect_table(drawn, "blocks", 2 * MAX_BLOCKS)[0].to_pylist())
+    bounds, identifier = F.from_json(F.lit(json.dumps(ids)), "array<string>"), F.col("transaction_id")
+
+    def bisect(passed: Column, step: Column) -> Column:
+        return F.when(F.get(bounds, passed + step - 1) <= identifier, passed + step).otherwise(passed)
+
+    steps = [2**power for power in range(len(ids).bit_length(), -1, -1)]
+    return F.when(identifier.isNull(), len(ids)).otherwise(F.aggregate(F.lit(steps), F.lit(0), bisect))
 
 
-def _locate_pages(blocks: DataFrame, conditions: list[Column], asked: DataFrame) -> DataFrame:
-    """Per request its envelope, once for each block that holds a part of its page.
+def _locate_pages(blocks: DataFrame, requests: Sequence[PageRequest]) -> DataFrame:
+    """Per request its envelope and `filters`, once for each block that holds a part of its page.
 
     `start` is the place of the block's first match, counted from the top of the page.
     """
+    searches = list(dict.fromkeys(request.search for request in requests))
+    asked = local_frame(
+        blocks.sparkSession,
+        (vars(r) | {"search": searches.index(r.search), "filters": r.search.filters()} for r in requests),
+        f"request_id bigint, page bigint, per_page int, search int, filters struct<{explorer.SEARCH_SCHEMA}>",
+    )
     of_search = Window.partitionBy("search")
     spans = (
-        tag_matches(blocks, conditions)
-        .groupBy("search", "block")
-        .count()
-        .withColumns(
-            {
-                "earlier": F.sum("count").over(of_search.orderBy("block")) - F.col("count"),
-                "total_records": F.sum("count").over(of_search),
-            }
-        )
+        blocks.groupBy("block")
+        .agg(F.array(*(F.sum(search.condition().cast("int")) for search in searches)).alias("counts"))
+        .select("block", F.posexplode("counts").alias("search", "count"))
+        .where("count > 0")
+        .withColumn("earlier", F.sum("count").over(of_search.orderBy("block")) - F.col("count"))
+        .withColumn("total_records", F.sum("count").over(of_search))
     )
     return (
         asked.join(spans, "search", "left")
@@ -83,81 +91,66 @@ def _locate_pages(blocks: DataFrame, conditions: list[Column], asked: DataFrame)
         .withColumn("page", F.expr("greatest(1, least(page, total_pages))"))
         .withColumn("start", F.expr("earlier - (page - 1) * per_page"))
         .where("block IS NULL OR (start < per_page AND start + count > 0)")
-        .select(*_ENVELOPE, "search", "block", "start")
+        .select(*_ENVELOPE, "filters", "block", "start")
     )
 
 
-def _fetch(blocks: DataFrame, requests: Sequence[PageRequest]) -> DataFrame:
-    spark = blocks.sparkSession
-    searches = list(dict.fromkeys(request.search for request in requests))
-    conditions = [search.condition() for search in searches]
-    asked = local_frame(
-        spark,
-        (vars(request) | {"search": searches.index(request.search)} for request in requests),
-        "request_id bigint, search int, page bigint, per_page int",
-    )
-    located = _locate_pages(blocks, conditions, asked)
-    parts = collect_records(located, "blocks in the requested pages")
-    plan = local_frame(spark, parts, located.schema)
-    needed = blocks.where(F.col("block").isin(list({part["block"] for part in parts} - {None})))
-    place = F.row_number().over(Window.partitionBy("request_id", "block").orderBy(id_order()))
-    found = (
-        tag_matches(needed, conditions)
-        .join(F.broadcast(plan), ["search", "block"])
+def _number_matches(blocks: DataFrame, requests: Sequence[PageRequest]) -> DataFrame:
+    located = materialize(_locate_pages(blocks, requests), "pages")
+    filters = {name: F.col(f"filters.{name}") for request in requests for name in request.search.filters()}
+    place = F.row_number().over(Window.partitionBy("request_id", "block").orderBy(explorer.id_order()))
+    return (
+        blocks.join(broadcast_if_small(located), "block")
+        .where(explorer.matches(filters))
         .withColumn("position", F.col("start") + place)
         .where("position BETWEEN 1 AND per_page")
-    )
-    columns = [name for name in blocks.columns if name != "block"]
-    return found.select(*_ENVELOPE, F.col("position").cast("int"), *columns).unionByName(
-        plan.where("block IS NULL").select(*_ENVELOPE), allowMissingColumns=True
+        .select(*_ENVELOPE, F.col("position").cast("int"), "transaction_id")
+        .unionByName(located.where("block IS NULL").select(*_ENVELOPE), allowMissingColumns=True)
     )
 
 
-def fetch_pages(
-    transactions: DataFrame, requests: Sequence[PageRequest], block_rows: int = BLOCK_ROWS
-) -> DataFrame:
-    """One row per request and transaction on its page, with `position` counted from 1.
+def page_ids(transactions: DataFrame, requests: Sequence[PageRequest]) -> DataFrame:
+    """One row per request and `transaction_id` on its page, with `position` counted from 1.
 
     Every row carries the request's `total_records`, `page`, `per_page` and `total_pages`.
     A request without matches gives a single row of those, with a null position.
     """
+    if len({request.request_id for request in requests}) < len(requests):
+        raise ValueError("Every page request needs an id of its own")
     if not requests:
-        raise ValueError("No page was requested")
-    blocks = _sorted_blocks(transactions, block_rows)
-    pages = (_fetch(blocks, group) for group in batched(requests, _REQUESTS_PER_PASS))
+        return local_frame(transactions.sparkSession, [], _PAGE_SCHEMA)
+    blocks = transactions.withColumn("block", _block_number(transactions))
+    pages = (_number_matches(blocks, group) for group in batched(requests, _REQUESTS_PER_PASS))
     return functools.reduce(DataFrame.unionByName, pages)
 
 
-def _as_request(saved: dict) -> PageRequest:
-    search = Search(
-        customer_id=saved["customer_id"],
-        transaction_type=saved["transaction_type"],
-        payment_method=saved["payment_method"],
-        location=saved["location"],
-        is_fraud=saved["is_fraud"],
-        min_amount=saved["min_amount"],
-        max_amount=saved["max_amount"],
-        text=saved["search_text"],
-    )
-    return PageRequest(saved["request_id"], search, saved["page"], saved["per_page"])
+def with_transactions(pages: DataFrame, transactions: DataFrame) -> DataFrame:
+    """Add all the columns of `transactions` to the rows of `page_ids`."""
+    listed = matching_nulls(pages.where("position IS NOT NULL"), transactions, "transaction_id", "inner")
+    return pages.where("position IS NULL").unionByName(listed, allowMissingColumns=True)
 
 
-def answer_saved_searches(transactions: DataFrame, saved: DataFrame) -> DataFrame:
-    """One row per saved search: its match count, its paging and the ids on its page.
+def _is_valid() -> Column:
+    return F.coalesce("per_page", F.lit(DEFAULT_PAGE_SIZE)) >= 1
 
-    A search with a page size below 1 is marked invalid and left unanswered.
-    """
-    saved = saved.fillna({"page": 1, "per_page": DEFAULT_PAGE_SIZE})
-    is_valid = F.col("per_page") >= 1
-    valid = collect_records(saved.where(is_valid), "saved searches", MAX_SAVED_SEARCHES)
-    verdicts = saved.select("request_id", is_valid.alias("is_valid"))
-    if not valid:
-        answers = local_frame(saved.sparkSession, [], _ANSWER_SCHEMA)
-        return verdicts.join(answers, "request_id", "left")
+
+def valid_requests(saved: DataFrame) -> list[PageRequest]:
+    """The page requests in a table of saved searches, but for those with a page size below 1."""
+    valid = saved.where(_is_valid()).fillna({"page": 1, "per_page": DEFAULT_PAGE_SIZE})
+    filters = valid.drop("request_id", "page", "per_page", "search_text").columns
+    requests = valid.select(
+        "request_id", "page", "per_page", F.struct(*filters, F.col("search_text").alias("text")).alias("search")
+    )
+    return [
+        PageRequest(**request | {"search": Search(**request["search"])})
+        for request in collect_records(requests, "saved searches", MAX_SAVED_SEARCHES)
+    ]
+
+
+def answers(saved: DataFrame, pages: DataFrame) -> DataFrame:
+    """One row per saved search: `is_valid`, its envelope in `pages`, and the ids on its page."""
     entry = F.when(F.col("position").isNotNull(), F.struct("position", "transaction_id"))
-    answers = (
-        fetch_pages(transactions.select(*_SEARCHED_COLUMNS), list(map(_as_request, valid)))
-        .groupBy(*_ENVELOPE)
-        .agg(F.sort_array(F.collect_list(entry))["transaction_id"].alias("transaction_ids"))
+    listed = pages.groupBy(*_ENVELOPE).agg(
+        F.sort_array(F.collect_list(entry))["transaction_id"].alias("transaction_ids")
     )
-    return verdicts.join(answers, "request_id", "left")
+    return saved.select("request_id", _is_valid().alias("is_valid")).join(listed, "request_id", "left")

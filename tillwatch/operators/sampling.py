@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions import draws, risk
-from tillwatch.operators.distribution import value_at_rank
+from tillwatch.operators.distribution import Span, values_at_ranks
 
 SAMPLE_TARGET = 500_000
 TEST_SHARE = Fraction(1, 5)
@@ -62,25 +62,21 @@ def stratified_samples(
     )
 
 
-def _lowest_lots(rows: DataFrame, lot: Column, wanted: int, total: int) -> Column:
-    """The condition met by the `wanted` rows with the lowest lots, of `total` in all."""
-    if not 0 < wanted < total:
-        return F.lit(wanted > 0)
-    return lot <= value_at_rank(rows, lot, wanted - 1, total)
+def _among_lowest(rows: DataFrame, lot: Column, whole: Span, sizes: Sequence[int]) -> list[Column]:
+    """For each size, the condition that a row is among that many rows with the lowest lots."""
+    cuts = [size for size in sizes if 0 < size < whole.count]
+    first_left_out = dict(zip(cuts, values_at_ranks(rows, lot, whole, cuts)))
+    return [lot < first_left_out[size].least if size in cuts else F.lit(size > 0) for size in sizes]
 
 
-def nested_samples(
-    rows: DataFrame, key: str, large: int, small: int, seed: int = draws.SEED
-) -> DataFrame:
+def nested_samples(rows: DataFrame, key: str, large: int, small: int, seed: int = draws.SEED) -> DataFrame:
     """Exactly `large` of the stored `rows`, with exactly `small` of them marked `in_small_sample`.
 
     Both draws are uniform and without replacement; a table that is too small is taken whole.
     """
     lot = draws.lot("nested", key, seed=seed)
-    total = rows.count()
-    sample = rows.where(_lowest_lots(rows, lot, large, total))
-    in_small_sample = _lowest_lots(sample, lot, small, min(large, total))
-    return sample.withColumn("in_small_sample", in_small_sample)
+    in_large, in_small = _among_lowest(rows, lot, Span(0, rows.count(), 0, draws.LOTS), [large, small])
+    return rows.where(in_large).withColumn("in_small_sample", in_small)
 
 
 def _test_quotas(counts: dict[int, int], share: Fraction) -> dict[int, int]:
@@ -92,20 +88,19 @@ def _test_quotas(counts: dict[int, int], share: Fraction) -> dict[int, int]:
     return quotas
 
 
-def with_split(
-    transactions: DataFrame, share: Fraction = TEST_SHARE, seed: int = draws.SEED
-) -> DataFrame:
+def with_split(transactions: DataFrame, share: Fraction = TEST_SHARE, seed: int = draws.SEED) -> DataFrame:
     """The labelled rows of a stored table, with `split` set to train or test.
 
     Exactly `share` of them, rounded up, are test rows, and each label is within one row of its
-    share. Ranking each label's rows would sort them in one task; instead the lot at the quota
-    is searched for, and every row is compared with it where it lies.
+    share. Ranking each label's rows would sort them in one task; instead the lot at each label's
+    quota is searched for, and every row is compared with it where it lies.
     """
-    lot = draws.lot("split", "transaction_id", seed=seed)
-    counts = dict(class_counts(transactions).collect())
-    is_test = F.lit(False)
-    for label, quota in _test_quotas(counts, share).items():
-        has_label = F.col("is_fraud") == label
-        is_test |= has_label & _lowest_lots(transactions.where(has_label), lot, quota, counts[label])
-    split = F.when(is_test, "test").otherwise("train")
-    return transactions.where(risk.is_labelled()).withColumn("split", split)
+    labelled = transactions.where(risk.is_labelled())
+    counts = {0: 0, 1: 0} | dict(class_counts(labelled).collect())
+    quotas = _test_quotas(counts, share)
+    # The lots of the frauds come after all others, so that one search finds both quotas.
+    lot = draws.lot("split", "transaction_id", seed=seed) + F.when(risk.is_fraud(), draws.LOTS).otherwise(0)
+    whole = Span(0, counts[0] + counts[1], 0, 2 * draws.LOTS - 1)
+    legitimate, fraudulent = _among_lowest(labelled, lot, whole, [quotas[0], counts[0] + quotas[1]])
+    is_test = F.when(risk.is_fraud(), fraudulent).otherwise(legitimate)
+    return labelled.withColumn("split", F.when(is_test, "test").otherwise("train"))

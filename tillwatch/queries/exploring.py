@@ -3,19 +3,31 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillwatch.functions import risk
+from tillwatch.functions.conditions import any_of
 from tillwatch.operators import explorer, paging
 from tillwatch.operators.explorer import Search
+from tillwatch.operators.paging import PageRequest
+from tillwatch.runtime.scratch import materialize
 from tillwatch.schema import TRANSACTION_COLUMNS
 from tillwatch.sources import tables
-from tillwatch.sources.tables import clean_transactions
 
 
 def find(spark: SparkSession, data_dir: str, search: Search) -> DataFrame:
     """Every clean transaction that matches `search`."""
-    return clean_transactions(spark, data_dir, search.condition())
+    return tables.transactions_where(spark, data_dir, search.condition())
+
+
+def _page_ids(spark: SparkSession, data_dir: str, requests: Sequence[PageRequest]) -> DataFrame:
+    columns = explorer.searched_columns(request.search for request in requests)
+    return paging.page_ids(tables.stored_transactions(spark, data_dir, columns), requests)
+
+
+def fetch_pages(spark: SparkSession, data_dir: str, requests: Sequence[PageRequest]) -> DataFrame:
+    """The requested pages as `paging.page_ids` lists them, with all columns of their transactions."""
+    pages = materialize(_page_ids(spark, data_dir, requests), "pages")
+    return paging.with_transactions(pages, tables.transactions_for(spark, data_dir, pages))
 
 
 def explore_by_customer(spark: SparkSession, data_dir: str, customer_id: int = 4200000017) -> DataFrame:
@@ -55,21 +67,17 @@ def explore_search(
     texts: Sequence[str] = ("CAFÉ", "(online)", "txn10000", "00017"),
 ) -> DataFrame:
     """For each text, in one pass, the transactions whose id, merchant or customer contains it."""
-    conditions = [Search(text=text).condition() for text in texts]
-    matches = clean_transactions(spark, data_dir, explorer.any_of(conditions))
-    text = F.lit(list(texts))[F.col("search")].alias("search_text")
-    return explorer.tag_matches(matches, conditions).select(
-        text, "transaction_id", "customer_id", "merchant", "amount"
-    )
+    matches_any = any_of(Search(text=text).condition() for text in texts)
+    found = explorer.with_found_text(tables.transactions_where(spark, data_dir, matches_any), texts)
+    return found.select("search_text", "transaction_id", "customer_id", "merchant", "amount")
 
 
 def explore_page(
     spark: SparkSession, data_dir: str, pages: Sequence[int] = (0, 40, 100_000, 1_000_000_000)
 ) -> DataFrame:
     """Pages of all transactions in id order. A page outside the table gives the nearest one."""
-    requests = [paging.PageRequest(request_id=page, page=page) for page in pages]
     return (
-        paging.fetch_pages(clean_transactions(spark, data_dir), requests)
+        fetch_pages(spark, data_dir, [PageRequest(request_id=page, page=page) for page in pages])
         .where("position IS NOT NULL")
         .withColumnRenamed("request_id", "requested_page")
         .select("requested_page", "position", "page", "total_pages", "total_records", *TRANSACTION_COLUMNS)
@@ -80,15 +88,15 @@ def explore_next_page(
     spark: SparkSession, data_dir: str, last_id: str = "TXN100001000", per_page: int = paging.DEFAULT_PAGE_SIZE
 ) -> DataFrame:
     """The page that follows a transaction: the cheap way to leaf through a large table."""
-    return explorer.page_after(clean_transactions(spark, data_dir), last_id, per_page)
+    return explorer.page_after(tables.clean_transactions(spark, data_dir), last_id, per_page)
 
 
 def suspicious_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first twenty fraudulent transactions in id order."""
-    return explorer.suspicious(clean_transactions(spark, data_dir, risk.is_fraud()))
+    return explorer.suspicious(tables.transactions_where(spark, data_dir, risk.is_fraud()))
 
 
 def answer_explorer_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The match count and the requested page of every saved search."""
     saved = tables.delivered(spark, data_dir, "explorer_requests")
-    return paging.answer_saved_searches(clean_transactions(spark, data_dir), saved)
+    return paging.answers(saved, _page_ids(spark, data_dir, paging.valid_requests(saved)))

@@ -24,13 +24,13 @@ from tillwatch.sources.tables import clean_transactions
 
 def transaction_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The time and balance features of each transaction."""
-    derived = features.with_features(clean_transactions(spark, data_dir))
+    derived = features.with_features(clean_transactions(spark, data_dir, features.INPUT_COLUMNS))
     return derived.select("transaction_id", *DERIVED_FEATURES)
 
 
 def anomaly_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seven null-free features of each transaction that anomaly detection works on."""
-    inputs = features.with_model_inputs(clean_transactions(spark, data_dir))
+    inputs = features.with_model_inputs(clean_transactions(spark, data_dir, features.INPUT_COLUMNS))
     return inputs.select("transaction_id", *ANOMALY_FEATURES)
 
 
@@ -44,8 +44,8 @@ def scaled_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved dictionaries of the five category columns."""
-    transactions = clean_transactions(spark, data_dir)
-    return classifiers.save_dictionary(transactions, new_folder(spark, "models"))
+    dictionary = encoding.build_dictionary(clean_transactions(spark, data_dir))
+    return classifiers.save_dictionary(dictionary, new_folder(spark, "models"))
 
 
 def encode_feed_categories(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +58,7 @@ def encode_feed_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 def fraud_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training table: fifteen features in their saved order, and the label."""
     rows = fraud_training.labelled_rows(clean_transactions(spark, data_dir))
-    dictionary = classifiers.save_dictionary(rows, new_folder(spark, "models"))
+    dictionary = classifiers.save_dictionary(encoding.build_dictionary(rows), new_folder(spark, "models"))
     return encoding.encode(rows, dictionary).select("transaction_id", *FRAUD_FEATURES, "is_fraud")
 
 

@@ -91,12 +91,12 @@ def amount_tail_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate tail cut-offs and median of the amounts, from a single pass."""
-    return estimates.amount_quantiles(clean_transactions(spark, data_dir), TAILS_AND_MEDIAN)
+    return estimates.amount_quantiles(clean_transactions(spark, data_dir, ["amount"]), TAILS_AND_MEDIAN)
 
 
 def approx_unique_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many different merchants each customer paid."""
-    return estimates.merchants_per_customer(clean_transactions(spark, data_dir))
+    return estimates.merchants_per_customer(clean_transactions(spark, data_dir, ["customer_id", "merchant"]))
 
 
 def sample_fraud_rates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,7 +25,7 @@ headers AS (
         FOR field IN regexp_extract_all(',' || line_text, ',("(?:[^"]|"")*"?|[^,]*)', 1)
     ] AS fields
     FROM export_lines JOIN headers USING (file_name)
-    WHERE line_number > 1 AND trim(line_text, ' ') <> ''
+    WHERE line_number > 1 AND trim(line_text, ' ' || chr(9)) <> ''
 ), parsed AS (
     SELECT *, {", ".join(f"{_typed_field(name)} AS {name}" for name in TRANSACTION_COLUMNS)}
     FROM split_lines

@@ -17,6 +17,12 @@ def locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), location
 
 
+def encoded_path(spark: SparkSession, path: str) -> str:
+    """`path` made absolute and percent-encoded, as it appears in the file paths that a scan reports."""
+    file_system, location = locate(spark, path)
+    return file_system.makeQualified(location).toUri().getRawPath()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at `path`."""
     file_system, location = locate(spark, path)

@@ -1,8 +1,8 @@
-"""The CSV exports of transactions: header check, tolerant parsing and validation.
+"""The CSV exports of transactions: header check, tolerant loading and validation.
 
 Spark's CSV source binds fields by position, so it loads a file with two swapped columns without
 complaint, and it cannot say on which line a fault lies. The exports are therefore scanned as
-text, split by split, and each line is parsed with the declared schema.
+text, a large file in many splits at once, and each line is parsed with the declared schema.
 """
 
 from dataclasses import dataclass
@@ -11,56 +11,37 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillwatch.functions import parsing
+from tillwatch.functions import csv_lines
+from tillwatch.functions.csv_lines import FAULTS, HEADER
 from tillwatch.operators.joins import broadcast_if_small
 from tillwatch.runtime import files
 from tillwatch.runtime.scratch import materialize, write_and_read
-from tillwatch.schema import MONEY_COLUMNS, TRANSACTION_COLUMNS
-
-HEADER = ",".join(TRANSACTION_COLUMNS)
-FAULTS = ("short", "long", "bad_number")
-
-_FIELDS_AS_TEXT = ", ".join(f"{name} string" for name in TRANSACTION_COLUMNS)
-# Quotes are escaped by doubling, which makes the backslash ordinary text.
-_DIALECT = {"quote": '"', "escape": '"', "mode": "PERMISSIVE"}
-_QUOTED_FIELD = r'(^|,)"(?:[^"]++|"")*+"?'
-
-
-def _field(name: str) -> Column:
-    return F.col(f"fields.{name}")
-
-
-def _numbers() -> dict[str, Column]:
-    return {
-        "customer_id": parsing.integer(_field("customer_id"), "bigint"),
-        "is_fraud": parsing.integer(_field("is_fraud"), "int"),
-    } | {name: parsing.decimal_number(_field(name)) for name in MONEY_COLUMNS}
-
-
-def _field_count(line: Column) -> Column:
-    unquoted = F.when(line.contains('"'), F.regexp_replace(line, _QUOTED_FIELD, "$1")).otherwise(line)
-    return F.octet_length(unquoted) - F.octet_length(F.replace(unquoted, F.lit(","))) + 1
 
 
 def with_origin(text: DataFrame) -> DataFrame:
     """Tag the rows of a text scan, batch or streaming, with their file and split."""
-    return text.selectExpr(
-        "_metadata.file_path AS file_path",
-        "_metadata.file_block_start AS split_start",
-        "value AS line_text",
-    )
+    return text.selectExpr("_metadata.file_path AS file", "_metadata.file_block_start AS split", "value AS line_text")
+
+
+def _name_below(spark: SparkSession, root: str) -> Column:
+    """The decoded part of the path in `file` that follows `root`; all of it if `root` is the file."""
+    prefix, path = files.encoded_path(spark, root).rstrip("/") + "/", F.col("file")
+    below = F.when(path.contains(prefix), F.substr(path, F.instr(path, prefix) + len(prefix)))
+    return F.url_decode(F.replace(F.coalesce(below, path), F.lit("+"), F.lit("%2B")))
 
 
 @dataclass(frozen=True)
 class Exports:
-    """A set of export files.
+    """The `lines` of a set of export files: `file`, `split`, `place` and `line_text`.
 
-    `headers` has `file_name` and `header_ok`, one row per file. `lines` has those two,
-    `line_number` and `line_text`, one row per line.
+    A file's splits are ordered by `split`, from 0. If the lines are `numbered`, `place` is the line
+    number. Otherwise it only rises by one within a split, and differs from scan to scan, since
+    Spark cuts the files anew when executors come or go.
     """
 
-    headers: DataFrame
     lines: DataFrame
+    file_name: Column
+    numbered: bool
 
     @classmethod
     def from_path(cls, spark: SparkSession, path: str) -> Self:
@@ -70,96 +51,91 @@ class Exports:
 
     @classmethod
     def from_text(cls, text: DataFrame, root: str) -> Self:
-        """The files in a text scan `with_origin`, named by their path below `root`.
-
-        A first pass notes each split's first line and length. That numbers the lines of a file
-        of any size where they lie, without a shuffle.
-        """
-        text = text.withColumn("row_id", F.monotonically_increasing_id())
-        of_file = Window.partitionBy("file_path").orderBy("split_start")
-        splits = materialize(
-            text.groupBy("file_path", "split_start")
-            .agg(
-                F.min("row_id").alias("first_id"),
-                F.count("*").alias("line_count"),
-                F.min_by(F.col("line_text") == HEADER, "row_id").alias("starts_with_header"),
-            )
-            .withColumns(
-                {
-                    "file_name": _name_below(text.sparkSession, root),
-                    "header_ok": F.first("starts_with_header").over(of_file),
-                    "lines_before": F.sum("line_count").over(of_file) - F.col("line_count"),
-                }
-            ),
-            "splits",
-        )
-        offset = F.col("row_id") - F.col("first_id")
-        line_number = F.when(
-            (offset >= 0) & (offset < F.col("line_count")), F.col("lines_before") + offset + 1
-        ).otherwise(F.raise_error("The CSV input changed, or was split differently, between scans"))
-        lines = text.join(broadcast_if_small(splits), ["file_path", "split_start"], "left").select(
-            "file_name", "header_ok", line_number.alias("line_number"), "line_text"
-        )
-        return cls(splits.where("lines_before = 0").select("file_name", "header_ok"), lines)
+        """The files in a text scan `with_origin`, named by their path below `root`."""
+        lines = text.withColumn("place", F.monotonically_increasing_id())
+        return cls(lines, _name_below(text.sparkSession, root), numbered=False)
 
     @classmethod
-    def from_lines(cls, lines: DataFrame) -> Self:
+    def from_lines(cls, archive: DataFrame) -> Self:
         """The files archived in a table of `file_name`, `line_number` and `line_text`."""
-        is_header = (F.col("line_number") == 1) & (F.col("line_text") == HEADER)
-        verdicts = lines.groupBy("file_name").agg(F.bool_or(is_header).alias("header_ok"))
-        headers = materialize(verdicts, "headers")
-        return cls(headers, lines.join(broadcast_if_small(headers), "file_name"))
-
-    def _data_lines(self) -> DataFrame:
-        return self.lines.where("line_number > 1 AND trim(line_text) <> ''").withColumn(
-            "fields", F.from_csv("line_text", _FIELDS_AS_TEXT, _DIALECT)
-        )
+        lines = archive.selectExpr("file_name AS file", "0L AS split", "line_number AS place", "line_text")
+        return cls(lines, F.col("file"), numbered=True)
+
+    def _first_place(self, place: Column) -> Column:
+        """Aggregate over a split: the place of its first line."""
+        return F.lit(1) if self.numbered else F.min(place)
 
-    def transactions(self, *line_columns: str) -> DataFrame:
-        """The records of the files with the right header, after any `line_columns` asked for.
+    def load(self, rejected_dir: str, notes_dir: str | None = None) -> DataFrame:
+        """The records of the files with the right header, after their `file_name`.
 
-        Missing fields and unreadable numbers become null; the rest of the row is kept.
+        The names of the other files go to `rejected_dir`, as JSON lines. Missing fields and
+        unreadable numbers become null; the rest of the row is kept. What the header check found
+        is kept in `notes_dir`, or else in a temporary folder.
         """
-        numbers = _numbers()
-        typed = [numbers.get(name, _field(name)).alias(name) for name in TRANSACTION_COLUMNS]
-        return self._data_lines().where("header_ok").select(*line_columns, *typed)
-
-    def write_rejected(self, folder: str) -> None:
-        """Report the names of the files with a wrong header, as JSON lines."""
-        self.headers.where("NOT header_ok").select("file_name").write.mode("overwrite").json(folder)
-
-    def checked_lines(self) -> DataFrame:
-        """Every data line, whatever its file's header, with a flag for each of the `FAULTS`."""
-        field_count = F.col("field_count")
-        unreadable = [_field(name).isNotNull() & value.isNull() for name, value in _numbers().items()]
+        line, place = F.col("line_text"), F.col("place")
+        # One row for each line that reads like the header, and one for all other lines of a file.
+        noted = self.lines.groupBy("file", F.when(line == HEADER, place).alias("header_place")).agg(
+            F.min(F.when(F.col("split") == 0, place)).alias("place")
+        )
+        noted = write_and_read(noted, notes_dir) if notes_dir else materialize(noted, "headers")
+        first_header = F.min(F.when(F.col("header_place").isNotNull(), place))
+        verdicts = noted.groupBy("file", self.file_name.alias("file_name")).agg(
+            first_header.alias("first_header"),
+            F.coalesce(first_header == self._first_place(place), F.lit(False)).alias("header_ok"),
+        )
+        verdicts.where("NOT header_ok").select("file_name").write.mode("overwrite").json(rejected_dir)
+        # A header further down in a file is a record like any other.
+        copies = noted.where("header_place IS NOT NULL").select("file", "header_place", F.lit(HEADER).alias("line_text"))
         return (
-            self._data_lines()
-            .withColumn("field_count", _field_count(F.col("line_text")))
-            .select(
-                "file_name",
-                "line_number",
-                "line_text",
-                (field_count < len(TRANSACTION_COLUMNS)).alias("short"),
-                (field_count > len(TRANSACTION_COLUMNS)).alias("long"),
-                F.greatest(*unreadable).alias("bad_number"),
-            )
+            self.lines.select("file", "line_text")
+            .where((line != HEADER) & ~csv_lines.is_blank(line))
+            .unionByName(copies, allowMissingColumns=True)
+            .join(broadcast_if_small(verdicts.where("header_ok")), "file")
+            .where("NOT header_place <=> first_header")
+            .withColumn("fields", csv_lines.fields(line))
+            .select("file_name", *csv_lines.values(F.col("fields")))
         )
 
-    def validate(self, quarantine_dir: str) -> DataFrame:
-        """Set the faulty lines aside in `quarantine_dir`, and count lines and faults per file."""
-        faulty = write_and_read(self.checked_lines().where(F.greatest(*FAULTS)), quarantine_dir)
-        faults = faulty.groupBy("file_name").agg(
-            *(F.count_if(fault).alias(f"{fault}_lines") for fault in FAULTS),
-            F.count("*").alias("faulty_lines"),
+    def _findings(self) -> DataFrame:
+        """From a single scan, a row for each faulty line and a `count` of the others per split."""
+        line, is_faulty = F.col("line_text"), F.greatest(*FAULTS)
+        faults = csv_lines.faults(F.col("fields"), F.col("field_count"))
+        checked = self.lines.withColumns(
+            {
+                "blank": csv_lines.is_blank(line),
+                "fields": csv_lines.fields(line),
+                "field_count": csv_lines.field_count(line),
+            }
+        ).withColumns({name: flag & ~F.col("blank") for name, flag in faults.items()})
+        found = materialize(
+            checked.withColumns({"line_text": F.when(is_faulty, line), "faulty_place": F.when(is_faulty, F.col("place"))})
+            .groupBy("file", "split", "blank", "faulty_place", "line_text", *FAULTS)
+            .agg(F.count("*").alias("count"), F.min("place").alias("place")),
+            "findings",
+        )
+        lines_before = F.sum("count").over(Window.partitionBy("file").orderBy("split")) - F.col("count")
+        splits = (
+            found.groupBy("file", "split")
+            .agg(F.sum("count").alias("count"), self._first_place(F.col("place")).alias("first_place"))
+            .select("file", "split", (lines_before + 1 - F.col("first_place")).alias("shift"))
+        )
+        return found.join(broadcast_if_small(splits), ["file", "split"]).withColumns(
+            {"file_name": self.file_name, "line_number": F.col("place") + F.col("shift")}
         )
-        sizes = self._data_lines().groupBy("file_name").agg(F.count("*").alias("data_lines"))
-        return self.headers.join(sizes, "file_name", "left").join(faults, "file_name", "left").fillna(0)
 
+    def validate(self, quarantine_dir: str) -> DataFrame:
+        """Set the faulty lines aside in `quarantine_dir`, and count lines and faults per file.
 
-def _name_below(spark: SparkSession, root: str) -> Column:
-    """The decoded part of `file_path` that follows `root`; all of it if `root` is the file."""
-    file_system, location = files.locate(spark, root)
-    prefix = file_system.makeQualified(location).toUri().getRawPath().rstrip("/") + "/"
-    path = F.col("file_path")
-    below = F.when(path.contains(prefix), F.substr(path, F.instr(path, prefix) + len(prefix)))
-    return F.url_decode(F.replace(F.coalesce(below, path), F.lit("+"), F.lit("%2B")))
+        Every line after the first that is not blank is checked, whatever its file's header.
+        """
+        findings = self._findings()
+        is_first = F.col("line_number") == 1
+        is_faulty = F.greatest(*FAULTS) & ~is_first
+        faulty = findings.where(is_faulty).select("file_name", "line_number", "line_text", *FAULTS)
+        faulty.write.mode("overwrite").parquet(quarantine_dir)
+        return findings.groupBy("file_name").agg(
+            F.bool_or(is_first & F.col("line_text").eqNullSafe(HEADER)).alias("header_ok"),
+            F.sum(F.when(F.col("blank"), 0).otherwise(F.col("count") - is_first.cast("int"))).alias("data_lines"),
+            *(F.count_if(is_faulty & F.col(fault)).alias(f"{fault}_lines") for fault in FAULTS),
+            F.count_if(is_faulty).alias("faulty_lines"),
+        )

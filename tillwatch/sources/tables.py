@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tillwatch import schema
 from tillwatch.functions import parsing
 from tillwatch.operators import cleaning, profiles
+from tillwatch.operators.joins import narrow_to
 from tillwatch.runtime import files
 from tillwatch.runtime.scratch import materialize, temporary_folder, write_and_read
 from tillwatch.sources.versioned import VersionedTable
@@ -57,20 +58,34 @@ def _is_prepared(spark: SparkSession, data_dir: str) -> bool:
     return files.exists(spark, folder) and transaction_store(spark, data_dir).exists()
 
 
-def clean_transactions(spark: SparkSession, data_dir: str, where: Column | None = None) -> DataFrame:
-    """The clean transactions, or those meeting `where`: prepared if there are any, else raw."""
+def clean_transactions(
+    spark: SparkSession, data_dir: str, columns: Sequence[str] = schema.TRANSACTION_COLUMNS
+) -> DataFrame:
+    """`columns` of the clean transactions: prepared if there are any, else cleaned on the way."""
+    if _is_prepared(spark, data_dir):
+        return transaction_store(spark, data_dir).read().select(*columns)
+    return cleaning.deduplicate(delivered(spark, data_dir, RAW_TRANSACTIONS), columns)
+
+
+def transactions_where(spark: SparkSession, data_dir: str, condition: Column) -> DataFrame:
+    """The clean transactions that meet `condition`, without cleaning those that cannot."""
     if _is_prepared(spark, data_dir):
-        prepared = transaction_store(spark, data_dir).read()
-        return prepared if where is None else prepared.where(where)
-    raw = delivered(spark, data_dir, RAW_TRANSACTIONS)
-    return cleaning.deduplicate(raw) if where is None else cleaning.deduplicate_where(raw, where)
+        return transaction_store(spark, data_dir).read().where(condition)
+    return cleaning.deduplicate_where(delivered(spark, data_dir, RAW_TRANSACTIONS), condition)
+
+
+def transactions_for(spark: SparkSession, data_dir: str, wanted: DataFrame) -> DataFrame:
+    """The clean transactions to join with the ids in `wanted`: those, and as few others as possible."""
+    if _is_prepared(spark, data_dir):
+        return narrow_to(transaction_store(spark, data_dir).read(), wanted, "transaction_id")
+    return cleaning.deduplicate(narrow_to(delivered(spark, data_dir, RAW_TRANSACTIONS), wanted, "transaction_id"))
 
 
 def stored_transactions(
     spark: SparkSession, data_dir: str, columns: Sequence[str] = schema.TRANSACTION_COLUMNS
 ) -> DataFrame:
     """`columns` of the clean transactions, stored, for work that reads them several times."""
-    transactions = clean_transactions(spark, data_dir).select(*columns)
+    transactions = clean_transactions(spark, data_dir, columns)
     return transactions if _is_prepared(spark, data_dir) else materialize(transactions, "clean")
 
 
@@ -86,9 +101,7 @@ def ensure_prepared(spark: SparkSession, data_dir: str) -> str:
 
 def count_transactions(spark: SparkSession, data_dir: str) -> int:
     """The number of clean transactions, which takes only the ids to find."""
-    if _is_prepared(spark, data_dir):
-        return transaction_store(spark, data_dir).read().count()
-    return delivered(spark, data_dir, RAW_TRANSACTIONS).select("transaction_id").distinct().count()
+    return clean_transactions(spark, data_dir, ["transaction_id"]).count()
 
 
 def write_profiles(customer_profiles: DataFrame, data_dir: str) -> DataFrame:

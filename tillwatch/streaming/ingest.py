@@ -24,13 +24,12 @@ def ingest_csv(
     """Append the records of each file in `landing_dir`, with its name, to `output_dir/rows`.
 
     Files with a wrong header are listed in `output_dir/rejected_files` instead. Every batch has
-    a folder of its own in both, which it overwrites if it has to run again.
+    folders of its own, which it overwrites if it has to run again.
     """
 
     def load(text: DataFrame, batch_id: int) -> None:
         exports = csv_exports.Exports.from_text(text, landing_dir)
-        exports.write_rejected(f"{output_dir}/rejected_files/batch={batch_id}")
-        rows = exports.transactions("file_name")
+        rows = exports.load(f"{output_dir}/rejected_files/batch={batch_id}", f"{output_dir}/headers/batch={batch_id}")
         rows.write.mode("overwrite").parquet(f"{output_dir}/rows/batch={batch_id}")
 
     text = landing_reader(spark, files_per_batch).text(str(landing_dir))
