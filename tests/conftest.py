@@ -6,6 +6,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests import awkward_data
+from tests.helpers import SMALL_FOREST
+from tillwatch.plans import workflow
 
 
 @pytest.fixture(scope="session")
@@ -44,3 +46,11 @@ def awkward_dir(spark, tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_dir(spark, tmp_path_factory):
     return awkward_data.write_tables(tmp_path_factory.mktemp("empty"), empty=True)
+
+
+@pytest.fixture(scope="session")
+def trained_dir(spark, awkward_dir, tmp_path_factory):
+    """A folder with all models of the awkward transactions, and their reports."""
+    folder = str(tmp_path_factory.mktemp("trained"))
+    workflow.train_all_models(spark, awkward_dir, folder, folder, settings=SMALL_FOREST)
+    return folder

@@ -5,12 +5,18 @@ from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
-import numpy as np
+import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import functions as F
 
+from tillwatch.models.fitting import Settings
 from tillwatch.runtime.frames import local_frame
 from tillwatch.schema import FEED_SCHEMA, TRANSACTION_SCHEMA
 from tillwatch.sources.tables import DELIVERED_SCHEMAS
 
+# A forest that is quick to grow, for tests of everything but its quality.
+SMALL_FOREST = Settings(forest_trees=30, forest_depth=4)
+
 
 def transactions(spark, *rows):
     """A transaction table of the given dicts; what they leave out is null."""
@@ -26,6 +32,29 @@ def records(frame):
     return frame.toArrow().to_pylist()
 
 
+def column(frame, name):
+    return frame.select(name).toArrow()[0].to_pylist()
+
+
+def delivered_rows(data_dir, name):
+    """A delivered table as dicts, read without Spark."""
+    return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
+
+
+def write_exports(data_dir, folder):
+    """Write the archived CSV exports of `data_dir` into `folder` as real files."""
+    folder.mkdir(exist_ok=True)
+    for line in sorted(delivered_rows(data_dir, "export_lines"), key=lambda line: line["line_number"]):
+        with open(folder / line["file_name"], "a", encoding="utf-8") as export:
+            print(line["line_text"], file=export)
+    return str(folder)
+
+
+def shuffled(frame):
+    """The same rows in another order and other partitions."""
+    return frame.repartition(7).sortWithinPartitions(F.hash(*frame.columns))
+
+
 def by_key(frame, key):
     rows = records(frame)
     keyed = {row[key]: row for row in rows}
@@ -88,8 +117,13 @@ def settings(spark, **values):
             spark.conf.set(name, value)
 
 
-def pairwise_auc(labels, scores):
-    """The area under the ROC curve, from all pairs."""
-    labels, scores = np.asarray(labels), np.asarray(scores)
-    gaps = scores[labels == 1][:, None] - scores[labels == 0]
-    return (gaps > 0).mean() + (gaps == 0).mean() / 2
+@contextmanager
+def stop_at(monkeypatch, owner, name):
+    """Make the block stop, as a killed job would, when it reaches the function `name` of `owner`."""
+
+    def stop(*_):
+        raise InterruptedError("stopped for the test")
+
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped for the test"):
+        patch.setattr(owner, name, stop)
+        yield

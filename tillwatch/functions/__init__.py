@@ -1 +1 @@
-"""Column expressions. All of them are built-in Spark SQL, and none fails on dirty input."""
+"""Column expressions, all of them built from Spark's own SQL functions."""

@@ -2,13 +2,14 @@
 
 Money is stored as double but summed as decimal, and quotients are rounded once, in integer
 arithmetic. A report therefore shows the same cents on any partitioning of the same rows.
+A value of more than 22 whole digits is an error.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_ADDEND = "decimal(22,6)"
-TOTAL = "decimal(32,6)"
+_ADDEND = "decimal(28,6)"
+TOTAL = "decimal(38,6)"
 
 
 def addend(name: str) -> Column:
@@ -33,10 +34,10 @@ def ratio(numerator: Column, denominator: Column, places: int = 2) -> Column:
     places first, which moves quotients just below a half onto it.
     """
     unit = 10**places
-    dividend = numerator.cast(TOTAL) * (2 * unit)
     divisor = F.when(denominator > 0, denominator.cast(TOTAL))
-    half = F.when(numerator < 0, -divisor).otherwise(divisor)
-    return F.call_function("div", dividend + half, divisor * 2) / float(unit)
+    raised = F.abs(numerator.cast(TOTAL)) * unit + divisor / 2
+    units = (raised - raised % divisor) / divisor * F.signum(numerator).cast("int")
+    return units.cast("double") / unit
 
 
 def percentage(part: Column, whole: Column) -> Column:

@@ -3,17 +3,17 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_BROADCAST_ROWS = 1_000_000
+MAX_BROADCAST_BYTES = 64 * 2**20
 MAX_BROADCAST_HASHES = 4_000_000
 
+_ROW_OVERHEAD_BYTES = 32
 
-def _has_at_most(frame: DataFrame, max_rows: int) -> bool:
-    return frame.limit(max_rows + 1).count() <= max_rows
 
-
-def broadcast_if_small(frame: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Mark a table of narrow rows for broadcast if it has at most `max_rows` of them."""
-    return F.broadcast(frame) if _has_at_most(frame, max_rows) else frame
+def broadcast_if_small(frame: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Measure a stored or cheap table, and mark it for broadcast if it takes at most `max_bytes`."""
+    row_bytes = F.octet_length(F.struct("*").cast("string")) + _ROW_OVERHEAD_BYTES
+    size = frame.agg(F.sum(row_bytes)).first()[0] or 0
+    return F.broadcast(frame) if size <= max_bytes else frame
 
 
 def narrow_to(
@@ -27,7 +27,7 @@ def narrow_to(
     """
     key_hash = F.xxhash64(*keys)
     hashes = wanted.select(key_hash.alias("wanted_hash"))
-    if not _has_at_most(hashes, max_keys):
+    if hashes.count() > max_keys:
         return rows
     return rows.join(F.broadcast(hashes), key_hash == F.col("wanted_hash"), "left_semi")
 

@@ -5,14 +5,7 @@ from pyspark.sql import DataFrame
 from tillwatch.operators import merging, profiles
 from tillwatch.runtime.scratch import materialize
 from tillwatch.sources import tables
-from tillwatch.sources.versioned import VersionedTable
-
-
-def _open_store(feed: DataFrame, data_dir: str) -> VersionedTable:
-    store = tables.transaction_store(feed.sparkSession, data_dir)
-    if not store.exists():
-        raise FileNotFoundError(f"Prepared transactions not found: {store.path}")
-    return store
+from tillwatch.sources.updatable import months_of
 
 
 def _refresh_profiles(stored: DataFrame, changes: DataFrame, data_dir: str) -> None:
@@ -32,12 +25,11 @@ def merge_feed(feed: DataFrame, data_dir: str, refresh_profiles: bool = True) ->
     it moves from or to are recomputed. The transactions are published last and in one step, so
     a rerun after a stop finds the same changes again; a rerun after success finds none.
     """
-    store = _open_store(feed, data_dir)
+    store = tables.transaction_store(feed.sparkSession, data_dir)
     stored = store.read()
     changes = materialize(merging.find_changes(stored, feed), "changes")
     if refresh_profiles:
         _refresh_profiles(stored, changes, data_dir)
-    months = {month for (month,) in merging.touched_rows(changes).select(store.part).distinct().collect()}
-    if months:
+    if months := months_of(merging.touched_rows(changes)):
         store.update(merging.apply_changes(store.read(months), changes), months)
     return merging.with_change_type(store.read(), changes)

@@ -9,30 +9,25 @@ from tillwatch.functions.conditions import any_of
 from tillwatch.operators import explorer, paging
 from tillwatch.operators.explorer import Search
 from tillwatch.operators.paging import PageRequest
-from tillwatch.runtime.scratch import materialize
+from tillwatch.plans import searching
 from tillwatch.schema import TRANSACTION_COLUMNS
 from tillwatch.sources import tables
 
-
-def find(spark: SparkSession, data_dir: str, search: Search) -> DataFrame:
-    """Every clean transaction that matches `search`."""
-    return tables.transactions_where(spark, data_dir, search.condition())
-
-
-def _page_ids(spark: SparkSession, data_dir: str, requests: Sequence[PageRequest]) -> DataFrame:
-    columns = explorer.searched_columns(request.search for request in requests)
-    return paging.page_ids(tables.stored_transactions(spark, data_dir, columns), requests)
-
-
-def fetch_pages(spark: SparkSession, data_dir: str, requests: Sequence[PageRequest]) -> DataFrame:
-    """The requested pages as `paging.page_ids` lists them, with all columns of their transactions."""
-    pages = materialize(_page_ids(spark, data_dir, requests), "pages")
-    return paging.with_transactions(pages, tables.transactions_for(spark, data_dir, pages))
+EXAMPLE_SEARCH = Search(
+    customer_id=4200000017,
+    transaction_type="upi",
+    payment_method="Upi",
+    location="VELEKKIPUR",
+    is_fraud=0,
+    min_amount=100,
+    max_amount=20000,
+    text="Txn1",
+)
 
 
 def explore_by_customer(spark: SparkSession, data_dir: str, customer_id: int = 4200000017) -> DataFrame:
     """All transactions of one customer."""
-    return find(spark, data_dir, Search(customer_id=customer_id))
+    return searching.find(spark, data_dir, Search(customer_id=customer_id))
 
 
 def explore_by_category(
@@ -44,21 +39,21 @@ def explore_by_category(
 ) -> DataFrame:
     """The transactions of a type, payment method and town, ignoring case."""
     search = Search(transaction_type=transaction_type, payment_method=payment_method, location=location)
-    return find(spark, data_dir, search)
+    return searching.find(spark, data_dir, search)
 
 
 def explore_fraud_amount_range(
     spark: SparkSession, data_dir: str, min_amount: float = 1000, max_amount: float = 50000
 ) -> DataFrame:
     """The fraudulent transactions within a range of amounts, both ends included."""
-    return find(spark, data_dir, Search(is_fraud=1, min_amount=min_amount, max_amount=max_amount))
+    return searching.find(spark, data_dir, Search(is_fraud=1, min_amount=min_amount, max_amount=max_amount))
 
 
 def explore_search_pattern(
     spark: SparkSession, data_dir: str, pattern: str = "^txn[0-9]*777|^vel[a-z]* (fuel|cafe)|^50+10"
 ) -> DataFrame:
     """The transactions whose id, merchant or customer matches a regular expression."""
-    return find(spark, data_dir, Search(pattern=pattern))
+    return searching.find(spark, data_dir, Search(pattern=pattern))
 
 
 def explore_search(
@@ -77,13 +72,20 @@ def explore_page(
 ) -> DataFrame:
     """Pages of all transactions in id order. A page outside the table gives the nearest one."""
     return (
-        fetch_pages(spark, data_dir, [PageRequest(request_id=page, page=page) for page in pages])
+        searching.fetch_pages(spark, data_dir, [PageRequest(request_id=page, page=page) for page in pages])
         .where("position IS NOT NULL")
         .withColumnRenamed("request_id", "requested_page")
         .select("requested_page", "position", "page", "total_pages", "total_records", *TRANSACTION_COLUMNS)
     )
 
 
+def explore_combined(
+    spark: SparkSession, data_dir: str, search: Search = EXAMPLE_SEARCH, page: int = 3, per_page: int = 20
+) -> DataFrame:
+    """One page of a search with all filters at once, each row with the match and page counts."""
+    return searching.fetch_page(spark, data_dir, search, page, per_page)
+
+
 def explore_next_page(
     spark: SparkSession, data_dir: str, last_id: str = "TXN100001000", per_page: int = paging.DEFAULT_PAGE_SIZE
 ) -> DataFrame:
@@ -99,4 +101,4 @@ def suspicious_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 def answer_explorer_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The match count and the requested page of every saved search."""
     saved = tables.delivered(spark, data_dir, "explorer_requests")
-    return paging.answers(saved, _page_ids(spark, data_dir, paging.valid_requests(saved)))
+    return searching.answer_saved_searches(spark, data_dir, saved)

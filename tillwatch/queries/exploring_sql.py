@@ -46,6 +46,19 @@ SELECT CAST(requested AS BIGINT) AS requested_page, CAST(place % 25 + 1 AS INTEG
 FROM numbered, (VALUES (0), (40), (100000), (1000000000)) AS pages(requested)
 WHERE place // 25 + 1 = greatest(1, least(requested, total_pages))"""
 
+EXPLORE_COMBINED = f"""
+WITH {CLEAN}, numbered AS (
+    SELECT *, row_number() OVER (ORDER BY transaction_id NULLS LAST) - 1 AS place FROM clean
+    WHERE customer_id = 4200000017 AND lower(transaction_type) = 'upi' AND lower(payment_method) = 'upi'
+        AND lower(location) = 'velekkipur' AND is_fraud = 0 AND amount BETWEEN 100 AND 20000
+        AND ({_contains("'Txn1'")})
+), envelope AS (
+    SELECT count(*) AS total_records, greatest(1, (count(*) + 19) // 20) AS total_pages FROM numbered
+)
+SELECT total_records, least(3, total_pages) AS page, 20 AS per_page, total_pages,
+    CAST(place % 20 + 1 AS INTEGER) AS position, {COLUMNS}
+FROM envelope LEFT JOIN numbered ON place // 20 + 1 = least(3, total_pages)"""
+
 SUSPICIOUS_TRANSACTIONS = f"""
 WITH {CLEAN}
 SELECT transaction_id, customer_id, transaction_date, transaction_time, transaction_type, amount,

@@ -9,7 +9,7 @@ from tillwatch.operators import encoding, features, sampling
 from tillwatch.operators.requests import parse_requests
 from tillwatch.operators.scaling import Scaler
 from tillwatch.plans import fraud_training
-from tillwatch.runtime.scratch import materialize, new_folder, write_and_read
+from tillwatch.runtime.scratch import materialize, new_folder, replace_table
 from tillwatch.schema import (
     ANOMALY_FEATURES,
     DERIVED_FEATURES,
@@ -45,7 +45,7 @@ def scaled_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved dictionaries of the five category columns."""
     dictionary = encoding.build_dictionary(clean_transactions(spark, data_dir))
-    return classifiers.save_dictionary(dictionary, new_folder(spark, "models"))
+    return classifiers.save_dictionary(dictionary, new_folder(spark, "dictionary"))
 
 
 def encode_feed_categories(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +58,7 @@ def encode_feed_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 def fraud_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training table: fifteen features in their saved order, and the label."""
     rows = fraud_training.labelled_rows(clean_transactions(spark, data_dir))
-    dictionary = classifiers.save_dictionary(encoding.build_dictionary(rows), new_folder(spark, "models"))
+    dictionary = classifiers.save_dictionary(encoding.build_dictionary(rows), new_folder(spark, "dictionary"))
     return encoding.encode(rows, dictionary).select("transaction_id", *FRAUD_FEATURES, "is_fraud")
 
 
@@ -80,7 +80,7 @@ def stratified_sample(
     total = tables.count_transactions(spark, data_dir)
     transactions = clean_transactions(spark, data_dir)
     samples = sampling.stratified_samples(transactions, total, targets)
-    return write_and_read(samples.select("target", *TRANSACTION_COLUMNS), new_folder(spark, "sample"))
+    return replace_table(samples.select("target", *TRANSACTION_COLUMNS), new_folder(spark, "sampling"), "samples")
 
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:

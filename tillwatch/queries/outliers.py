@@ -20,14 +20,15 @@ def detect_anomalies_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def isolation_forest_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved isolation forest, one row per tree node."""
     transactions = tables.stored_transactions(spark, data_dir, anomalies.INPUT_COLUMNS)
-    rows = features.with_model_inputs(transactions)
-    return IsolationForest.fit(rows, new_folder(spark, "models")).nodes
+    forest = IsolationForest.fit(features.with_model_inputs(transactions))
+    forest.save(new_folder(spark, "forest"))
+    return forest.nodes
 
 
 def anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every transaction's score, with the lowest 2.5% flagged."""
     transactions = tables.stored_transactions(spark, data_dir, anomalies.INPUT_COLUMNS)
-    return anomalies.detect(transactions, new_folder(spark, "models")).scores
+    return anomalies.detect(transactions).scores
 
 
 def anomaly_score_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,14 +39,14 @@ def anomaly_score_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fifty most anomalous transactions with their details."""
     transactions = tables.stored_transactions(spark, data_dir, anomalies.REVIEW_COLUMNS)
-    detection = anomalies.detect(transactions, new_folder(spark, "models"))
+    detection = anomalies.detect(transactions)
     return anomalies.worst_cases(detection.scores, transactions)
 
 
 def anomalies_versus_fraud(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume and labelled fraud among the flagged and among the normal transactions."""
     transactions = tables.stored_transactions(spark, data_dir, [*anomalies.INPUT_COLUMNS, "is_fraud"])
-    detection = anomalies.detect(transactions, new_folder(spark, "models"), keep=["is_fraud"])
+    detection = anomalies.detect(transactions, keep=["is_fraud"])
     return anomalies.fraud_by_label(detection.scores)
 
 
@@ -55,7 +56,7 @@ def estimate_anomalies_from_sample(
     """Detect on the stratified sample alone, and scale the count up to all transactions."""
     total = tables.count_transactions(spark, data_dir)
     sample = anomaly_detection.stored_sample(spark, data_dir, total, target, anomalies.INPUT_COLUMNS)
-    detection = anomalies.detect(sample, new_folder(spark, "models"), keep=[])
+    detection = anomalies.detect(sample, keep=[])
     return local_frame(
         spark,
         [anomaly_detection.counts(detection, total)],

@@ -19,7 +19,7 @@ def _archived_exports(spark: SparkSession, data_dir: str) -> Exports:
 
 def load_transactions_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of the archived CSV exports. Files with a wrong header are reported instead."""
-    return _archived_exports(spark, data_dir).load(new_folder(spark, preparation.REJECTED_FILES)).drop("file_name")
+    return _archived_exports(spark, data_dir).load(new_folder(spark, "loading")).drop("file_name")
 
 
 def validate_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,10 +38,13 @@ def temporary_folder(spark: SparkSession, label: str) -> str:
     return path
 
 
-def write_and_read(frame: DataFrame, path: str) -> DataFrame:
-    """Replace the Parquet table at `path` with `frame`, and return the stored table."""
-    frame.write.mode("overwrite").parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+def replace_table(frame: DataFrame, folder: str, name: str) -> DataFrame:
+    """Replace the Parquet table `name` in `folder` with `frame`, and return the stored table.
+
+    Whatever else lies in `folder` is left alone.
+    """
+    frame.write.mode("overwrite").parquet(f"{folder}/{name}")
+    return frame.sparkSession.read.schema(frame.schema).parquet(f"{folder}/{name}")
 
 
 def materialize(frame: DataFrame, label: str) -> DataFrame:
@@ -50,4 +53,4 @@ def materialize(frame: DataFrame, label: str) -> DataFrame:
     The rows go to a temporary Parquet table, so later passes read only the columns they need
     and survive the loss of any executor.
     """
-    return write_and_read(frame, f"{temporary_folder(frame.sparkSession, label)}/rows")
+    return replace_table(frame, temporary_folder(frame.sparkSession, label), "rows")

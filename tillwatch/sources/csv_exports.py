@@ -3,8 +3,10 @@
 Spark's CSV source binds fields by position, so it loads a file with two swapped columns without
 complaint, and it cannot say on which line a fault lies. The exports are therefore scanned as
 text, a large file in many splits at once, and each line is parsed with the declared schema.
+A file of no bytes has no lines, and is not noticed.
 """
 
+import logging
 from dataclasses import dataclass
 from typing import Self
 
@@ -15,7 +17,14 @@ from tillwatch.functions import csv_lines
 from tillwatch.functions.csv_lines import FAULTS, HEADER
 from tillwatch.operators.joins import broadcast_if_small
 from tillwatch.runtime import files
-from tillwatch.runtime.scratch import materialize, write_and_read
+from tillwatch.runtime.scratch import materialize, replace_table
+
+logger = logging.getLogger(__name__)
+
+# Folder names of what the checks leave behind.
+HEADER_LINES = "header_lines"
+REJECTED_FILES = "rejected_files"
+FAULTY_LINES = "faulty_lines"
 
 
 def with_origin(text: DataFrame) -> DataFrame:
@@ -61,35 +70,43 @@ class Exports:
         lines = archive.selectExpr("file_name AS file", "0L AS split", "line_number AS place", "line_text")
         return cls(lines, F.col("file"), numbered=True)
 
-    def _first_place(self, place: Column) -> Column:
+    def _first_place(self) -> Column:
         """Aggregate over a split: the place of its first line."""
-        return F.lit(1) if self.numbered else F.min(place)
+        return F.lit(1) if self.numbered else F.min("place")
 
-    def load(self, rejected_dir: str, notes_dir: str | None = None) -> DataFrame:
-        """The records of the files with the right header, after their `file_name`.
-
-        The names of the other files go to `rejected_dir`, as JSON lines. Missing fields and
-        unreadable numbers become null; the rest of the row is kept. What the header check found
-        is kept in `notes_dir`, or else in a temporary folder.
-        """
-        line, place = F.col("line_text"), F.col("place")
-        # One row for each line that reads like the header, and one for all other lines of a file.
-        noted = self.lines.groupBy("file", F.when(line == HEADER, place).alias("header_place")).agg(
+    def _check_headers(self, report_dir: str) -> tuple[DataFrame, DataFrame]:
+        """The verdict on each file, and the lines that read like the header, wherever they stand."""
+        place, header_place = F.col("place"), F.col("header_place")
+        # All other lines of a file collapse into one row, which tells whether any comes first.
+        noted = self.lines.groupBy("file", F.when(F.col("line_text") == HEADER, place).alias("header_place")).agg(
             F.min(F.when(F.col("split") == 0, place)).alias("place")
         )
-        noted = write_and_read(noted, notes_dir) if notes_dir else materialize(noted, "headers")
-        first_header = F.min(F.when(F.col("header_place").isNotNull(), place))
+        noted = replace_table(noted, report_dir, HEADER_LINES)
+        first_header = F.min(F.when(header_place.isNotNull(), place))
         verdicts = noted.groupBy("file", self.file_name.alias("file_name")).agg(
             first_header.alias("first_header"),
-            F.coalesce(first_header == self._first_place(place), F.lit(False)).alias("header_ok"),
+            F.coalesce(first_header == self._first_place(), F.lit(False)).alias("header_ok"),
         )
-        verdicts.where("NOT header_ok").select("file_name").write.mode("overwrite").json(rejected_dir)
-        # A header further down in a file is a record like any other.
-        copies = noted.where("header_place IS NOT NULL").select("file", "header_place", F.lit(HEADER).alias("line_text"))
+        return verdicts, noted.where(header_place.isNotNull()).select("file", "header_place")
+
+    def load(self, report_dir: str) -> DataFrame:
+        """The records of the files with the right header, after their `file_name`.
+
+        The other files are listed as JSON lines in `REJECTED_FILES` below `report_dir`. Missing
+        fields and unreadable numbers become null; the rest of the row is kept.
+        """
+        verdicts, header_lines = self._check_headers(report_dir)
+        rejected = verdicts.where("NOT header_ok").select("file_name")
+        rejected.write.mode("overwrite").json(f"{report_dir}/{REJECTED_FILES}")
+        if count := rejected.count():
+            logger.warning("Skipping %d file(s) with a wrong header, see %s/%s", count, report_dir, REJECTED_FILES)
+        # A header further down in a file is a record like any other. Only the first scan's places
+        # tell it from the real one, so all such lines are taken from there.
+        line = F.col("line_text")
         return (
             self.lines.select("file", "line_text")
             .where((line != HEADER) & ~csv_lines.is_blank(line))
-            .unionByName(copies, allowMissingColumns=True)
+            .unionByName(header_lines.withColumn("line_text", F.lit(HEADER)), allowMissingColumns=True)
             .join(broadcast_if_small(verdicts.where("header_ok")), "file")
             .where("NOT header_place <=> first_header")
             .withColumn("fields", csv_lines.fields(line))
@@ -116,7 +133,7 @@ class Exports:
         lines_before = F.sum("count").over(Window.partitionBy("file").orderBy("split")) - F.col("count")
         splits = (
             found.groupBy("file", "split")
-            .agg(F.sum("count").alias("count"), self._first_place(F.col("place")).alias("first_place"))
+            .agg(F.sum("count").alias("count"), self._first_place().alias("first_place"))
             .select("file", "split", (lines_before + 1 - F.col("first_place")).alias("shift"))
         )
         return found.join(broadcast_if_small(splits), ["file", "split"]).withColumns(
@@ -124,7 +141,7 @@ class Exports:
         )
 
     def validate(self, quarantine_dir: str) -> DataFrame:
-        """Set the faulty lines aside in `quarantine_dir`, and count lines and faults per file.
+        """Set the faulty lines aside in `FAULTY_LINES` below `quarantine_dir`, and count them per file.
 
         Every line after the first that is not blank is checked, whatever its file's header.
         """
@@ -132,7 +149,7 @@ class Exports:
         is_first = F.col("line_number") == 1
         is_faulty = F.greatest(*FAULTS) & ~is_first
         faulty = findings.where(is_faulty).select("file_name", "line_number", "line_text", *FAULTS)
-        faulty.write.mode("overwrite").parquet(quarantine_dir)
+        replace_table(faulty, quarantine_dir, FAULTY_LINES)
         return findings.groupBy("file_name").agg(
             F.bool_or(is_first & F.col("line_text").eqNullSafe(HEADER)).alias("header_ok"),
             F.sum(F.when(F.col("blank"), 0).otherwise(F.col("count") - is_first.cast("int"))).alias("data_lines"),

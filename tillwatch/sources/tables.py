@@ -7,15 +7,14 @@ tables, and derive the same rows from the delivered ones where those are missing
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillwatch import schema
-from tillwatch.functions import parsing
 from tillwatch.operators import cleaning, profiles
 from tillwatch.operators.joins import narrow_to
 from tillwatch.runtime import files
-from tillwatch.runtime.scratch import materialize, temporary_folder, write_and_read
-from tillwatch.sources.versioned import VersionedTable
+from tillwatch.runtime.scratch import materialize, replace_table, temporary_folder
+from tillwatch.sources.updatable import TransactionStore
 
 RAW_TRANSACTIONS = "bank_transactions"
 SUPPLIED_PROFILES = "supplied_profiles"
@@ -36,26 +35,24 @@ PROFILES_PARQUET = "customer_profiles"
 PROFILES_CSV = "customer_profiles_csv"
 
 
+def read_table(spark: SparkSession, path: str, table_schema: StructType | str) -> DataFrame:
+    """The Parquet table at `path`. Raises FileNotFoundError if it is missing."""
+    files.require(spark, path, "Table")
+    return spark.read.schema(table_schema).parquet(str(path))
+
+
 def delivered(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the tables in `DELIVERED_SCHEMAS`. Raises FileNotFoundError if it is missing."""
-    path = f"{data_dir}/{name}.parquet"
-    files.require(spark, path, f"Table {name}")
-    return spark.read.schema(DELIVERED_SCHEMAS[name]).parquet(path)
-
+    return read_table(spark, f"{data_dir}/{name}.parquet", DELIVERED_SCHEMAS[name])
 
-def transaction_store(spark: SparkSession, data_dir: str) -> VersionedTable:
-    """The prepared table of clean transactions, in parts by month.
 
-    Rows without a usable date share one part, so dirty dates cannot multiply the folders.
-    """
-    month = F.date_format(parsing.calendar_date(F.col("transaction_date")), "yyyy-MM")
-    part = F.coalesce(month, F.lit("undated"))
-    return VersionedTable(spark, f"{data_dir}/{CLEAN_TRANSACTIONS}", schema.TRANSACTION_SCHEMA, part)
+def transaction_store(spark: SparkSession, data_dir: str) -> TransactionStore:
+    """The prepared table of clean transactions."""
+    return TransactionStore(spark, f"{data_dir}/{CLEAN_TRANSACTIONS}")
 
 
 def _is_prepared(spark: SparkSession, data_dir: str) -> bool:
-    folder = f"{data_dir}/{CLEAN_TRANSACTIONS}"
-    return files.exists(spark, folder) and transaction_store(spark, data_dir).exists()
+    return transaction_store(spark, data_dir).exists()
 
 
 def clean_transactions(
@@ -106,7 +103,7 @@ def count_transactions(spark: SparkSession, data_dir: str) -> int:
 
 def write_profiles(customer_profiles: DataFrame, data_dir: str) -> DataFrame:
     """Replace the stored profiles, in Parquet and in CSV with a header, and return them."""
-    stored = write_and_read(customer_profiles, f"{data_dir}/{PROFILES_PARQUET}")
+    stored = replace_table(customer_profiles, data_dir, PROFILES_PARQUET)
     stored.write.mode("overwrite").csv(f"{data_dir}/{PROFILES_CSV}", header=True)
     return stored
 

@@ -13,7 +13,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from tillwatch.functions import exact, risk
 from tillwatch.schema import TRANSACTION_SCHEMA
 from tillwatch.sources import csv_exports
-from tillwatch.streaming.runs import FILES_PER_BATCH, Run, landing_reader
+from tillwatch.streaming.runs import FILES_PER_BATCH, Run, landing_reader, read_output
 
 _INGESTED_SCHEMA = StructType([StructField("file_name", StringType()), *TRANSACTION_SCHEMA.fields])
 
@@ -23,22 +23,21 @@ def ingest_csv(
 ) -> StreamingQuery:
     """Append the records of each file in `landing_dir`, with its name, to `output_dir/rows`.
 
-    Files with a wrong header are listed in `output_dir/rejected_files` instead. Every batch has
+    Files with a wrong header are listed below `output_dir/checks` instead. Every batch has
     folders of its own, which it overwrites if it has to run again.
     """
 
     def load(text: DataFrame, batch_id: int) -> None:
-        exports = csv_exports.Exports.from_text(text, landing_dir)
-        rows = exports.load(f"{output_dir}/rejected_files/batch={batch_id}", f"{output_dir}/headers/batch={batch_id}")
+        rows = csv_exports.Exports.from_text(text, landing_dir).load(f"{output_dir}/checks/batch={batch_id}")
         rows.write.mode("overwrite").parquet(f"{output_dir}/rows/batch={batch_id}")
 
-    text = landing_reader(spark, files_per_batch).text(str(landing_dir))
+    text = landing_reader(spark, landing_dir, files_per_batch).load(format="text")
     return run.each_batch(csv_exports.with_origin(text), load)
 
 
 def ingested_rows(spark: SparkSession, output_dir: str) -> DataFrame:
     """All that `ingest_csv` has loaded so far."""
-    return spark.read.schema(_INGESTED_SCHEMA).parquet(f"{output_dir}/rows").drop("batch")
+    return read_output(spark, f"{output_dir}/rows", _INGESTED_SCHEMA).drop("batch")
 
 
 def load_report(rows: DataFrame) -> DataFrame:

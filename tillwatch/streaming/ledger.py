@@ -15,7 +15,7 @@ from tillwatch.operators.cleaning import latest_records
 from tillwatch.operators.joins import matching_nulls, narrow_to
 from tillwatch.runtime import files
 from tillwatch.runtime.frames import local_frame
-from tillwatch.runtime.scratch import write_and_read
+from tillwatch.runtime.scratch import replace_table
 from tillwatch.schema import FEED_SCHEMA
 
 _IDENTITY = ("transaction_id", "received_at", "delivery_id")
@@ -51,4 +51,4 @@ class Ledger:
             .where("record IS NOT NULL")
             .select("record.*", "sign")
         )
-        return write_and_read(entries, f"{self.path}/batch={batch_id}")
+        return replace_table(entries, self.path, f"batch={batch_id}")

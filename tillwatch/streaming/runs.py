@@ -4,9 +4,12 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from tillwatch.runtime import files
+from tillwatch.runtime.frames import local_frame
+
 FILES_PER_BATCH = 1000
 
 
@@ -14,16 +17,24 @@ def read_arrivals(
     spark: SparkSession, landing_dir: str, schema: StructType | str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """The Parquet files that land in `landing_dir`, as a stream in batches of bounded size."""
-    return landing_reader(spark, files_per_batch).schema(schema).parquet(str(landing_dir))
+    return landing_reader(spark, landing_dir, files_per_batch).load(format="parquet", schema=schema)
 
 
-def landing_reader(spark: SparkSession, files_per_batch: int):
-    """A reader of whole files that land in a folder, whatever their modification time."""
+def landing_reader(spark: SparkSession, landing_dir: str, files_per_batch: int) -> DataStreamReader:
+    """A reader of whole files that land in a folder, however old. Raises FileNotFoundError without the folder."""
+    files.require(spark, landing_dir, "Landing folder")
     return spark.readStream.options(
-        maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True, maxFileAge="36500d"
+        path=str(landing_dir), maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True, maxFileAge="36500d"
     )
 
 
+def read_output(spark: SparkSession, table_dir: str, schema: StructType | str) -> DataFrame:
+    """All that a job has appended to `table_dir` so far; nothing before its first batch."""
+    if not files.exists(spark, table_dir):
+        return local_frame(spark, [], schema)
+    return spark.read.schema(schema).parquet(str(table_dir))
+
+
 @dataclass(frozen=True)
 class Run:
     """Where a job keeps its progress, and whether it stops once it has caught up."""

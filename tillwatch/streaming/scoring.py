@@ -7,14 +7,21 @@ from tillwatch.models.anomalies import Detector
 from tillwatch.plans import scoring
 from tillwatch.streaming.runs import Run
 
+# The tables that the two jobs append to.
+ANSWER_SCHEMA = (
+    "request_id bigint, status string, model_used string, fraud_probability double, "
+    "fraud_probability_pct string, prediction string, risk_level string"
+)
+FLAG_SCHEMA = "delivery_id bigint, transaction_id string, anomaly_score double, anomaly_label int"
 
-def answer_requests(requests: DataFrame, folder: str, table_dir: str, run: Run) -> StreamingQuery:
-    """Append to `table_dir` the answer to each request, by the classifiers saved in `folder`."""
-    return run.append(scoring.answer_requests(requests, folder), table_dir)
 
+def answer_requests(requests: DataFrame, model_dir: str, table_dir: str, run: Run) -> StreamingQuery:
+    """Append to `table_dir` the answer to each request, by the classifiers saved in `model_dir`."""
+    return run.append(scoring.answer_requests(requests, model_dir), table_dir)
 
-def flag_anomalies(feed: DataFrame, folder: str, table_dir: str, run: Run) -> StreamingQuery:
-    """Append to `table_dir` each record's score and label, by the detector saved in `folder`."""
-    detector = Detector.load(feed.sparkSession, folder)
+
+def flag_anomalies(feed: DataFrame, model_dir: str, table_dir: str, run: Run) -> StreamingQuery:
+    """Append to `table_dir` each record's score and label, by the detector saved in `model_dir`."""
+    detector = Detector.load(feed.sparkSession, model_dir)
     flagged = detector.score(feed, ["delivery_id", "transaction_id"]).drop("raw_score")
     return run.append(flagged, table_dir)

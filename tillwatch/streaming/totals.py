@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillwatch.functions import exact, risk
 from tillwatch.operators import aggregates, profiles
 from tillwatch.operators.joins import narrow_to
-from tillwatch.sources.versioned import VersionedTable
+from tillwatch.sources.updatable import SnapshotTable
 from tillwatch.streaming.ledger import Ledger
 from tillwatch.streaming.runs import Run
 
@@ -61,8 +61,11 @@ def _keep_current(
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         table = _totals_table(batch.sparkSession, output_dir, schema)
-        if batch_id in table.versions():
+        applied = table.version()
+        if batch_id == applied:
             return
+        if batch_id != applied + 1:
+            raise RuntimeError(f"The checkpoint {run.checkpoint_dir} does not belong to the totals in {output_dir}")
         ledger = Ledger(batch.sparkSession, f"{output_dir}/ledger", columns)
         current = table.read()
         key, *totals = current.schema.fields
@@ -73,13 +76,13 @@ def _keep_current(
             .agg(*(F.coalesce(F.sum(t.name), F.lit(0)).cast(t.dataType).alias(t.name) for t in totals))
             .where("count > 0")
         )
-        table.update(updated, version=batch_id)
+        table.replace(updated)
 
     return run.each_batch(feed, apply)
 
 
-def _totals_table(spark: SparkSession, output_dir: str, schema: str) -> VersionedTable:
-    return VersionedTable(spark, f"{output_dir}/totals", schema)
+def _totals_table(spark: SparkSession, output_dir: str, schema: str) -> SnapshotTable:
+    return SnapshotTable(spark, f"{output_dir}/totals", schema)
 
 
 def track_daily_trends(feed: DataFrame, output_dir: str, run: Run) -> StreamingQuery:
