@@ -73,7 +73,8 @@ def test_the_lowest_fortieth_is_flagged(scored):
 def test_reports_agree_with_the_scores(spark, folder, scored):
     worst, counts = flagged(scored)[:50], np.histogram([row["anomaly_score"] for row in scored])[0].tolist()
     assert column(outliers.anomaly_score_histogram(spark, folder), "count") == counts
-    for position, (listed, row) in enumerate(zip(records(outliers.top_anomalies(spark, folder)), worst, strict=True), 1):
+    top = records(outliers.top_anomalies(spark, folder))
+    for position, (listed, row) in enumerate(zip(top, worst, strict=True), start=1):
         assert listed.items() <= (row | {"position": position, "anomaly_score": round(row["anomaly_score"], 4)}).items()
     assert outliers.detect_anomalies_job(spark, folder).first().asDict() == {
         "total_transactions": len(scored),
@@ -106,7 +107,8 @@ def test_a_count_on_a_sample_is_scaled_up(spark, small_dir, tmp_path):
     estimate = outliers.estimate_anomalies_from_sample(spark, small_dir, target=1000).first()
     assert estimate.sample_rows == pytest.approx(1000, abs=130)
     assert estimate.sample_anomalies == math.ceil((estimate.sample_rows - 1) / 40)
-    assert estimate.total_anomalies == round(estimate.total_transactions * estimate.sample_anomalies / estimate.sample_rows)
+    share = estimate.sample_anomalies / estimate.sample_rows
+    assert estimate.total_anomalies == round(estimate.total_transactions * share)
     anomaly_detection.detect_anomalies(spark, small_dir, tmp_path, tmp_path, sample_target=1000)
     assert reports.ANOMALIES.load(spark, tmp_path)["total_anomalies"] == estimate.total_anomalies
 

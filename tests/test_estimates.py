@@ -31,7 +31,7 @@ def test_export_size(spark, folder):
 
 
 def test_full_sketches_ignore_copies_and_layout(spark):
-    rows = spark.range(200_000).selectExpr("string(id) AS transaction_id", "id % 3 AS customer_id", "hex(id) AS merchant")
+    rows = spark.range(200_000).selectExpr("hex(id) AS transaction_id", "id % 3 AS customer_id", "hex(id) AS merchant")
     doubled = shuffled(rows.union(rows))
     size = estimates.export_size(rows).first()
     assert size.approx_transactions == pytest.approx(200_000, rel=0.03)
@@ -60,6 +60,14 @@ def test_amount_quantiles(spark, folder, clean):
         assert (amounts <= row["approx_amount"]).sum() >= rank - slack
 
 
+def test_class_distribution_counts_the_table_and_its_sample(spark, folder, clean):
+    labels = by_key(overview.class_distribution(spark, folder), "is_fraud")
+    rates = overview.sample_fraud_rates(spark, folder).toPandas()
+    sampled = Counter({0: (rates.sample_rows - rates.sample_frauds).sum(), 1: rates.sample_frauds.sum()})
+    assert {label: row["count"] for label, row in labels.items()} == Counter(row["is_fraud"] for row in clean)
+    assert Counter({label: row["sample_count"] for label, row in labels.items()}) == sampled
+
+
 def test_sampled_fraud_rates(spark, folder, clean):
     sizes = Counter(row["transaction_type"] for row in clean if row["is_fraud"] in (0, 1))
     sampled = by_key(overview.sample_fraud_rates(spark, folder), "transaction_type")

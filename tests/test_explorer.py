@@ -14,8 +14,8 @@ from tillwatch.runtime.scratch import materialize
 # In code point order, which differs from the order of UTF-16 for the last two texts.
 IDS = ["", *sorted(f"T{number}" for number in range(1500)), 'q"\\', "\uffee", "\U0001f600", None]
 ROWS = [
-    {"transaction_id": identifier, "customer_id": number % 7, "amount": float(number), "merchant": f"Shop {number % 97}"}
-    for number, identifier in enumerate(IDS)
+    {"transaction_id": text, "customer_id": number % 7, "amount": float(number), "merchant": f"Shop {number % 97}"}
+    for number, text in enumerate(IDS)
 ]
 SEARCHES = {
     Search(): lambda row: True,
@@ -39,7 +39,8 @@ def test_every_page_of_every_search(spark):
         expected = list(enumerate(matches[(page - 1) * request.per_page : page * request.per_page], start=1))
         answer = [row for row in found if row["request_id"] == request.request_id]
         assert [(row["position"], row["transaction_id"]) for row in answer] == (expected or [(None, None)])
-        assert {(row["total_records"], row["page"], row["total_pages"]) for row in answer} == {(len(matches), page, pages)}
+        for row in answer:
+            assert (row["total_records"], row["page"], row["total_pages"]) == (len(matches), page, pages)
 
 
 def test_a_page_of_a_prepared_table_has_whole_rows(spark, tmp_path):

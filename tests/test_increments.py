@@ -37,6 +37,16 @@ def test_corrections_move_a_row_between_months_and_customers(spark, tmp_path):
     assert set(december.rglob("*")) == untouched
 
 
+def test_the_prepared_sample_is_used_only_while_it_is_current(spark, tmp_path):
+    def is_prepared_one(target):
+        return tables.TRANSACTION_SAMPLE in tables.stored_sample(spark, tmp_path, target).inputFiles()[0]
+
+    preparation.prepare_rows(transactions(spark, payment("old", 1, 1) | {"is_fraud": 0}), tmp_path, sample_target=10)
+    assert (is_prepared_one(10), is_prepared_one(11)) == (True, False)
+    increments.merge_feed(feed(spark, payment("new", 1, 1) | {"is_fraud": 1}), tmp_path)
+    assert sorted(column(tables.stored_sample(spark, tmp_path, 10), "transaction_id")) == ["new", "old"]
+
+
 def test_merging_needs_a_prepared_table(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="Prepared transactions"):
         increments.merge_feed(feed(spark), tmp_path)

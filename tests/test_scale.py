@@ -74,7 +74,8 @@ def test_ranking_needs_neither_pairs_nor_a_single_task(spark, small_dir):
 
 
 @pytest.mark.parametrize(
-    ("query", "parser"), [(quality.load_transactions_csv, "from_csv"), (model_inputs.request_features, "from_json")]
+    ("query", "parser"),
+    [(quality.load_transactions_csv, "from_csv"), (model_inputs.request_features, "from_json(Array")],
 )
 def test_text_is_parsed_once_and_without_python(spark, small_dir, query, parser):
     plan = plan_of(query(spark, small_dir))

@@ -54,7 +54,8 @@ def test_clusters_are_close_to_the_best(spark, folder, supplied, scaled):
     clustered = by_key(customers.customer_clusters(spark, folder), "customer_id")
     assigned = np.array([clustered[row["customer_id"]]["cluster_id"] for row in supplied])
     error = sum(row["squared_distance"] for row in clustered.values())
-    assert error == pytest.approx(sum(scaled[assigned == n].var(axis=0).sum() * sum(assigned == n) for n in range(4)), 1e-4)
+    means = np.array([scaled[assigned == cluster].mean(axis=0) for cluster in range(4)])
+    assert error == pytest.approx(np.square(scaled - means[assigned]).sum(), rel=1e-4)
     assert error <= 1.05 * brute_force.least_inertia(scaled, 4)
 
 

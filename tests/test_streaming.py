@@ -16,8 +16,9 @@ from tillwatch.sources.csv_exports import REJECTED_FILES
 from tillwatch.streaming import ingest, scoring, totals
 from tillwatch.streaming.runs import Run, read_arrivals
 
+DAILY = shared_sql.trend("latest", "transaction_date", "transaction_date")
 TOTALS = [
-    (totals.track_daily_trends, totals.daily_trends, shared_sql.trend("latest", "transaction_date", "transaction_date")),
+    (totals.track_daily_trends, totals.daily_trends, DAILY),
     (totals.track_customer_profiles, totals.customer_profiles, shared_sql.profiles("latest")),
 ]
 
@@ -52,7 +53,7 @@ def arrivals(spark, awkward_dir, tmp_path):
 
 
 @pytest.mark.parametrize(("track", "read", "statement"), TOTALS, ids=["daily", "customers"])
-def test_totals_survive_stops_before_and_after_publishing(spark, awkward_dir, arrivals, monkeypatch, track, read, statement):
+def test_totals_survive_stops_around_publishing(spark, awkward_dir, arrivals, monkeypatch, track, read, statement):
     def catch_up():
         track(arrivals.stream, arrivals.output, arrivals.run).awaitTermination()
 

@@ -17,7 +17,7 @@ from tillwatch.runtime.session import get_session
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillwatch", description=tillwatch.__doc__)
     parser.add_argument("--version", action="version", version=tillwatch.__version__)
-    parser.add_argument("--output", metavar="DIR", help="write the result as a new Parquet table instead of printing it")
+    parser.add_argument("--output", metavar="DIR", help="write the result to a new Parquet table instead")
     commands = parser.add_subparsers(title="commands", metavar="COMMAND", required=True)
     for group in (batch, serving, streams):
         group.add_commands(commands)

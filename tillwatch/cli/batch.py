@@ -10,7 +10,7 @@ from tillwatch.models.fitting import Settings
 from tillwatch.plans import anomaly_detection, fraud_training, increments, preparation, segmentation, workflow
 from tillwatch.runtime.frames import local_frame
 from tillwatch.schema import FEED_SCHEMA, TRANSACTION_SCHEMA
-from tillwatch.sources import reports, tables
+from tillwatch.sources import tables
 from tillwatch.sources.csv_exports import Exports
 
 _MODEL_PATHS = ("data_dir", "model_dir", "report_dir")
@@ -55,8 +55,7 @@ def merge(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def report(spark: SparkSession, args: Namespace) -> DataFrame:
     """Write reports, profiles and sample anew from the prepared table, as after a merge."""
-    preparation.publish_derived(tables.transaction_store(spark, args.work_dir).read(), args.work_dir)
-    return reports.SUMMARY.read(spark, args.work_dir)
+    return preparation.publish_derived(spark, args.work_dir)
 
 
 def train(spark: SparkSession, args: Namespace) -> DataFrame:

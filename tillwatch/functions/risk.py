@@ -45,9 +45,7 @@ def answer(probability: Column, predicted_class: Column | None = None) -> dict[s
     shown = probability.cast("decimal(5,4)")
     percent = (shown * 100).cast("decimal(5,2)").cast("string")
     return {
-        "prediction": F.when(
-            probability.isNotNull(), F.when(suspected, "Fraud").otherwise("Legitimate")
-        ),
+        "prediction": F.when(probability.isNotNull(), F.when(suspected, "Fraud").otherwise("Legitimate")),
         "fraud_probability": shown.cast("double"),
         "fraud_probability_pct": F.concat(F.regexp_replace(percent, "0$", ""), F.lit("%")),
         "risk_level": risk_level(probability),

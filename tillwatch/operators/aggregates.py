@@ -81,9 +81,7 @@ def trend(transactions: DataFrame, period: str) -> DataFrame:
     return as_trend(_with_month(transactions).groupBy(period).agg(*totals()), period)
 
 
-def breakdowns(
-    transactions: DataFrame, dimensions: tuple[str, ...] = (*CATEGORY_MEASURES, *PERIODS)
-) -> DataFrame:
+def breakdowns(transactions: DataFrame, dimensions: tuple[str, ...] = (*CATEGORY_MEASURES, *PERIODS)) -> DataFrame:
     """Several breakdowns from a single pass, one row per `dimension` and `group_value`."""
     grouped = (
         _with_month(transactions)

@@ -105,15 +105,15 @@ def _shown(edge: Decimal) -> Decimal:
     return edge.quantize(Decimal("0.001"), ROUND_HALF_UP).normalize() + 0
 
 
-def histogram(rows: DataFrame, name: str, bins: int = HISTOGRAM_BINS) -> DataFrame:
+def histogram(rows: DataFrame, name: str, whole: Span | None = None, bins: int = HISTOGRAM_BINS) -> DataFrame:
     """Counts of column `name` in equal-width bins between its extremes, labelled for a chart.
 
     A bin includes its start, and the last one also its end. Empty bins are kept; a column
-    without values gives no bins.
+    without values gives no bins. Passing the column's `whole` span saves a pass.
     """
     value = F.col(name)
-    least, greatest = rows.agg(F.min(value), F.max(value)).first()
-    edges = [] if least is None else _bin_edges(least, greatest, bins)
+    whole = whole or Span.of(rows, value)
+    edges = _bin_edges(whole.least, whole.greatest, bins) if whole.count else []
     layout = [
         dict(bin=number, bin_start=float(start), bin_end=float(end), label=f"{start:f} to {end:f}")
         for number, (start, end) in enumerate(pairwise(map(_shown, edges)), start=1)

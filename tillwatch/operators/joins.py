@@ -16,9 +16,7 @@ def broadcast_if_small(frame: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -
     return F.broadcast(frame) if size <= max_bytes else frame
 
 
-def narrow_to(
-    rows: DataFrame, wanted: DataFrame, *keys: str, max_keys: int = MAX_BROADCAST_HASHES
-) -> DataFrame:
+def narrow_to(rows: DataFrame, wanted: DataFrame, *keys: str, max_keys: int = MAX_BROADCAST_HASHES) -> DataFrame:
     """Drop, without a shuffle, those `rows` whose key does not occur in `wanted`.
 
     This only saves work for a later exact join or filter: other keys may stay, and all of them

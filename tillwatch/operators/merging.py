@@ -36,8 +36,6 @@ def apply_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
 
 def with_change_type(merged: DataFrame, changes: DataFrame) -> DataFrame:
     """Mark each merged row as inserted, updated or unchanged."""
-    kinds = changes.selectExpr(
-        "transaction_id", "if(before IS NULL, 'inserted', 'updated') AS change_type"
-    )
+    kinds = changes.selectExpr("transaction_id", "if(before IS NULL, 'inserted', 'updated') AS change_type")
     marked = matching_nulls(merged, broadcast_if_small(kinds), "transaction_id", "left")
     return marked.fillna("unchanged", ["change_type"])

@@ -33,8 +33,8 @@ def class_weights(transactions: DataFrame) -> DataFrame:
     )
 
 
-def _sample_draw(seed: int) -> Column:
-    return draws.uniform("sample", "transaction_id", seed=seed)
+def _is_sampled(fraction: float | Column, seed: int) -> Column:
+    return (draws.uniform("sample", "transaction_id", seed=seed) < fraction) & risk.is_labelled()
 
 
 def labelled_sample(transactions: DataFrame, fraction: float, seed: int = draws.SEED) -> DataFrame:
@@ -42,7 +42,7 @@ def labelled_sample(transactions: DataFrame, fraction: float, seed: int = draws.
 
     The draw reads only the id, so Spark applies it ahead of the de-duplication shuffle.
     """
-    return transactions.where((_sample_draw(seed) < fraction) & risk.is_labelled())
+    return transactions.where(_is_sampled(fraction, seed))
 
 
 def stratified_sample(
@@ -57,9 +57,14 @@ def stratified_samples(
 ) -> DataFrame:
     """The `stratified_sample` for each `target`, from one pass. Larger ones contain smaller ones."""
     largest = stratified_sample(transactions, total, max(targets), seed)
-    return largest.withColumn("target", F.explode(F.lit(list(targets)))).where(
-        _sample_draw(seed) < F.col("target") / max(total, 1)
-    )
+    per_target = largest.withColumn("target", F.explode(F.lit(list(targets))))
+    return per_target.where(_is_sampled(F.col("target") / max(total, 1), seed))
+
+
+def class_distribution(transactions: DataFrame, fraction: float, seed: int = draws.SEED) -> DataFrame:
+    """Per label, null and stray ones included, its rows in all and in the `labelled_sample`."""
+    sampled = F.count_if(_is_sampled(fraction, seed))
+    return transactions.groupBy("is_fraud").agg(F.count("*").alias("count"), sampled.alias("sample_count"))
 
 
 def _among_lowest(rows: DataFrame, lot: Column, whole: Span, sizes: Sequence[int]) -> list[Column]:

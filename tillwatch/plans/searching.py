@@ -1,6 +1,7 @@
 """The transaction explorer: searches and their pages, over the clean transactions of a data folder."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,8 +18,12 @@ def find(spark: SparkSession, data_dir: str, search: Search) -> DataFrame:
 
 
 def _page_ids(spark: SparkSession, data_dir: str, requests: Sequence[PageRequest]) -> DataFrame:
-    columns = explorer.searched_columns(request.search for request in requests)
-    return paging.page_ids(tables.stored_transactions(spark, data_dir, columns), requests)
+    searches = list({request.search for request in requests})
+    if len(searches) == 1 and searches[0].filters():
+        # One scan then finds the matches, and only their ids are paged.
+        ids = materialize(find(spark, data_dir, searches[0]).select("transaction_id"), "matches")
+        return paging.page_ids(ids, [replace(request, search=Search()) for request in requests])
+    return paging.page_ids(tables.stored_transactions(spark, data_dir, explorer.searched_columns(searches)), requests)
 
 
 def fetch_pages(spark: SparkSession, data_dir: str, requests: Sequence[PageRequest]) -> DataFrame:

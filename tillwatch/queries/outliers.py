@@ -55,7 +55,7 @@ def estimate_anomalies_from_sample(
 ) -> DataFrame:
     """Detect on the stratified sample alone, and scale the count up to all transactions."""
     total = tables.count_transactions(spark, data_dir)
-    sample = anomaly_detection.stored_sample(spark, data_dir, total, target, anomalies.INPUT_COLUMNS)
+    sample = tables.stored_sample(spark, data_dir, target, anomalies.INPUT_COLUMNS)
     detection = anomalies.detect(sample, keep=[])
     return local_frame(
         spark,

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.models.anomalies import CONTAMINATION
-from tillwatch.operators import aggregates, distribution, estimates, profiles
+from tillwatch.operators import aggregates, distribution, estimates, profiles, sampling
 from tillwatch.plans import dashboard, preparation
 from tillwatch.runtime.frames import local_frame
 from tillwatch.runtime.scratch import new_folder
@@ -99,6 +99,11 @@ def approx_unique_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimates.merchants_per_customer(clean_transactions(spark, data_dir, ["customer_id", "merchant"]))
 
 
+def class_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of every label, missing and disputed ones too, and how many a sample of one in thirty keeps."""
+    return sampling.class_distribution(clean_transactions(spark, data_dir), 1 / SAMPLE_ONE_IN)
+
+
 def sample_fraud_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume and fraud rate per transaction type, estimated from one labelled row in thirty."""
     transactions = clean_transactions(spark, data_dir)

@@ -60,9 +60,7 @@ def write_json(spark: SparkSession, path: str, document: Any) -> None:
     rename = _hadoop(spark, "Options$Rename")
     options = spark.sparkContext._gateway.new_array(rename, 1)
     options[0] = rename.OVERWRITE
-    context = _hadoop(spark, "FileContext").getFileContext(
-        file_system.getUri(), file_system.getConf()
-    )
+    context = _hadoop(spark, "FileContext").getFileContext(file_system.getUri(), file_system.getConf())
     context.rename(file_system.makeQualified(draft), file_system.makeQualified(target), options)
 
 

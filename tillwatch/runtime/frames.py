@@ -20,16 +20,12 @@ def collect_table(frame: DataFrame, what: str, max_rows: int = MAX_COLLECTED_ROW
     return table
 
 
-def collect_records(
-    frame: DataFrame, what: str, max_rows: int = MAX_COLLECTED_ROWS
-) -> list[dict[str, Any]]:
+def collect_records(frame: DataFrame, what: str, max_rows: int = MAX_COLLECTED_ROWS) -> list[dict[str, Any]]:
     """Like `collect_table`, with one dict per row."""
     return collect_table(frame, what, max_rows).to_pylist()
 
 
-def local_frame(
-    spark: SparkSession, records: Iterable[Mapping[str, Any]], schema: StructType | str
-) -> DataFrame:
+def local_frame(spark: SparkSession, records: Iterable[Mapping[str, Any]], schema: StructType | str) -> DataFrame:
     """A DataFrame of a few records. Going through Arrow avoids starting Python workers."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     table = pa.Table.from_pylist(list(records), to_arrow_schema(struct))

@@ -52,9 +52,7 @@ PROFILE_SCHEMA = StructType(
 
 EXPORT_LINE_SCHEMA = "file_name string, line_number bigint, line_text string"
 
-SCORE_REQUEST_SCHEMA = (
-    "request_id bigint, received_at timestamp_ntz, model_name string, body string"
-)
+SCORE_REQUEST_SCHEMA = "request_id bigint, received_at timestamp_ntz, model_name string, body string"
 
 MODEL_OUTPUT_SCHEMA = (
     "score_id bigint, model_name string, transaction_id string, probability double, "

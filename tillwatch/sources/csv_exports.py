@@ -125,7 +125,8 @@ class Exports:
             }
         ).withColumns({name: flag & ~F.col("blank") for name, flag in faults.items()})
         found = materialize(
-            checked.withColumns({"line_text": F.when(is_faulty, line), "faulty_place": F.when(is_faulty, F.col("place"))})
+            checked.withColumn("line_text", F.when(is_faulty, line))
+            .withColumn("faulty_place", F.when(is_faulty, F.col("place")))
             .groupBy("file", "split", "blank", "faulty_place", "line_text", *FAULTS)
             .agg(F.count("*").alias("count"), F.min("place").alias("place")),
             "findings",

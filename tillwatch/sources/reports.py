@@ -49,9 +49,7 @@ def _list_of(fields: str) -> str:
 
 
 def _trend(period: str) -> str:
-    return _list_of(
-        f"{period} string, total_transactions bigint, total_amount double, fraud_count bigint"
-    )
+    return _list_of(f"{period} string, total_transactions bigint, total_amount double, fraud_count bigint")
 
 
 def _breakdown(category: str) -> str:
@@ -77,9 +75,7 @@ AGGREGATES = Report(
     daily_trends {_trend("transaction_date")}""",
 )
 
-TIME_SERIES = Report(
-    "time_series_aggregates", f"monthly {_trend('month')}, daily {_trend('transaction_date')}"
-)
+TIME_SERIES = Report("time_series_aggregates", f"monthly {_trend('month')}, daily {_trend('transaction_date')}")
 
 MODEL_COMPARISON = Report(
     "model_comparison",
@@ -104,5 +100,6 @@ ANOMALIES = Report(
     score_distribution array<struct<bin_start double, bin_end double, count bigint, label string>>,
     top_suspicious array<struct<transaction_id string, customer_id bigint, amount double,
         transaction_type string, payment_method string, location string, transaction_date string,
-        transaction_time string, anomaly_score double, is_fraud int>>""",
+        transaction_time string, anomaly_score double, is_fraud int>>,
+    note string""",
 )

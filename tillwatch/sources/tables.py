@@ -1,7 +1,7 @@
 """The tables of a data folder: those delivered to it, and those that preparation adds.
 
-Delivered tables are `<name>.parquet`. Readers of transactions and profiles prefer the prepared
-tables, and derive the same rows from the delivered ones where those are missing.
+Delivered tables are `<name>.parquet`. Readers of transactions, sample and profiles prefer the
+prepared tables, and derive the same rows from the delivered ones where those are missing.
 """
 
 from collections.abc import Sequence
@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillwatch import schema
-from tillwatch.operators import cleaning, profiles
+from tillwatch.operators import cleaning, profiles, sampling
 from tillwatch.operators.joins import narrow_to
 from tillwatch.runtime import files
 from tillwatch.runtime.scratch import materialize, replace_table, temporary_folder
@@ -34,6 +34,8 @@ TRANSACTION_SAMPLE = "transaction_sample"
 PROFILES_PARQUET = "customer_profiles"
 PROFILES_CSV = "customer_profiles_csv"
 
+_SAMPLE_ORIGIN = f"{TRANSACTION_SAMPLE}/_origin.json"
+
 
 def read_table(spark: SparkSession, path: str, table_schema: StructType | str) -> DataFrame:
     """The Parquet table at `path`. Raises FileNotFoundError if it is missing."""
@@ -101,6 +103,33 @@ def count_transactions(spark: SparkSession, data_dir: str) -> int:
     return clean_transactions(spark, data_dir, ["transaction_id"]).count()
 
 
+def _draw_sample(spark: SparkSession, data_dir: str, target: int) -> DataFrame:
+    total = count_transactions(spark, data_dir)
+    # Rebalanced, or every scan task would write a file for its handful of sampled rows.
+    return sampling.stratified_sample(clean_transactions(spark, data_dir), total, target).hint("rebalance")
+
+
+def _sample_origin(spark: SparkSession, data_dir: str, target: int) -> dict[str, str | int]:
+    return {"revision": transaction_store(spark, data_dir).revision(), "target": target}
+
+
+def write_sample(spark: SparkSession, data_dir: str, target: int) -> None:
+    """Replace the stored sample of the prepared transactions with one of about `target` rows."""
+    replace_table(_draw_sample(spark, data_dir, target), data_dir, TRANSACTION_SAMPLE)
+    files.write_json(spark, f"{data_dir}/{_SAMPLE_ORIGIN}", _sample_origin(spark, data_dir, target))
+
+
+def stored_sample(
+    spark: SparkSession, data_dir: str, target: int, columns: Sequence[str] = schema.TRANSACTION_COLUMNS
+) -> DataFrame:
+    """`columns` of the stratified sample of about `target` rows: the prepared one if it is current, else a new one."""
+    origin = f"{data_dir}/{_SAMPLE_ORIGIN}"
+    is_written = _is_prepared(spark, data_dir) and files.exists(spark, origin)
+    if is_written and files.read_json(spark, origin) == _sample_origin(spark, data_dir, target):
+        return read_table(spark, f"{data_dir}/{TRANSACTION_SAMPLE}", schema.TRANSACTION_SCHEMA).select(*columns)
+    return materialize(_draw_sample(spark, data_dir, target).select(*columns), "sample")
+
+
 def write_profiles(customer_profiles: DataFrame, data_dir: str) -> DataFrame:
     """Replace the stored profiles, in Parquet and in CSV with a header, and return them."""
     stored = replace_table(customer_profiles, data_dir, PROFILES_PARQUET)

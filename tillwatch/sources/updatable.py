@@ -5,6 +5,8 @@ An update fills the other slot and then replaces the manifest. Until then reader
 the table as it was, and a table never takes more than twice its size. One writer at a time.
 """
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -68,11 +70,15 @@ class TransactionStore:
         """Whether a write has run to its end."""
         return files.exists(self.spark, self._manifest)
 
+    def revision(self) -> str:
+        """A name for the current content, which changes with every write."""
+        return self._current()["revision"]
+
     def read(self, months: set[str] | None = None) -> DataFrame:
         """The current rows, or only those of `months`. Raises FileNotFoundError unless it `exists`."""
         folders = [
             f"{self.path}/month={month}/slot={slot}"
-            for month, slot in self._slots().items()
+            for month, slot in self._current()["slots"].items()
             if months is None or month in months
         ]
         return _read(self.spark, folders, TRANSACTION_SCHEMA)
@@ -81,21 +87,24 @@ class TransactionStore:
         """Start afresh from `rows`, which must not be read from here. A stop leaves no table."""
         self._write(rows, F.lit(0), "static")
         folders = [name for name in files.list_names(self.spark, self.path) if name.startswith("month=")]
-        files.write_json(self.spark, self._manifest, {name.removeprefix("month="): 0 for name in folders})
+        self._publish({name.removeprefix("month="): 0 for name in folders})
 
     def update(self, rows: DataFrame, months: set[str]) -> None:
         """Make `rows` the new content of `months`, in one step."""
-        slots = self._slots()
+        slots = self._current()["slots"]
         kept = {month: slot for month, slot in slots.items() if month not in months}
         written = {month: 1 - slots.get(month, 1) for month in months_of(rows)}
         in_second_slot = F.col("month").isin([month for month, slot in written.items() if slot])
         self._write(rows, in_second_slot.cast("int"), "dynamic")
-        files.write_json(self.spark, self._manifest, kept | written)
+        self._publish(kept | written)
 
-    def _slots(self) -> dict[str, int]:
+    def _current(self) -> dict:
         files.require(self.spark, self._manifest, "Prepared transactions")
         return files.read_json(self.spark, self._manifest)
 
+    def _publish(self, slots: dict[str, int]) -> None:
+        files.write_json(self.spark, self._manifest, {"revision": uuid.uuid4().hex, "slots": slots})
+
     def _write(self, rows: DataFrame, slot: Column, overwrite_mode: str) -> None:
         # Rebalancing gathers each month into few files, and splits a large month over tasks.
         placed = rows.withColumn("month", _month()).hint("rebalance", "month").withColumn("slot", slot)
