@@ -25,7 +25,7 @@ def test_a_stopped_merge_changes_no_transaction_and_can_be_run_again(spark, awkw
 
 
 def test_corrections_move_a_row_between_months_and_customers(spark, tmp_path):
-    preparation.export_clean(transactions(spark, payment("moved", 1, 1), payment("still", 9, 12)), tmp_path)
+    preparation.prepare_rows(transactions(spark, payment("moved", 1, 1), payment("still", 9, 12)), tmp_path)
     december = tmp_path / tables.CLEAN_TRANSACTIONS / "month=2025-12"
     untouched = set(december.rglob("*"))
     for customer, month in [(2, 1), (3, 2), (4, 1)]:

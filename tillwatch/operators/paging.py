@@ -25,7 +25,6 @@ from tillwatch.runtime.scratch import materialize
 
 DEFAULT_PAGE_SIZE = 25
 MAX_BLOCKS = 2**17
-MAX_SAVED_SEARCHES = 10_000
 
 _REQUESTS_PER_PASS = 64
 _ENVELOPE = ("request_id", "total_records", "page", "per_page", "total_pages")
@@ -143,7 +142,7 @@ def valid_requests(saved: DataFrame) -> list[PageRequest]:
     )
     return [
         PageRequest(**request | {"search": Search(**request["search"])})
-        for request in collect_records(requests, "saved searches", MAX_SAVED_SEARCHES)
+        for request in collect_records(requests, "saved searches")
     ]
 
 

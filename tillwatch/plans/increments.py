@@ -8,28 +8,21 @@ from tillwatch.sources import tables
 from tillwatch.sources.updatable import months_of
 
 
-def _refresh_profiles(stored: DataFrame, changes: DataFrame, data_dir: str) -> None:
-    merged = merging.apply_changes(stored, changes)
-    current = tables.stored_profiles(stored.sparkSession, data_dir)
-    if current is None:
-        tables.write_profiles(profiles.customer_profiles(merged), data_dir)
-        return
-    customers = merging.touched_rows(changes).select("customer_id").distinct()
-    tables.write_profiles(materialize(profiles.refresh(current, merged, customers), "profiles"), data_dir)
-
-
-def merge_feed(feed: DataFrame, data_dir: str, refresh_profiles: bool = True) -> DataFrame:
+def merge_feed(feed: DataFrame, data_dir: str) -> DataFrame:
     """Upsert each id's latest feed record into the prepared table, and return it with `change_type`.
 
-    Only the months that hold a changed row are rewritten, and only the profiles of the customers
-    it moves from or to are recomputed. The transactions are published last and in one step, so
-    a rerun after a stop finds the same changes again; a rerun after success finds none.
+    Only the months that hold a changed row are rewritten. Of stored profiles, only those of the
+    customers that it moves from or to are recomputed. The transactions are published last and in
+    one step, so a rerun after a stop finds the same changes again; a rerun after success finds
+    none. The table keeps no arrival times, so increments must be merged in the order they came.
     """
-    store = tables.transaction_store(feed.sparkSession, data_dir)
-    stored = store.read()
-    changes = materialize(merging.find_changes(stored, feed), "changes")
-    if refresh_profiles:
-        _refresh_profiles(stored, changes, data_dir)
-    if months := months_of(merging.touched_rows(changes)):
+    spark = feed.sparkSession
+    store = tables.transaction_store(spark, data_dir)
+    changes = materialize(merging.find_changes(store.read(), feed), "changes")
+    touched = merging.touched_rows(changes)
+    if months := months_of(touched):
+        if (stored := tables.stored_profiles(spark, data_dir)) is not None:
+            merged, customers = merging.apply_changes(store.read(), changes), touched.select("customer_id").distinct()
+            tables.write_profiles(materialize(profiles.refresh(stored, merged, customers), "profiles"), data_dir)
         store.update(merging.apply_changes(store.read(months), changes), months)
     return merging.with_change_type(store.read(), changes)

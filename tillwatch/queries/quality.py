@@ -58,7 +58,7 @@ def upsert_feed_into_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the clean rows, merge the feed into them, and tell what became of each row."""
     feed, target = tables.delivered(spark, data_dir, "transaction_feed"), new_folder(spark, "store")
     preparation.export_clean(_raw(spark, data_dir), target)
-    return increments.merge_feed(feed, target, refresh_profiles=False)
+    return increments.merge_feed(feed, target)
 
 
 def refresh_customer_profiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Working folders on shared storage, where results outlive the executors that computed them."""
 
 import functools
+import logging
 import tempfile
 import uuid
 
@@ -8,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.runtime import files
 
+logger = logging.getLogger(__name__)
+
 
 @functools.cache
 def _local_root() -> str:
@@ -24,14 +27,20 @@ def _shared_root(spark: SparkSession) -> str:
     raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
 
 
-def new_folder(spark: SparkSession, label: str) -> str:
-    """A path under `spark.checkpoint.dir` that no other run uses."""
+def _unused_path(spark: SparkSession, label: str) -> str:
     return f"{_shared_root(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+def new_folder(spark: SparkSession, label: str) -> str:
+    """A path under `spark.checkpoint.dir` that no other run uses, for output that is to stay."""
+    path = _unused_path(spark, label)
+    logger.info("Writing to %s", path)
+    return path
+
+
 def temporary_folder(spark: SparkSession, label: str) -> str:
-    """A `new_folder`, created here and removed again when the application ends."""
-    path = new_folder(spark, label)
+    """A new folder under `spark.checkpoint.dir`, which is removed again when the application ends."""
+    path = _unused_path(spark, label)
     file_system, location = files.locate(spark, path)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
