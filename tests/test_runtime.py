@@ -73,8 +73,14 @@ def test_broadcast_depends_on_bytes_and_not_on_rows(spark, length, is_broadcast)
         assert ("BroadcastHashJoin" in plan_of(joined)) == is_broadcast
 
 
-def test_narrowing_keeps_all_rows_beyond_its_limit(spark):
-    rows = local_frame(spark, ({"key": key} for key in ["a", "a", "b", None]), "key string")
-    wanted = rows.where("key IS NULL OR key = 'a'")
-    assert column(narrow_to(rows, wanted, "key"), "key") == ["a", "a", None]
-    assert narrow_to(rows, wanted, "key", max_keys=2) is rows
+@pytest.mark.parametrize(("words", "most_kept"), [(2**22, 1600), (100, 5000)])
+def test_narrowing_keeps_every_wanted_key_and_few_others(spark, words, most_kept):
+    rows = spark.range(20_000).selectExpr("nullif(id, 0) AS key")
+    kept = column(narrow_to(rows, rows.where("key IS NULL OR key < 1600"), "key", words=words), "key")
+    assert {None, *range(1, 1600)} <= set(kept)
+    assert len(kept) <= most_kept
+
+
+def test_narrowing_is_skipped_for_too_many_keys(spark):
+    rows = spark.range(17)
+    assert narrow_to(rows, rows, "id", words=1) is rows

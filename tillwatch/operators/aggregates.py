@@ -17,6 +17,7 @@ CATEGORY_MEASURES = {
     "device_type": ("count", "fraud_count", "fraud_rate"),
 }
 PERIODS = ("month", "transaction_date")
+TREND_MEASURES = ("total_transactions", "total_amount", "fraud_count")
 
 
 def _with_month(transactions: DataFrame) -> DataFrame:
@@ -71,7 +72,8 @@ def as_trend(grouped: DataFrame, period: str) -> DataFrame:
     """Rows of `totals` per `period` as a time series, in ascending order."""
     return (
         with_measures(grouped)
-        .selectExpr(period, "count AS total_transactions", "total_amount", "fraud_count")
+        .withColumnRenamed("count", "total_transactions")
+        .select(period, *TREND_MEASURES)
         .orderBy(period)
     )
 

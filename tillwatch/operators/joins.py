@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_BYTES = 64 * 2**20
-MAX_BROADCAST_HASHES = 4_000_000
+FILTER_WORDS = 2**22
 
 _ROW_OVERHEAD_BYTES = 32
+# Up to here a word lets fewer than one in five foreign keys pass.
+_MAX_KEYS_PER_WORD = 16
 
 
 def broadcast_if_small(frame: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
@@ -16,18 +18,20 @@ def broadcast_if_small(frame: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -
     return F.broadcast(frame) if size <= max_bytes else frame
 
 
-def narrow_to(rows: DataFrame, wanted: DataFrame, *keys: str, max_keys: int = MAX_BROADCAST_HASHES) -> DataFrame:
-    """Drop, without a shuffle, those `rows` whose key does not occur in `wanted`.
+def narrow_to(rows: DataFrame, wanted: DataFrame, *keys: str, words: int = FILTER_WORDS) -> DataFrame:
+    """Drop, without shuffling them, most of the `rows` whose key does not occur in `wanted`.
 
-    This only saves work for a later exact join or filter: other keys may stay, and all of them
-    do if `wanted` is too large to broadcast. The rows of one key stay or go together, and null
-    is a key like any other.
+    This only saves work for a later exact join or filter. The keys are broadcast as a Bloom filter
+    of at most `words` 64-bit words, three bits per key, and all rows stay if they would overfill
+    it. The rows of one key stay or go together, and null is a key like any other.
     """
-    key_hash = F.xxhash64(*keys)
-    hashes = wanted.select(key_hash.alias("wanted_hash"))
-    if hashes.count() > max_keys:
+    if wanted.count() > words * _MAX_KEYS_PER_WORD:
         return rows
-    return rows.join(F.broadcast(hashes), key_hash == F.col("wanted_hash"), "left_semi")
+    key_hash = f"xxhash64({', '.join(keys)})"
+    word = F.expr(f"pmod({key_hash}, {words})")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(({key_hash} >> {start}) & 63))" for start in (40, 46, 52)))
+    bloom = wanted.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("bits"))
+    return rows.join(F.broadcast(bloom), (word == F.col("word")) & (F.col("bits").bitwiseAND(bits) == bits), "semi")
 
 
 def matching_nulls(left: DataFrame, right: DataFrame, key: str, how: str) -> DataFrame:
