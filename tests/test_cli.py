@@ -60,8 +60,20 @@ def test_a_listed_query_can_be_written_to_parquet(spark, run, small_dir, tmp_pat
     assert spark.read.parquet(f"{tmp_path}/ratio").count() == 2
 
 
-def test_unusable_input_gives_a_message_and_status_one(spark, small_dir, tmp_path, capsys):
-    assert cli.main(["prepare", f"{tmp_path}/nowhere", str(tmp_path)]) == 1
-    assert "CSV input not found" in capsys.readouterr().err
-    assert cli.main(["search", small_dir, "--per-page", "0"]) == 1
-    assert "per_page must be at least 1" in capsys.readouterr().err
+@pytest.mark.parametrize(
+    ("command", "message"),
+    [
+        ("prepare {new}/nowhere {new}", "CSV input not found"),
+        ("prepare --parquet {data}/supplied_profiles.parquet {new}", "lacks account_type, amount"),
+        ("run {new} {new}/work --prepare-only", "No usable records"),
+        ("train {data} {new} {new} --forest-depth 25", "nodes"),
+        ("score {data} {models} --model random_forest", "No model named random_forest"),
+        ("search {data} --per-page 0", "per_page must be at least 1"),
+        ("stream-dedupe {new}/nowhere {new} {new}", "Landing folder not found"),
+        ("--output {new} queries", "exists already"),
+    ],
+)
+def test_unusable_input_gives_a_message_and_status_one(small_dir, trained_dir, tmp_path, capsys, command, message):
+    arguments = [word.format(data=small_dir, models=trained_dir, new=tmp_path) for word in command.split()]
+    assert cli.main(arguments) == 1
+    assert message in capsys.readouterr().err

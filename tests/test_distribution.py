@@ -46,6 +46,12 @@ def test_quantile_interpolates_linearly(spark, name):
     assert (cutoff.count, cutoff.below) == (len(values), (values < cutoff.value).sum())
 
 
+@pytest.mark.parametrize("value", [np.inf, np.nan])
+def test_values_must_be_finite(spark, value):
+    with pytest.raises(ValueError, match="equal parts"):
+        distribution.quantile(table(spark, [1.0, 2.0, value]), "value", Fraction(1, 2))
+
+
 def test_an_amount_on_an_edge_belongs_to_the_upper_bin(spark):
     bins = distribution.histogram(table(spark, [0.1, 0.3, 0.7, 1.1]), "value")
     assert column(bins, "count") == [1, 0, 1, 0, 0, 0, 1, 0, 0, 1]

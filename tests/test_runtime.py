@@ -1,5 +1,6 @@
 """Shared storage, completion markers and the size checks on what leaves the executors."""
 
+from concurrent.futures import ThreadPoolExecutor
 from types import SimpleNamespace
 
 import pytest
@@ -47,6 +48,16 @@ def test_a_document_is_replaced_and_leaves_no_draft(spark, tmp_path):
     assert files.list_names(spark, tmp_path) == ["report.json"]
 
 
+def test_a_document_is_never_missing_while_it_is_replaced(spark, tmp_path):
+    path = tmp_path / "manifest.json"
+    files.write_json(spark, path, 0)
+    with ThreadPoolExecutor(1) as pool:
+        writes = [pool.submit(files.write_json, spark, path, version) for version in range(1, 100)]
+        while not writes[-1].done():
+            assert int(path.read_text()) < 100
+    assert files.read_json(spark, path) == 99
+
+
 def test_an_interrupted_rewrite_is_not_finished(spark, tmp_path):
     assert not markers.is_finished(spark, tmp_path)
     with markers.writing(spark, tmp_path):

@@ -68,11 +68,20 @@ def test_totals_survive_stops_around_publishing(spark, awkward_dir, arrivals, mo
     assert_matches_sql(read(spark, arrivals.output), awkward_dir, f"WITH {shared_sql.LATEST} {statement}")
 
 
-def test_totals_refuse_a_checkpoint_that_is_not_theirs(arrivals, tmp_path):
-    arrivals.land(0, 1)
+@pytest.mark.parametrize("job", [totals.track_daily_trends, ingest.dedupe_feed])
+def test_a_filled_output_refuses_a_new_checkpoint(arrivals, tmp_path, job):
+    arrivals.land(0)
+    job(arrivals.stream, arrivals.output, arrivals.run).awaitTermination()
+    with pytest.raises(ValueError, match="does not belong"):
+        job(arrivals.stream, arrivals.output, Run(f"{tmp_path}/other"))
+
+
+def test_totals_cannot_start_in_the_middle_of_the_feed(arrivals, tmp_path):
+    arrivals.land(0)
     totals.track_daily_trends(arrivals.stream, arrivals.output, arrivals.run).awaitTermination()
-    with pytest.raises(Exception, match="does not belong"):
-        totals.track_daily_trends(arrivals.stream, arrivals.output, Run(f"{tmp_path}/other", True)).awaitTermination()
+    arrivals.land(1)
+    with pytest.raises(Exception, match="cannot follow"):
+        totals.track_daily_trends(arrivals.stream, f"{tmp_path}/other", arrivals.run).awaitTermination()
 
 
 def test_each_id_is_passed_on_once_from_its_first_batch(spark, arrivals):

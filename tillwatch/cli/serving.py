@@ -73,7 +73,7 @@ def add_commands(commands) -> None:
     parser.add_argument("--page", type=int, default=1, help="default: %(default)s")
     parser.add_argument("--per-page", type=int, default=paging.DEFAULT_PAGE_SIZE, help="default: %(default)s")
 
-    model_help = "name of a saved classifier; otherwise the best one answers"
+    model_help = "name of a saved classifier; default: the best one"
     parser = add_command(commands, "predict", predict, "model_dir")
     parser.add_argument("body", help="the payment as a JSON object")
     parser.add_argument("--model", help=model_help)

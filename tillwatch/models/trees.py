@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from tillwatch.runtime.frames import collect_table, to_matrix
 
-# Room for a hundred complete trees of depth 15, at 40 bytes a node.
-MAX_NODES = 100 * 2**16
+# Room for 256 complete trees of depth 15, at 40 bytes a node.
+MAX_NODES = 2**24
 
 
 def _walk(

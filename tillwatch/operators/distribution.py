@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from decimal import ROUND_HALF_UP, Decimal
 from fractions import Fraction
 from itertools import pairwise
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,9 +34,12 @@ class Span:
     greatest: float | int | None
 
     @classmethod
-    def of(cls, rows: DataFrame, value: Column) -> "Span":
-        """The span of all non-null values."""
-        return cls(0, *rows.agg(F.count(value), F.min(value), F.max(value)).first())
+    def of(cls, rows: DataFrame, value: Column) -> Self:
+        """The span of all non-null values. Raises ValueError unless it is finite."""
+        count, least, greatest = rows.agg(F.count(value), F.min(value), F.max(value)).first()
+        if count and not math.isfinite(greatest - least):
+            raise ValueError(f"Values from {least} to {greatest} cannot be cut into equal parts")
+        return cls(0, count, least, greatest)
 
 
 def _subdivide(rows: DataFrame, value: Column, spans: Sequence[Span], buckets: int) -> list[Span]:

@@ -48,20 +48,35 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def _rename_over(spark: SparkSession, file_system, source, target) -> None:
+    # A local rename replaces its target in one step. Other file systems refuse unless told to.
+    if file_system.getUri().getScheme() == "file" and file_system.rename(source, target):
+        return
+    rename = _hadoop(spark, "Options$Rename")
+    options = spark.sparkContext._gateway.new_array(rename, 1)
+    options[0] = rename.OVERWRITE
+    context = _hadoop(spark, "FileContext").getFileContext(file_system.getUri(), file_system.getConf())
+    context.rename(file_system.makeQualified(source), file_system.makeQualified(target), options)
+
+
 def write_json(spark: SparkSession, path: str, document: Any) -> None:
-    """Publish `document` as one JSON file. It is renamed into place, so never seen half-written."""
+    """Publish `document` as one JSON file.
+
+    It is renamed into place. Where renames are atomic, as on HDFS and on local or mounted disks,
+    readers see the old or the new document, and never a half-written or missing one.
+    """
     file_system, target = locate(spark, path)
+    if file_system.getUri().getScheme() == "file":
+        # Without the checksum file, which could not be replaced in the same step.
+        checked, file_system = file_system, _hadoop(spark, "RawLocalFileSystem")()
+        file_system.initialize(checked.getUri(), checked.getConf())
     draft = _hadoop(spark, "Path")(target.getParent(), f".{uuid.uuid4().hex}.draft")
     stream = file_system.create(draft)
     try:
         stream.write(json.dumps(document, indent=2, allow_nan=False).encode())
     finally:
         stream.close()
-    rename = _hadoop(spark, "Options$Rename")
-    options = spark.sparkContext._gateway.new_array(rename, 1)
-    options[0] = rename.OVERWRITE
-    context = _hadoop(spark, "FileContext").getFileContext(file_system.getUri(), file_system.getConf())
-    context.rename(file_system.makeQualified(draft), file_system.makeQualified(target), options)
+    _rename_over(spark, file_system, draft, target)
 
 
 def read_json(spark: SparkSession, path: str) -> Any:

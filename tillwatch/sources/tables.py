@@ -37,15 +37,25 @@ PROFILES_CSV = "customer_profiles_csv"
 _SAMPLE_ORIGIN = f"{TRANSACTION_SAMPLE}/_origin.json"
 
 
-def read_table(spark: SparkSession, path: str, table_schema: StructType | str) -> DataFrame:
-    """The Parquet table at `path`. Raises FileNotFoundError if it is missing."""
+def _read_declared(spark: SparkSession, path: str, table_schema: StructType | str) -> DataFrame:
     files.require(spark, path, "Table")
     return spark.read.schema(table_schema).parquet(str(path))
 
 
+def read_table(spark: SparkSession, path: str, table_schema: StructType | str) -> DataFrame:
+    """The Parquet table at `path`. Raises FileNotFoundError if it is missing, ValueError if a column is.
+
+    Spark alone would read a missing column as nulls, and so accept any table at all.
+    """
+    table = _read_declared(spark, path, table_schema)
+    if missing := set(table.columns) - set(spark.read.parquet(str(path)).columns):
+        raise ValueError(f"The table {path} lacks {', '.join(sorted(missing))}")
+    return table
+
+
 def delivered(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of the tables in `DELIVERED_SCHEMAS`. Raises FileNotFoundError if it is missing."""
-    return read_table(spark, f"{data_dir}/{name}.parquet", DELIVERED_SCHEMAS[name])
+    """One of the tables in `DELIVERED_SCHEMAS`, absent columns being null. Raises FileNotFoundError without it."""
+    return _read_declared(spark, f"{data_dir}/{name}.parquet", DELIVERED_SCHEMAS[name])
 
 
 def transaction_store(spark: SparkSession, data_dir: str) -> TransactionStore:
@@ -126,7 +136,7 @@ def stored_sample(
     origin = f"{data_dir}/{_SAMPLE_ORIGIN}"
     is_written = _is_prepared(spark, data_dir) and files.exists(spark, origin)
     if is_written and files.read_json(spark, origin) == _sample_origin(spark, data_dir, target):
-        return read_table(spark, f"{data_dir}/{TRANSACTION_SAMPLE}", schema.TRANSACTION_SCHEMA).select(*columns)
+        return _read_declared(spark, f"{data_dir}/{TRANSACTION_SAMPLE}", schema.TRANSACTION_SCHEMA).select(*columns)
     return materialize(_draw_sample(spark, data_dir, target).select(*columns), "sample")
 
 

@@ -2,7 +2,8 @@
 
 Rows lie in one of two folders, `slot=0` or `slot=1`, and a small manifest says which one counts.
 An update fills the other slot and then replaces the manifest. Until then readers and reruns see
-the table as it was, and a table never takes more than twice its size. One writer at a time.
+the table as it was. A table thus never takes more than twice its size, at the price that a
+DataFrame read from it stays usable through one update but not two. One writer at a time.
 """
 
 import uuid

@@ -32,7 +32,7 @@ def ingest_csv(
         rows.write.mode("overwrite").parquet(f"{output_dir}/rows/batch={batch_id}")
 
     text = landing_reader(spark, landing_dir, files_per_batch).load(format="text")
-    return run.each_batch(csv_exports.with_origin(text), load)
+    return run.each_batch(csv_exports.with_origin(text), output_dir, load)
 
 
 def ingested_rows(spark: SparkSession, output_dir: str) -> DataFrame:

@@ -44,12 +44,27 @@ class Run:
 
     def append(self, stream: DataFrame, table_dir: str) -> StreamingQuery:
         """Append `stream` to a Parquet table. Spark's file log makes each batch count once."""
-        return self._configure(stream.writeStream.format("parquet")).start(str(table_dir))
-
-    def each_batch(self, stream: DataFrame, action: Callable[[DataFrame, int], None]) -> StreamingQuery:
-        """Call `action` with each batch and its number. It must tolerate a batch coming again."""
-        return self._configure(stream.writeStream.foreachBatch(action)).start()
-
-    def _configure(self, writer: DataStreamWriter) -> DataStreamWriter:
-        writer = writer.option("checkpointLocation", str(self.checkpoint_dir))
-        return writer.trigger(availableNow=True) if self.until_caught_up else writer
+        writer = stream.writeStream.format("parquet").option("path", str(table_dir))
+        return self._start(stream.sparkSession, writer, table_dir)
+
+    def each_batch(
+        self, stream: DataFrame, output_dir: str, action: Callable[[DataFrame, int], None]
+    ) -> StreamingQuery:
+        """Have `action` store each numbered batch in `output_dir`. It must tolerate a batch coming again."""
+        return self._start(stream.sparkSession, stream.writeStream.foreachBatch(action), output_dir)
+
+    def _start(self, spark: SparkSession, writer: DataStreamWriter, output_dir: str) -> StreamingQuery:
+        """Raises ValueError if `output_dir` was filled under another checkpoint.
+
+        A new checkpoint numbers its batches from 0 again, so they would pass for repeats.
+        """
+        owner, metadata = f"{output_dir}/_stream.json", f"{self.checkpoint_dir}/metadata"
+        own_id = files.read_json(spark, metadata)["id"] if files.exists(spark, metadata) else None
+        if files.exists(spark, owner) and files.read_json(spark, owner)["id"] != own_id:
+            raise ValueError(f"The checkpoint {self.checkpoint_dir} does not belong to {output_dir}")
+        if self.until_caught_up:
+            writer = writer.trigger(availableNow=True)
+        query = writer.start(checkpointLocation=str(self.checkpoint_dir))
+        if not files.exists(spark, owner):
+            files.write_json(spark, owner, {"id": query.id})
+        return query

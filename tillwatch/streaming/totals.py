@@ -65,7 +65,7 @@ def _keep_current(
         if batch_id == applied:
             return
         if batch_id != applied + 1:
-            raise RuntimeError(f"The checkpoint {run.checkpoint_dir} does not belong to the totals in {output_dir}")
+            raise RuntimeError(f"The totals in {output_dir} end with batch {applied}, so {batch_id} cannot follow")
         ledger = Ledger(batch.sparkSession, f"{output_dir}/ledger", columns)
         current = table.read()
         key, *totals = current.schema.fields
@@ -78,7 +78,7 @@ def _keep_current(
         )
         table.replace(updated)
 
-    return run.each_batch(feed, apply)
+    return run.each_batch(feed, output_dir, apply)
 
 
 def _totals_table(spark: SparkSession, output_dir: str, schema: str) -> SnapshotTable:
