@@ -7,8 +7,6 @@ neither sorted nor shuffled, but it is read several times, so it should be a sto
 """
 
 import functools
-import json
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import batched
@@ -16,15 +14,14 @@ from itertools import batched
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwatch.functions import draws
 from tillwatch.operators import explorer
 from tillwatch.operators.explorer import Search
 from tillwatch.operators.joins import broadcast_if_small, matching_nulls
-from tillwatch.runtime.frames import collect_records, collect_table, local_frame
+from tillwatch.operators.ordering import block_number
+from tillwatch.runtime.frames import collect_records, local_frame
 from tillwatch.runtime.scratch import materialize
 
 DEFAULT_PAGE_SIZE = 25
-MAX_BLOCKS = 2**17
 
 _REQUESTS_PER_PASS = 64
 _ENVELOPE = ("request_id", "total_records", "page", "per_page", "total_pages")
@@ -48,21 +45,6 @@ class PageRequest:
             raise ValueError(f"per_page must be at least 1, not {self.per_page}")
 
 
-def _block_number(transactions: DataFrame) -> Column:
-    """A number that rises with the id order: how many of the drawn ids are not after the row's."""
-    rows = transactions.count()
-    chance = min(math.isqrt(rows), MAX_BLOCKS) / max(rows, 1)
-    drawn = transactions.select("transaction_id").dropna().where(draws.uniform("blocks", "transaction_id") < chance)
-    ids = sorted(collect_table(drawn, "blocks", 2 * MAX_BLOCKS)[0].to_pylist())
-    bounds, identifier = F.from_json(F.lit(json.dumps(ids)), "array<string>"), F.col("transaction_id")
-
-    def bisect(passed: Column, step: Column) -> Column:
-        return F.when(F.get(bounds, passed + step - 1) <= identifier, passed + step).otherwise(passed)
-
-    steps = [2**power for power in range(len(ids).bit_length(), -1, -1)]
-    return F.when(identifier.isNull(), len(ids)).otherwise(F.aggregate(F.lit(steps), F.lit(0), bisect))
-
-
 def _locate_pages(blocks: DataFrame, requests: Sequence[PageRequest]) -> DataFrame:
     """Per request its envelope and `filters`, once for each block that holds a part of its page.
 
@@ -118,7 +100,7 @@ def page_ids(transactions: DataFrame, requests: Sequence[PageRequest]) -> DataFr
         raise ValueError("Every page request needs an id of its own")
     if not requests:
         return local_frame(transactions.sparkSession, [], _PAGE_SCHEMA)
-    blocks = transactions.withColumn("block", _block_number(transactions))
+    blocks = transactions.withColumn("block", block_number(transactions, "transaction_id"))
     pages = (_number_matches(blocks, group) for group in batched(requests, _REQUESTS_PER_PASS))
     return functools.reduce(DataFrame.unionByName, pages)
 
