@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from tillwatch.models.fitting import Settings
 from tillwatch.runtime.frames import local_frame
 from tillwatch.schema import FEED_SCHEMA, TRANSACTION_SCHEMA
-from tillwatch.sources.tables import DELIVERED_SCHEMAS
 
 # A forest that is quick to grow, for tests of everything but its quality.
 SMALL_FOREST = Settings(forest_trees=30, forest_depth=4)
@@ -65,10 +64,9 @@ def by_key(frame, key):
 def duck(data_dir, statement):
     """The result of a DuckDB statement over the tables of `data_dir`, as an Arrow table."""
     with duckdb.connect() as connection:
-        for name in DELIVERED_SCHEMAS:
-            path = Path(data_dir, f"{name}.parquet")
+        for path in Path(data_dir).glob("*.parquet"):
             source = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{source}')")
+            connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{source}')")
         return connection.sql(statement).to_arrow_table()
 
 
