@@ -21,10 +21,10 @@ from tillwatch.llm.support.workspace import Workspace
 
 THRESHOLD = 0.5
 
-_STEM_BYTES = (4, 5, 6)
+_STEM_BYTES = range(4, 13)
+_TYPICAL_WORDS, _FEW_WORDS = 300, 50
 _IN_WORD = np.array([byte >= 0x80 or chr(byte).isalnum() for byte in range(256)])
 _BATCH_BYTES = 2 * 2**20
-_SIEVE_BITS = 20
 _SMALLEST_PRIOR = 1e-6
 
 
@@ -35,38 +35,61 @@ class Training:
     max_confirmed: int = 10_000
     max_unlabelled: int = 30_000
     max_features: int = 1024
-    # Twice the log-likelihood ratio by which a feature must be commoner in the confirmed documents.
-    min_evidence: float = 12.0
-    sparsity: float = 1e-5
-    steps: int = 400
+    # A feature must be commoner in the confirmed documents by this much (twice the log-likelihood ratio),
+    # and this share of the documents that have it must be toxic, going by the prior.
+    min_evidence: float = 7.0
+    min_precision: float = 0.3
+    weight_decay: float = 0.1
+    steps: int = 300
     step_size: float = 0.1
 
 
-def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The row and the hash of every lower-cased word, and of its first four, five and six bytes."""
+def _term_counts(texts: pa.Array, only: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
+    """The row, hash and count of the features in each text, or of `only` these; and each text's words.
+
+    A feature is a lower-cased word or one of its stems, which let a word family be learned as one.
+    """
     data, offsets = arrays.byte_view(pc.utf8_lower(texts))
-    starts, lengths, counts = hashing.find_words(_IN_WORD[data], offsets)
-    heads = hashing.eight_bytes_at(data)[starts]
-    rows, hashes = [arrays.owners(counts)], [hashing.hash_ranges(data, starts, lengths)]
-    for size in _STEM_BYTES:
-        long_enough = np.flatnonzero(lengths >= size)
-        rows.append(rows[0][long_enough])
-        hashes.append(hashing.mix(heads[long_enough] << np.uint64(64 - 8 * size)))
-    return np.concatenate(rows), np.concatenate(hashes)
-
-
-def _present(texts: pa.Array, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of a row and the index of one of the sorted `features` that it has."""
-    shift, sieve = np.uint64(64 - _SIEVE_BITS), np.zeros(2**_SIEVE_BITS, dtype=bool)
-    sieve[features >> shift] = True
-    pairs = [np.empty(0, np.int64)]
+    starts, lengths, sizes = hashing.find_words(_IN_WORD[data], offsets)
+    coded = pa.array(hashing.hash_ranges(data, starts, lengths)).dictionary_encode()
+    words, example = coded.indices.to_numpy(), np.empty(len(coded.dictionary), np.int64)
+    example[words] = np.arange(len(words))
+
+    forms = np.clip(lengths[example] - _STEM_BYTES.start + 1, 0, len(_STEM_BYTES)) + 1
+    word, stem_bytes = arrays.owners(forms), arrays.ranges(_STEM_BYTES.start - 1, forms)
+    is_stem, hashes = stem_bytes >= _STEM_BYTES.start, ~coded.dictionary.to_numpy()[word]
+    hashes[is_stem] = hashing.hash_ranges(data, starts[example[word[is_stem]]], stem_bytes[is_stem])
+    if only is not None:
+        wanted = pc.is_in(hashes, pa.array(only)).to_numpy(zero_copy_only=False)
+        hashes, forms = hashes[wanted], np.bincount(word[wanted], minlength=len(forms))
+
+    rows = np.repeat(arrays.owners(sizes), forms[words])
+    hashes = hashes[arrays.ranges(arrays.offsets_of(forms)[words], forms[words])]
+    distinct, counts = arrays.sum_by_key(hashes + rows.view(np.uint64), np.ones(len(rows), np.int64))
+    return rows[distinct], hashes[distinct], counts, sizes
+
+
+def _vectors(texts: pa.Array, features: np.ndarray) -> pa.Array:
+    """Per text, a list of the `index` of each of the sorted `features` that it has, and its `value`.
+
+    Values grow slowly with the count and shrink slowly with the text's length, so that chance
+    hits do not add up in a long text and a toxic passage within it still shows.
+    """
+    lists = []
     for part in arrays.portions(arrays.byte_view(texts)[1], _BATCH_BYTES):
-        rows, hashes = _features(texts[part])
-        likely = np.flatnonzero(sieve[(hashes >> shift).view(np.int64)])
-        index = np.minimum(features.searchsorted(hashes[likely]), len(features) - 1)
-        found = features[index] == hashes[likely]
-        pairs.append(np.unique((rows[likely] + part.start)[found] * len(features) + index[found]))
-    return np.divmod(np.concatenate(pairs), max(1, len(features)))
+        rows, hashes, counts, sizes = _term_counts(texts[part], features)
+        order = np.lexsort((hashes, rows))
+        values = np.log1p(counts * np.sqrt(_TYPICAL_WORDS / (sizes[rows] + _FEW_WORDS)))
+        entries = pa.StructArray.from_arrays([features.searchsorted(hashes[order]), values[order]], ["index", "value"])
+        bounds = rows[order].searchsorted(np.arange(len(sizes) + 1))
+        lists.append(pa.ListArray.from_arrays(bounds.astype(np.int32), entries))
+    return pa.concat_arrays(lists)
+
+
+def _entries(vectors: pa.Array) -> tuple[np.ndarray, ...]:
+    """The row, index and value of all entries of `_vectors`."""
+    rows = arrays.owners(vectors.value_lengths().to_numpy())
+    return rows, *(field.to_numpy() for field in vectors.flatten().flatten())
 
 
 def _sigmoid(margins: np.ndarray) -> np.ndarray:
@@ -75,7 +98,7 @@ def _sigmoid(margins: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Classifier:
-    """A linear model of which words and word stems a text contains."""
+    """A linear model of the words and word stems that a text contains."""
 
     features: np.ndarray
     weights: np.ndarray
@@ -86,8 +109,8 @@ class Classifier:
 
         @F.arrow_udf("double")
         def toxicity(texts: pa.Array) -> pa.Array:
-            rows, index = _present(texts, self.features)
-            return pa.array(_sigmoid(self.bias + np.bincount(rows, self.weights[index], len(texts))))
+            rows, index, values = _entries(_vectors(texts, self.features))
+            return pa.array(_sigmoid(self.bias + np.bincount(rows, self.weights[index] * values, len(texts))))
 
         return toxicity(F.make_valid_utf8(F.coalesce(text, F.lit(""))))
 
@@ -106,14 +129,17 @@ def risk_gradient(margins: np.ndarray, is_confirmed: np.ndarray, prior: float) -
 
 
 def _minimise_risk(
-    rows: np.ndarray, index: np.ndarray, is_confirmed: np.ndarray, size: int, prior: float, training: Training
+    confirmed: pa.Array, unlabelled: pa.Array, size: int, prior: float, training: Training
 ) -> tuple[np.ndarray, float]:
-    """Weights and bias by Adam. Weights stay at or above zero, so that no padding can excuse an insult."""
-    model = np.append(np.zeros(size), np.log(prior / (1 - prior)))
-    mean, spread = np.zeros(size + 1), np.zeros(size + 1)
+    """Weights and bias by Adam. Weights stay at or above zero, so that no kind word can excuse an insult."""
+    rows, index, values = _entries(pa.concat_arrays([confirmed, unlabelled]))
+    is_confirmed = np.arange(len(confirmed) + len(unlabelled)) < len(confirmed)
+    model = np.append(np.ones(size), np.log(prior / (1 - prior)))
+    mean, spread, decay = np.zeros(size + 1), np.zeros(size + 1), training.weight_decay / len(unlabelled)
     for step in range(1, training.steps + 1):
-        slopes = risk_gradient(model[-1] + np.bincount(rows, model[index], len(is_confirmed)), is_confirmed, prior)
-        gradient = np.append(np.bincount(index, slopes[rows], size) + training.sparsity, slopes.sum())
+        margins = model[-1] + np.bincount(rows, model[index] * values, len(is_confirmed))
+        slopes = risk_gradient(margins, is_confirmed, prior)
+        gradient = np.append(np.bincount(index, slopes[rows] * values, size) + decay * model[:-1], slopes.sum())
         mean, spread = 0.9 * mean + 0.1 * gradient, 0.999 * spread + 0.001 * gradient**2
         model -= training.step_size * mean / (1 - 0.9**step) / (np.sqrt(spread / (1 - 0.999**step)) + 1e-8)
         model[:-1] = np.maximum(model[:-1], 0)
@@ -123,16 +149,15 @@ def _minimise_risk(
 def _count_documents(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per batch and feature, the confirmed and the unlabelled documents that have it."""
     for batch in arrays.bounded(batches, "text", _BATCH_BYTES):
-        rows, hashes = _features(batch["text"])
-        (once,) = arrays.sum_by_key(hashes + rows.view(np.uint64))
-        roles = [batch[name].to_numpy()[rows[once]].astype(np.int64) for name in ("confirmed", "unlabelled")]
-        distinct, confirmed, unlabelled = arrays.sum_by_key(hashes[once], *roles)
-        features = hashes[once][distinct].view(np.int64)
+        rows, hashes, *_ = _term_counts(batch["text"])
+        roles = [batch[name].to_numpy()[rows].astype(np.int64) for name in ("confirmed", "unlabelled")]
+        distinct, confirmed, unlabelled = arrays.sum_by_key(hashes, *roles)
+        features = hashes[distinct].view(np.int64)
         yield pa.record_batch({"feature": features, "confirmed": confirmed, "unlabelled": unlabelled})
 
 
 def _telling_features(sample: DataFrame, prior: float, training: Training) -> np.ndarray:
-    """The features that are clearly commoner in confirmed documents, and mostly found in toxic ones."""
+    """The features with the most evidence among those that meet the minima of `training`."""
     sizes = sample.agg(F.sum("confirmed"), F.sum("unlabelled")).first()
     if not all(sizes):
         return np.empty(0, np.uint64)
@@ -143,7 +168,7 @@ def _telling_features(sample: DataFrame, prior: float, training: Training) -> np
     evidence = 2 * sum(
         size * rate * F.zeroifnull(F.log(rate / pooled)) for size, rate in zip(sizes, (confirmed, unlabelled))
     )
-    telling = counts.where((prior * confirmed >= THRESHOLD * unlabelled) & (confirmed > unlabelled))
+    telling = counts.where((prior * confirmed >= training.min_precision * unlabelled) & (confirmed > unlabelled))
     best = telling.where(evidence >= training.min_evidence).orderBy(evidence.desc(), "feature")
     return np.sort(best.limit(training.max_features).toArrow()["feature"].to_numpy().view(np.uint64))
 
@@ -170,17 +195,13 @@ def fit(docs: DataFrame, confirmed: DataFrame, prior: float, training: Training
         if not len(features):
             return Classifier(features, np.empty(0), float(np.log(prior / (1 - prior))))
 
-        @F.arrow_udf("array<long>")
-        def present(column: pa.Array) -> pa.Array:
-            rows, index = _present(column, features)
-            return pa.ListArray.from_arrays(rows.searchsorted(np.arange(len(column) + 1)).astype(np.int32), index)
-
-        table = sample.withColumn("has", present("text")).drop("text").toArrow().sort_by("doc_id")
-    sides = [table.filter(pc.field(role) == 1)["has"].combine_chunks() for role in ("confirmed", "unlabelled")]
-    examples = pa.concat_arrays(sides)
-    rows, index = arrays.owners(examples.value_lengths().to_numpy()), examples.flatten().to_numpy()
-    is_confirmed = np.arange(len(examples)) < len(sides[0])
-    return Classifier(features, *_minimise_risk(rows, index, is_confirmed, len(features), prior, training))
+        @F.arrow_udf("array<struct<index: long, value: double>>")
+        def vector(column: pa.Array) -> pa.Array:
+            return _vectors(column, features)
+
+        table = sample.withColumn("vector", vector("text")).drop("text").toArrow().sort_by("doc_id")
+    sides = [table.filter(pc.field(role) == 1)["vector"].combine_chunks() for role in ("confirmed", "unlabelled")]
+    return Classifier(features, *_minimise_risk(*sides, len(features), prior, training))
 
 
 def fit_from_labels(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> Classifier:
