@@ -8,7 +8,7 @@ import pytest
 
 from tests import brute_force
 from tests.helpers import assert_same_rows, by_key, column, records, shuffled, transactions
-from tillwatch.models import anomalies
+from tillwatch.models import anomalies, isolation_forest
 from tillwatch.models.anomalies import Detector
 from tillwatch.models.isolation_forest import IsolationForest
 from tillwatch.plans import anomaly_detection
@@ -40,6 +40,17 @@ def flagged(scored):
     return [row for row in scored if row["anomaly_label"] == -1]
 
 
+def test_every_tree_draws_from_all_rows_on_its_own(spark):
+    features = (f"id AS {name}" for name in ANOMALY_FEATURES)
+    rows = spark.range(10**6).selectExpr("string(id) AS transaction_id", *features)
+    offered = isolation_forest._offer_rows(rows, 10**6, trees=100, seed=42).toPandas()
+    drawn = offered.sort_values("draw").groupby("tree_id").head(256)
+    assert list(drawn.groupby("tree_id").amount.nunique()) == [256] * 100
+    # Independent draws of 256 out of a million reach 25,278 different rows on average.
+    assert drawn.amount.nunique() == pytest.approx(25_278, abs=100)
+    assert drawn.amount.mean() == pytest.approx(500_000, rel=0.02)
+
+
 def test_trees_are_well_formed(nodes, scored):
     trees, sample_size = brute_force.by_tree(nodes), min(256, len(scored))
     assert len({tree[0]["threshold"] for tree in trees}) == 100
