@@ -11,6 +11,8 @@ from tillwatch.functions.csv_lines import HEADER
 from tillwatch.queries import quality_sql
 from tillwatch.schema import TRANSACTION_COLUMNS
 from tillwatch.sources.csv_exports import FAULTY_LINES, REJECTED_FILES, Exports
+from tillwatch.streaming import ingest
+from tillwatch.streaming.runs import Run
 
 SPLIT_SIZES = ["2000", "128m"]
 
@@ -44,6 +46,7 @@ def test_quarantined_lines_carry_their_line_numbers(spark, awkward_dir, exports_
 
 def test_what_python_writes_comes_back_unchanged(spark, tmp_path):
     merchants = ['The "Tall", Kettle', " padded ", "back\\", '\\"', "#1", "null", "ज़ेम्वोक", '"', "x" * 50_000]
+    merchants += ["a\uffffb", 'a,\uffff"b', '"",' * 20_000]
     blank = dict.fromkeys(TRANSACTION_COLUMNS)
     rows = [blank | {"transaction_id": text, "merchant": text, "amount": 1e-7, "is_fraud": -1} for text in merchants]
     with gzip.open(tmp_path / "export.csv.gz", "wt", encoding="utf-8-sig", newline="") as export:
@@ -62,6 +65,20 @@ def test_only_the_exact_header_on_the_first_line_is_accepted(spark, tmp_path, st
     assert column(exports.validate(tmp_path), "header_ok") == [False]
 
 
+def test_a_very_wide_line_is_loaded_and_quarantined_in_batch_and_stream(spark, tmp_path):
+    start = 'TXN1,7,,,,,1.5,2,3,"a\uffff,b",,,,,1'
+    lines = [start + ",x" * 25_000, start.replace('"a\uffff,b"', "a\uffffb") + "," * 25_000, start]
+    (landing := tmp_path / "landing").mkdir()
+    (landing / "wide.csv").write_text("\n".join([HEADER, *lines]), encoding="utf-8")
+    exports, run = Exports.from_path(spark, landing), Run(f"{tmp_path}/checkpoint", until_caught_up=True)
+    ingest.ingest_csv(spark, landing, f"{tmp_path}/stream", run).awaitTermination()
+    for loaded in (exports.load(tmp_path), ingest.ingested_rows(spark, f"{tmp_path}/stream")):
+        expected = [(fields[9], int(fields[14])) for fields in csv.reader(lines)]
+        assert sorted(loaded.select("merchant", "is_fraud").collect()) == sorted(expected)
+    assert exports.validate(tmp_path).collect() == [("wide.csv", True, 3, 0, 2, 0, 2)]
+    assert sorted(column(spark.read.parquet(f"{tmp_path}/{FAULTY_LINES}"), "line_text")) == sorted(lines[:2])
+
+
 def test_quarantining_beside_the_exports_leaves_them_alone(spark, tmp_path):
     (tmp_path / "export.csv").write_text(f"{HEADER}\nTXN1\n")
     assert Exports.from_path(spark, tmp_path).validate(tmp_path).first().short_lines == 1

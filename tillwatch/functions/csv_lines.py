@@ -10,10 +10,9 @@ from tillwatch.schema import MONEY_COLUMNS, TRANSACTION_COLUMNS
 HEADER = ",".join(TRANSACTION_COLUMNS)
 FAULTS = ("short", "long", "bad_number")
 
-_FIELDS_AS_TEXT = ", ".join(f"{name} string" for name in TRANSACTION_COLUMNS)
-# Quotes are escaped by doubling, which makes the backslash ordinary text.
-_DIALECT = {"quote": '"', "escape": '"', "mode": "PERMISSIVE"}
-_QUOTED_FIELD = r'(^|,)"(?:[^"]++|"")*+"?'
+# Quotes are escaped by doubling, which makes the backslash ordinary text. An unclosed quote runs to the line end.
+_WITHIN_QUOTES = r'(?:[^"]++|"")*+'
+_FIELD_AFTER_COMMA = rf',((?:"{_WITHIN_QUOTES}"?)?[^,]*+)'
 
 
 def is_blank(line: Column) -> Column:
@@ -21,34 +20,43 @@ def is_blank(line: Column) -> Column:
     return F.btrim(line, F.lit(" \t")) == ""
 
 
+def _unquoted(field: Column) -> Column:
+    opened = F.regexp_replace(field, f'^"({_WITHIN_QUOTES})"?', "$1")
+    return F.when(field.startswith('"'), F.replace(opened, F.lit('""'), F.lit('"'))).otherwise(field)
+
+
 def fields(line: Column) -> Column:
-    """A struct of the fifteen fields as text, by position. Empty and missing ones are null."""
-    return F.from_csv(line, _FIELDS_AS_TEXT, _DIALECT)
+    """An array of all the line's fields as text.
+
+    Spark's CSV parser would abort on a very wide line, and end any line at the character U+FFFF.
+    """
+    with_quotes = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD_AFTER_COMMA))
+    return F.when(line.contains('"'), F.transform(with_quotes, _unquoted)).otherwise(F.split(line, ","))
+
 
+def _texts(line_fields: Column) -> dict[str, Column]:
+    """The transaction's fields by position. Empty and missing ones are null."""
+    return {name: F.nullif(F.get(line_fields, place), F.lit("")) for place, name in enumerate(TRANSACTION_COLUMNS)}
 
-def _numbers(texts: Column) -> dict[str, Column]:
+
+def _numbers(texts: dict[str, Column]) -> dict[str, Column]:
     return {
         "customer_id": parsing.integer(texts["customer_id"], "bigint"),
         "is_fraud": parsing.integer(texts["is_fraud"], "int"),
     } | {name: parsing.decimal_number(texts[name]) for name in MONEY_COLUMNS}
 
 
-def values(texts: Column) -> list[Column]:
-    """The transaction columns of a struct of `fields`. An unreadable number becomes null."""
-    numbers = _numbers(texts)
-    return [numbers.get(name, texts[name]).alias(name) for name in TRANSACTION_COLUMNS]
-
-
-def field_count(line: Column) -> Column:
-    """The number of fields: one more than the commas outside quotes."""
-    unquoted = F.when(line.contains('"'), F.regexp_replace(line, _QUOTED_FIELD, "$1")).otherwise(line)
-    return F.octet_length(unquoted) - F.octet_length(F.replace(unquoted, F.lit(","))) + 1
+def values(line_fields: Column) -> list[Column]:
+    """The transaction columns of a line's `fields`. An unreadable number becomes null."""
+    texts = _texts(line_fields)
+    return [value.alias(name) for name, value in (texts | _numbers(texts)).items()]
 
 
-def faults(texts: Column, count: Column) -> dict[str, Column]:
-    """A flag for each of the `FAULTS`, from a line's `fields` and its `field_count`."""
+def faults(line_fields: Column) -> dict[str, Column]:
+    """A flag for each of the `FAULTS`, from a line's `fields`."""
+    texts = _texts(line_fields)
     return {
-        "short": count < len(TRANSACTION_COLUMNS),
-        "long": count > len(TRANSACTION_COLUMNS),
+        "short": F.size(line_fields) < len(TRANSACTION_COLUMNS),
+        "long": F.size(line_fields) > len(TRANSACTION_COLUMNS),
         "bad_number": any_of(texts[name].isNotNull() & value.isNull() for name, value in _numbers(texts).items()),
     }

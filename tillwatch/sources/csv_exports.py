@@ -116,14 +116,9 @@ class Exports:
     def _findings(self) -> DataFrame:
         """From a single scan, a row for each faulty line and a `count` of the others per split."""
         line, is_faulty = F.col("line_text"), F.greatest(*FAULTS)
-        faults = csv_lines.faults(F.col("fields"), F.col("field_count"))
-        checked = self.lines.withColumns(
-            {
-                "blank": csv_lines.is_blank(line),
-                "fields": csv_lines.fields(line),
-                "field_count": csv_lines.field_count(line),
-            }
-        ).withColumns({name: flag & ~F.col("blank") for name, flag in faults.items()})
+        faults = {name: flag & ~F.col("blank") for name, flag in csv_lines.faults(F.col("fields")).items()}
+        parsed = self.lines.withColumns({"blank": csv_lines.is_blank(line), "fields": csv_lines.fields(line)})
+        checked = parsed.withColumns(faults)
         found = materialize(
             checked.withColumn("line_text", F.when(is_faulty, line))
             .withColumn("faulty_place", F.when(is_faulty, F.col("place")))
