@@ -49,6 +49,7 @@ def test_total_keeps_cents_that_doubles_lose(spark):
         (parsing.clock_hour, {"3:5:9": 3, "23:59:59": 23}, ["24:00:00", "03:60:00", "03:00", "003:00:00", " 3:0:0"]),
         (parsing.calendar_date, {"2024-02-29": date(2024, 2, 29)}, ["2025-02-29", "2025-1-05", "2025-01-05T", "2025"]),
         (parsing.leading_hour, {"25:00:00": 25, "-1:x": -1, "7": 7}, ["noon", "4.5:00", ":30"]),
+        (parsing.leading_hour, {"2147483648:00": 2**31 - 1, f"-{'9' * 50}": -(2**31)}, ["99999999999x"]),
     ],
 )
 def test_parsers_are_strict(spark, parser, usable, unusable):

@@ -34,5 +34,7 @@ def clock_hour(text: Column) -> Column:
 
 
 def leading_hour(text: Column) -> Column:
-    """The integer before the first colon, whatever its range and whatever follows."""
-    return F.substring_index(text, ":", 1).try_cast("int")
+    """The integer before the first colon, whatever follows. Beyond 32 bits it is the nearest that fits."""
+    digits = F.substring_index(text, ":", 1)
+    nearest_limit = F.when(digits.contains("-"), -(2**31)).otherwise(2**31 - 1)
+    return F.coalesce(digits.try_cast("int"), F.when(F.trim(digits).rlike(_INTEGER), nearest_limit))

@@ -7,10 +7,11 @@ Taking one row at a time through a whole forest, as MLlib does, misses the proce
 almost every node. Here a batch of rows goes through one tree at a time, level by level.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -64,10 +65,16 @@ def _flatten(nodes: DataFrame, features: list[str]) -> dict[str, np.ndarray | in
     return dict(roots=roots, axes=axes, thresholds=thresholds, children=children.ravel(), values=values, depth=depth)
 
 
-def mean_leaf_value(nodes: DataFrame, features: Mapping[str, Column]) -> Column:
+def _walk_wanted(wanted: pa.Array, columns: Sequence[pa.Array], flat: dict[str, np.ndarray | int]) -> pa.Array:
+    values = _walk(to_matrix(column.filter(wanted) for column in columns), **flat)
+    return pc.replace_with_mask(pa.nulls(len(wanted), pa.float64()), wanted, pa.array(values))
+
+
+def mean_leaf_value(nodes: DataFrame, features: Mapping[str, Column], wanted: Column | bool = True) -> Column:
     """The mean over the trees of the `value` in the leaf that the null-free `features` lead to.
 
-    Null if there are no trees.
+    Null if there are no trees, and for rows that are not `wanted`. These walk no tree, which an
+    enclosing `when` could not ensure: Spark runs Python functions ahead of any condition.
     """
     flat = _flatten(nodes, list(features))
     if len(flat["roots"]) == 0:
@@ -76,6 +83,6 @@ def mean_leaf_value(nodes: DataFrame, features: Mapping[str, Column]) -> Column:
 
     @F.arrow_udf("double")
     def walk_trees(*columns: pa.Array) -> pa.Array:
-        return pa.array(_walk(to_matrix(columns), **shared.value))
+        return _walk_wanted(columns[0], columns[1:], shared.value)
 
-    return walk_trees(*features.values())
+    return walk_trees(F.lit(wanted), *features.values())

@@ -85,7 +85,8 @@ WITH bodies AS (
 ), typed AS (
     SELECT *, {", ".join(f"{sql.number_of(f'{name}_text')} AS {name}" for name in MONEY_COLUMNS)},
         {sql.date_of("date_text")} AS day,
-        CASE WHEN regexp_full_match(hour_text, '[+-]?[0-9]+') THEN TRY_CAST(hour_text AS INTEGER) END AS clock
+        CASE WHEN regexp_full_match(hour_text, '[+-]?[0-9]+')
+            THEN CAST(greatest(-2147483648, least(2147483647, TRY_CAST(hour_text AS DOUBLE))) AS INTEGER) END AS clock
     FROM texts
 ), features AS ({_derived("typed")}), judged AS (
     SELECT *, CASE WHEN members IS NULL THEN 'invalid_payload'
