@@ -5,7 +5,8 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import plan_of, transactions
+from tests.helpers import plan_of, settings, transactions
+from tillwatch.functions import json_bodies
 from tillwatch.operators import cleaning, profiles
 from tillwatch.operators.explorer import Search
 from tillwatch.plans import preparation, searching
@@ -73,11 +74,28 @@ def test_ranking_needs_neither_pairs_nor_a_single_task(spark, small_dir):
         assert not re.search("SinglePartition|Cartesian|NestedLoop", plan_of(query(spark, small_dir)))
 
 
-@pytest.mark.parametrize(
-    ("query", "parser"),
-    [(quality.load_transactions_csv, "from_csv"), (model_inputs.request_features, "from_json(Array")],
-)
-def test_text_is_parsed_once_and_without_python(spark, small_dir, query, parser):
-    plan = plan_of(query(spark, small_dir))
-    assert plan.count(parser) == 1
+def test_csv_lines_are_split_once_and_without_python(spark, small_dir):
+    plan = plan_of(quality.load_transactions_csv(spark, small_dir))
+    assert plan.count("regexp_extract_all") == 1
     assert "Python" not in plan
+
+
+def test_requests_are_parsed_once_and_only_long_ones_reach_python(spark, small_dir, monkeypatch):
+    limit = json_bodies.ALWAYS_WITHIN_LIMITS
+
+    def only_long(body, _):
+        if body is not None and len(body.encode()) <= limit:
+            raise AssertionError(body)
+
+    monkeypatch.setattr(json_bodies, "_only_members", only_long)
+    assert plan_of(model_inputs.request_features(spark, small_dir)).count("from_json(Array") == 1
+
+
+def test_the_next_page_shuffles_only_its_own_rows(spark, data_dir):
+    assert shuffled_rows(exploring.explore_next_page(spark, data_dir)) == 25
+
+
+def test_a_text_search_reads_the_raw_table_once_more_after_finding_its_candidates(spark, small_dir):
+    with settings(spark, maxMetadataStringLength="1000"):
+        scans = re.findall("FileScan.*bank_transactions", plan_of(exploring.explore_search(spark, small_dir)))
+    assert len(scans) == 1 and "device_type" not in scans[0]

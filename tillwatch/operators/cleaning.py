@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.operators.joins import narrow_to
+from tillwatch.runtime.scratch import materialize
 from tillwatch.schema import TRANSACTION_COLUMNS
 
 
@@ -28,13 +29,13 @@ def deduplicate(raw: DataFrame, columns: Sequence[str] = TRANSACTION_COLUMNS) ->
     return _first_per_id(raw, [F.asc_nulls_last(name) for name in compared]).select(*columns)
 
 
-def deduplicate_where(raw: DataFrame, condition: Column) -> DataFrame:
-    """The clean transactions that meet `condition`, shuffling only the ids that could.
+def deduplicate_where(raw: DataFrame, condition: Column, columns: Sequence[str] = TRANSACTION_COLUMNS) -> DataFrame:
+    """`columns` of the clean transactions that meet a `condition` on them, shuffling only the ids that could.
 
     The filter cannot simply go first: a copy that meets it may lose to one that does not.
     """
-    candidates = narrow_to(raw, raw.where(condition), "transaction_id")
-    return deduplicate(candidates).where(condition)
+    candidates = materialize(raw.where(condition).select("transaction_id"), "candidates")
+    return deduplicate(narrow_to(raw, candidates, "transaction_id"), columns).where(condition)
 
 
 def latest_records(feed: DataFrame) -> DataFrame:

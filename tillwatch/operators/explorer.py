@@ -102,11 +102,17 @@ def with_found_text(transactions: DataFrame, texts: Iterable[str]) -> DataFrame:
     return transactions.withColumn("search_text", F.explode(found)).where("search_text IS NOT NULL")
 
 
-def page_after(transactions: DataFrame, last_id: str, per_page: int) -> DataFrame:
-    """The page that follows the transaction `last_id`, at the same cost however deep it lies."""
-    identifier = F.col("transaction_id")
-    later = transactions.where((identifier > last_id) | identifier.isNull())
-    return later.orderBy(id_order()).limit(per_page)
+def page_after(transactions: DataFrame, last_id: str, per_page: int, ids: DataFrame | None = None) -> DataFrame:
+    """The page that follows the transaction `last_id`, at the same cost however deep it lies.
+
+    Where the page ends is found from the distinct `ids` alone, by default those of `transactions`.
+    Whole rows are then read only for that range of ids, a filter that reaches the scan.
+    """
+    identifier, ids = F.col("transaction_id"), transactions if ids is None else ids
+    page = ids.where((identifier > last_id) | identifier.isNull()).orderBy(id_order()).limit(per_page)
+    end, has_null = page.agg(F.max(identifier), F.bool_or(identifier.isNull())).first()
+    on_page = ((identifier > last_id) & (identifier <= (end or last_id))) | (identifier.isNull() & bool(has_null))
+    return transactions.where(on_page).orderBy(id_order()).limit(per_page)
 
 
 def suspicious(transactions: DataFrame, size: int = SUSPICIOUS_LIST_SIZE) -> DataFrame:

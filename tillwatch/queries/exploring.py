@@ -63,8 +63,9 @@ def explore_search(
 ) -> DataFrame:
     """For each text, in one pass, the transactions whose id, merchant or customer contains it."""
     matches_any = any_of(Search(text=text).condition() for text in texts)
-    found = explorer.with_found_text(tables.transactions_where(spark, data_dir, matches_any), texts)
-    return found.select("search_text", "transaction_id", "customer_id", "merchant", "amount")
+    columns = ["transaction_id", "customer_id", "merchant", "amount"]
+    found = explorer.with_found_text(tables.transactions_where(spark, data_dir, matches_any, columns), texts)
+    return found.select("search_text", *columns)
 
 
 def explore_page(
@@ -90,7 +91,8 @@ def explore_next_page(
     spark: SparkSession, data_dir: str, last_id: str = "TXN100001000", per_page: int = paging.DEFAULT_PAGE_SIZE
 ) -> DataFrame:
     """The page that follows a transaction: the cheap way to leaf through a large table."""
-    return explorer.page_after(tables.clean_transactions(spark, data_dir), last_id, per_page)
+    ids = tables.clean_transactions(spark, data_dir, ["transaction_id"])
+    return explorer.page_after(tables.clean_transactions(spark, data_dir), last_id, per_page, ids)
 
 
 def suspicious_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
