@@ -37,6 +37,15 @@ def test_corrections_move_a_row_between_months_and_customers(spark, tmp_path):
     assert set(december.rglob("*")) == untouched
 
 
+def test_a_stopped_export_leaves_the_earlier_table_and_its_remains_never_show(spark, tmp_path, monkeypatch):
+    preparation.export_clean(transactions(spark, payment("old", 1, 1), payment("older", 1, 2)), tmp_path)
+    with stop_at(monkeypatch, files, "write_json"):
+        preparation.export_clean(transactions(spark, payment("lost", 1, 1), payment("lost too", 1, 3)), tmp_path)
+    assert sorted(column(tables.clean_transactions(spark, tmp_path), "transaction_id")) == ["old", "older"]
+    stored = preparation.export_clean(transactions(spark, payment("new", 1, 2)), tmp_path)
+    assert column(stored, "transaction_id") == ["new"]
+
+
 def test_the_prepared_sample_is_used_only_while_it_is_current(spark, tmp_path):
     def is_prepared_one(target):
         return tables.TRANSACTION_SAMPLE in tables.stored_sample(spark, tmp_path, target).inputFiles()[0]

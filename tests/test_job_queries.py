@@ -7,7 +7,8 @@ import pytest
 from tests import brute_force
 from tests.helpers import by_key, delivered_rows, records
 from tillwatch.models.classifiers import RANDOM_FOREST
-from tillwatch.queries import combined, customers, fraud, model_inputs, overview
+from tillwatch.operators.aggregates import CATEGORY_MEASURES
+from tillwatch.queries import combined, customers, exploring, fraud, model_inputs, overview
 from tillwatch.schema import PROFILE_MEASURES
 
 
@@ -67,6 +68,20 @@ def test_the_charts_of_the_dashboard_add_up(spark, awkward_dir, clean, best):
     assert list(figures[figures["view"] == "best_model"].label) == [best["model_name"]]
 
 
+def test_the_complete_report_lists_the_rows_of_its_seven_queries_in_order(spark, awkward_dir):
+    entries = records(combined.fraud_report_with_suspicious(spark, awkward_dir).orderBy("position"))
+    sources = {name: getattr(overview, f"fraud_by_{name}") for name in CATEGORY_MEASURES}
+    for query in (overview.monthly_trends, overview.daily_trends, exploring.suspicious_transactions):
+        sources[query.__name__] = query
+    for section, query in sources.items():
+        rows = query(spark, awkward_dir).withColumnRenamed("total_transactions", "count")
+        expected = records(rows.withColumnRenamed(rows.columns[0], "entry"))
+        assert [entry for entry in entries if entry["section"] == section] == [
+            dict.fromkeys(entries[0]) | row | {"section": section, "position": position}
+            for position, row in enumerate(expected, 1)
+        ]
+
+
 def test_segments_of_the_transactions_are_close_to_the_best(spark, data_dir):
     measures = brute_force.matrix(records(overview.customer_profiles(spark, data_dir)), PROFILE_MEASURES)
     segments = records(customers.segment_customers_job(spark, data_dir))

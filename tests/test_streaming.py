@@ -1,18 +1,21 @@
 """Streaming jobs give the batch result, whatever the batches, their order and the stops."""
 
 import random
+from datetime import datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
-from tests.helpers import assert_matches_sql, assert_same_rows, by_key, column, records, stop_at, write_exports
+from tests.helpers import assert_matches_sql, assert_same_rows, by_key, column, feed, records, stop_at, write_exports
 from tillwatch.models.anomalies import Detector
 from tillwatch.plans import scoring as batch_scoring
 from tillwatch.queries import quality_sql, shared_sql
 from tillwatch.runtime import files
+from tillwatch.schema import FEED_SCHEMA
 from tillwatch.sources import tables
 from tillwatch.sources.csv_exports import REJECTED_FILES
+from tillwatch.sources.updatable import UpdatableTable
 from tillwatch.streaming import ingest, scoring, totals
 from tillwatch.streaming.runs import Run, read_arrivals
 
@@ -68,6 +71,40 @@ def test_totals_survive_stops_around_publishing(spark, awkward_dir, arrivals, mo
     assert_matches_sql(read(spark, arrivals.output), awkward_dir, f"WITH {shared_sql.LATEST} {statement}")
 
 
+def test_a_long_feed_reads_no_history_and_leaves_untouched_totals_alone(spark, tmp_path, monkeypatch):
+    landing, output, files_read, replace = tmp_path / "landing", tmp_path / "output", [], UpdatableTable.replace
+
+    def land(number, **fields):
+        record = feed(spark, {"delivery_id": number, "received_at": datetime(2026, 1, 1)} | fields)
+        pq.write_table(record.toArrow(), landing / f"{number}.parquet")
+
+    def catch_up():
+        stream, run = read_arrivals(spark, landing, FEED_SCHEMA, files_per_batch=1), Run(f"{tmp_path}/checkpoint", True)
+        totals.track_daily_trends(stream, str(output), run).awaitTermination()
+        return {path: path.stat().st_mtime_ns for path in (output / "totals" / "month=2025-12").rglob("*")}
+
+    def counting(table, rows, *arguments):
+        files_read.append(len(rows.inputFiles()))
+        replace(table, rows, *arguments)
+
+    monkeypatch.setattr(UpdatableTable, "replace", counting)
+    landing.mkdir()
+    land(0, transaction_id="old", transaction_date="2025-12-31")
+    december = catch_up()
+    for number in range(1, 31):
+        land(number, transaction_id=f"T{number % 10}", transaction_date="2026-01-01", amount=number)
+    assert december and catch_up() == december
+    assert len(files_read) == 31 and max(files_read) <= 3
+    assert totals.daily_trends(spark, output).collect() == [("2025-12-31", 1, None, 0), ("2026-01-01", 10, 255, 0)]
+
+
+def test_state_is_kept_on_disk_without_changing_the_session(spark, arrivals):
+    arrivals.land(0)
+    (query := ingest.dedupe_feed(arrivals.stream, arrivals.output, arrivals.run)).awaitTermination()
+    assert "rocksdbPutCount" in query.lastProgress["stateOperators"][0]["customMetrics"]
+    assert "HDFSBacked" in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+
+
 @pytest.mark.parametrize("job", [totals.track_daily_trends, ingest.dedupe_feed])
 def test_a_filled_output_refuses_a_new_checkpoint(arrivals, tmp_path, job):
     arrivals.land(0)

@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame
 from tillwatch.operators import merging, profiles
 from tillwatch.runtime.scratch import materialize
 from tillwatch.sources import tables
-from tillwatch.sources.updatable import months_of
 
 
 def merge_feed(feed: DataFrame, data_dir: str) -> DataFrame:
@@ -20,9 +19,9 @@ def merge_feed(feed: DataFrame, data_dir: str) -> DataFrame:
     store = tables.transaction_store(spark, data_dir)
     changes = materialize(merging.find_changes(store.read(), feed), "changes")
     touched = merging.touched_rows(changes)
-    if months := months_of(touched):
+    if months := store.parts_of(touched):
         if (stored := tables.stored_profiles(spark, data_dir)) is not None:
             merged, customers = merging.apply_changes(store.read(), changes), touched.select("customer_id").distinct()
             tables.write_profiles(materialize(profiles.refresh(stored, merged, customers), "profiles"), data_dir)
-        store.update(merging.apply_changes(store.read(months), changes), months)
+        store.replace(merging.apply_changes(store.read(months), changes), months)
     return merging.with_change_type(store.read(), changes)

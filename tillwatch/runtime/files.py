@@ -1,7 +1,8 @@
-"""Folder checks and small JSON documents on any file system that the Spark session can reach."""
+"""Folder checks and JSON documents on any file system that the Spark session can reach."""
 
 import json
 import uuid
+from collections.abc import Iterable
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -59,8 +60,8 @@ def _rename_over(spark: SparkSession, file_system, source, target) -> None:
     context.rename(file_system.makeQualified(source), file_system.makeQualified(target), options)
 
 
-def write_json(spark: SparkSession, path: str, document: Any) -> None:
-    """Publish `document` as one JSON file.
+def write_text(spark: SparkSession, path: str, pieces: Iterable[str]) -> None:
+    """Publish `pieces` as one file, holding only one of them at a time.
 
     It is renamed into place. Where renames are atomic, as on HDFS and on local or mounted disks,
     readers see the old or the new document, and never a half-written or missing one.
@@ -73,12 +74,18 @@ def write_json(spark: SparkSession, path: str, document: Any) -> None:
     draft = _hadoop(spark, "Path")(target.getParent(), f".{uuid.uuid4().hex}.draft")
     stream = file_system.create(draft)
     try:
-        stream.write(json.dumps(document, indent=2, allow_nan=False).encode())
+        for piece in pieces:
+            stream.write(piece.encode())
     finally:
         stream.close()
     _rename_over(spark, file_system, draft, target)
 
 
+def write_json(spark: SparkSession, path: str, document: Any) -> None:
+    """Publish `document` as one JSON file, like `write_text`."""
+    write_text(spark, path, [json.dumps(document, indent=2, allow_nan=False)])
+
+
 def read_json(spark: SparkSession, path: str) -> Any:
     """The document in the JSON file at `path`."""
     require(spark, path, "JSON document")

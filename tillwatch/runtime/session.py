@@ -2,18 +2,10 @@
 
 from pyspark.sql import SparkSession
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 
 def get_session() -> SparkSession:
-    """The running session, or a new one whose master and memory are left to `spark-submit`.
-
-    Unless told otherwise, a new one keeps streaming state on disk, where it can outgrow the heap.
-    """
+    """The running session, or a new one whose master and memory are left to `spark-submit`."""
     if running := SparkSession.getActiveSession():
         return running
     quiet = {"spark.ui.enabled": "false", "spark.ui.showConsoleProgress": "false"}
-    spark = SparkSession.builder.appName("tillwatch").config(map=quiet).getOrCreate()
-    spark.conf.set(_STATE_STORE, spark.conf.get(_STATE_STORE, _ROCKSDB))
-    return spark
+    return SparkSession.builder.appName("tillwatch").config(map=quiet).getOrCreate()

@@ -50,6 +50,11 @@ PROFILE_SCHEMA = StructType(
     ]
 )
 
+SEGMENT_ASSIGNMENT_SCHEMA = (
+    "customer_id bigint, transaction_count bigint, previous_cluster_id int, cluster_id int, label string, "
+    "squared_distance double, movement string"
+)
+
 EXPORT_LINE_SCHEMA = "file_name string, line_number bigint, line_text string"
 
 SCORE_REQUEST_SCHEMA = "request_id bigint, received_at timestamp_ntz, model_name string, body string"

@@ -1,13 +1,33 @@
-"""The JSON reports that jobs publish for dashboards: one small document each."""
+"""The JSON reports that jobs publish for dashboards: one document each."""
 
+import itertools
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillwatch.runtime import files
 from tillwatch.schema import PROFILE_MEASURES
 
+_ENTRIES_PER_PIECE = 10_000
+
+
+def _document_pieces(names: list[str], entries: Iterable[Row]) -> Iterator[str]:
+    """The text of a document of the lists `names`, from pairs of a list's name and a JSON entry, in order."""
+    groups = itertools.groupby(entries, key=lambda entry: entry[0])
+    coming, group = next(groups, (None, None))
+    for position, name in enumerate(names):
+        yield f'{"," if position else "{"}\n"{name}": [\n'
+        if name == coming:
+            for number, piece in enumerate(itertools.batched(group, _ENTRIES_PER_PIECE)):
+                yield (",\n" if number else "") + ",\n".join(entry for _, entry in piece)
+            coming, group = next(groups, (None, None))
+        yield "\n]"
+    yield "\n}"
+
 
 @dataclass(frozen=True)
 class Report:
@@ -33,6 +53,16 @@ class Report:
         """Publish `document`, replacing the earlier one in a single step."""
         files.write_json(spark, self.path(report_dir), document)
 
+    def write_lists(self, report_dir: str, entries: DataFrame) -> None:
+        """Publish a document of lists of any length, from rows of `list`, `rank` within it, and `entry` in JSON.
+
+        Spark sorts the entries, and they are copied into the file one partition at a time.
+        """
+        names = StructType.fromDDL(self.schema).names
+        ordered = entries.orderBy(F.array_position(F.lit(names), F.col("list")), "rank").select("list", "entry")
+        pieces = _document_pieces(names, ordered.toLocalIterator(prefetchPartitions=True))
+        files.write_text(entries.sparkSession, self.path(report_dir), pieces)
+
     def read(self, spark: SparkSession, report_dir: str) -> DataFrame:
         """The document as one row. Raises FileNotFoundError if it is missing."""
         path = self.path(report_dir)
@@ -75,6 +105,14 @@ AGGREGATES = Report(
     daily_trends {_trend("transaction_date")}""",
 )
 
+FRAUD_REPORT = Report(
+    "fraud_report",
+    f"""{AGGREGATES.schema},
+    suspicious_transactions array<struct<transaction_id string, customer_id bigint, transaction_date string,
+        transaction_time string, transaction_type string, amount double, merchant string, location string,
+        payment_method string, device_type string, status string>>""",
+)
+
 TIME_SERIES = Report("time_series_aggregates", f"monthly {_trend('month')}, daily {_trend('transaction_date')}")
 
 MODEL_COMPARISON = Report(

@@ -7,6 +7,7 @@ prepared tables, and derive the same rows from the delivered ones where those ar
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillwatch import schema
@@ -14,7 +15,7 @@ from tillwatch.operators import cleaning, profiles, sampling
 from tillwatch.operators.joins import narrow_to
 from tillwatch.runtime import files
 from tillwatch.runtime.scratch import materialize, replace_table, temporary_folder
-from tillwatch.sources.updatable import TransactionStore
+from tillwatch.sources.updatable import TransactionStore, UpdatableTable
 
 RAW_TRANSACTIONS = "bank_transactions"
 SUPPLIED_PROFILES = "supplied_profiles"
@@ -33,6 +34,7 @@ CLEAN_TRANSACTIONS = "clean_transactions"
 TRANSACTION_SAMPLE = "transaction_sample"
 PROFILES_PARQUET = "customer_profiles"
 PROFILES_CSV = "customer_profiles_csv"
+CUSTOMER_SEGMENTS = "customer_segments"
 
 _SAMPLE_ORIGIN = f"{TRANSACTION_SAMPLE}/_origin.json"
 
@@ -63,6 +65,12 @@ def transaction_store(spark: SparkSession, data_dir: str) -> TransactionStore:
     return TransactionStore(spark, f"{data_dir}/{CLEAN_TRANSACTIONS}")
 
 
+def segment_store(spark: SparkSession, data_dir: str) -> UpdatableTable:
+    """The table of every customer's segment, with a folder for each kind of movement."""
+    path = f"{data_dir}/{CUSTOMER_SEGMENTS}"
+    return UpdatableTable(spark, path, schema.SEGMENT_ASSIGNMENT_SCHEMA, "kind", F.col("movement"))
+
+
 def _is_prepared(spark: SparkSession, data_dir: str) -> bool:
     return transaction_store(spark, data_dir).exists()
 
@@ -76,11 +84,13 @@ def clean_transactions(
     return cleaning.deduplicate(delivered(spark, data_dir, RAW_TRANSACTIONS), columns)
 
 
-def transactions_where(spark: SparkSession, data_dir: str, condition: Column) -> DataFrame:
-    """The clean transactions that meet `condition`, without cleaning those that cannot."""
+def transactions_where(
+    spark: SparkSession, data_dir: str, condition: Column, columns: Sequence[str] = schema.TRANSACTION_COLUMNS
+) -> DataFrame:
+    """`columns` of the clean transactions that meet a `condition` on them, without cleaning those that cannot."""
     if _is_prepared(spark, data_dir):
-        return transaction_store(spark, data_dir).read().where(condition)
-    return cleaning.deduplicate_where(delivered(spark, data_dir, RAW_TRANSACTIONS), condition)
+        return clean_transactions(spark, data_dir, columns).where(condition)
+    return cleaning.deduplicate_where(delivered(spark, data_dir, RAW_TRANSACTIONS), condition, columns)
 
 
 def transactions_for(spark: SparkSession, data_dir: str, wanted: DataFrame) -> DataFrame:
@@ -104,7 +114,7 @@ def ensure_prepared(spark: SparkSession, data_dir: str) -> str:
         return data_dir
     transactions = clean_transactions(spark, data_dir)
     working_dir = temporary_folder(spark, "prepared")
-    transaction_store(spark, working_dir).overwrite(transactions)
+    transaction_store(spark, working_dir).replace(transactions)
     return working_dir
 
 
@@ -157,6 +167,18 @@ def stored_profiles(spark: SparkSession, data_dir: str) -> DataFrame | None:
     return None
 
 
+def read_customer_file(spark: SparkSession, path: str) -> DataFrame:
+    """A stored table of the six measures in a CSV file, found by the names in its header. Empty fields are null.
+
+    Raises FileNotFoundError if the file is missing, ValueError if a measure is.
+    """
+    files.require(spark, path, "Customer file")
+    fields = spark.read.csv(str(path), header=True, escape='"')
+    if missing := set(schema.PROFILE_MEASURES) - set(fields.columns):
+        raise ValueError(f"The customer file {path} lacks {', '.join(sorted(missing))}")
+    return materialize(fields.select(*(F.col(name).cast("double") for name in schema.PROFILE_MEASURES)), "customers")
+
+
 def customer_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stored table of the best profiles at hand: prepared, else computed, else supplied."""
     if (stored := stored_profiles(spark, data_dir)) is not None:

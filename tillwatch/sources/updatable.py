@@ -1,9 +1,10 @@
 """Parquet tables that can be updated from their own rows, and survive a stop at any moment.
 
-Rows lie in one of two folders, `slot=0` or `slot=1`, and a small manifest says which one counts.
-An update fills the other slot and then replaces the manifest. Until then readers and reruns see
-the table as it was. A table thus never takes more than twice its size, at the price that a
-DataFrame read from it stays usable through one update but not two. One writer at a time.
+A table is divided into parts. Each part's rows lie in one of two folders, `slot=0` or `slot=1`,
+and a small manifest says which one counts. A write fills the other slots and then replaces the
+manifest. Until then readers and reruns see the table as it was. A table thus never takes more
+than twice its size, at the price that a DataFrame read from it stays usable through one write
+but not two. One writer at a time.
 """
 
 import uuid
@@ -17,97 +18,82 @@ from tillwatch.runtime import files
 from tillwatch.runtime.frames import collect_table, local_frame
 from tillwatch.schema import TRANSACTION_SCHEMA
 
-_MANIFEST = "_manifest.json"
 
+class UpdatableTable:
+    """Rows in a folder per value of the expression `part`, each of which can be replaced on its own."""
 
-def _read(spark: SparkSession, folders: list[str], schema: StructType | str) -> DataFrame:
-    return spark.read.schema(schema).parquet(*folders) if folders else local_frame(spark, [], schema)
-
-
-class SnapshotTable:
-    """A table that is replaced as a whole, each time under the next version number."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str) -> None:
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, part_name: str, part: Column) -> None:
         self.spark, self.path, self.schema = spark, path, schema
+        self._part_name, self._part, self._manifest = part_name, part.cast("string"), f"{path}/_manifest.json"
 
-    def version(self) -> int:
-        """The number of the current content, from 0; -1 if there is none yet."""
-        manifest = f"{self.path}/{_MANIFEST}"
-        return files.read_json(self.spark, manifest)["version"] if files.exists(self.spark, manifest) else -1
+    def exists(self) -> bool:
+        """Whether a write has run to its end."""
+        return files.exists(self.spark, self._manifest)
 
-    def read(self) -> DataFrame:
-        """The current rows. A table never written is empty."""
-        version = self.version()
-        return _read(self.spark, [self._slot(version)] if version >= 0 else [], self.schema)
+    def revision(self) -> str | int | None:
+        """The name of the current content; None before the first write."""
+        return self._current()["revision"]
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make `rows` the content of the table, in one step."""
-        version = self.version() + 1
-        rows.write.mode("overwrite").parquet(self._slot(version))
-        files.write_json(self.spark, f"{self.path}/{_MANIFEST}", {"version": version})
+    def parts_of(self, rows: DataFrame) -> set[str]:
+        """The parts that `rows` belong to."""
+        return set(collect_table(rows.select(self._part).distinct(), "parts of a table")[0].to_pylist())
 
-    def _slot(self, version: int) -> str:
-        return f"{self.path}/slot={version % 2}"
+    def read(self, parts: set[str] | None = None) -> DataFrame:
+        """The current rows, or only those of `parts`. A table never written is empty."""
+        slots = self._current()["slots"]
+        folders = [self._folder(part, slot) for part, slot in slots.items() if parts is None or part in parts]
+        if not folders:
+            return local_frame(self.spark, [], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*folders)
 
+    def replace(self, rows: DataFrame, parts: set[str] | None = None, revision: int | None = None) -> None:
+        """Make `rows` the content of `parts`, or of the whole table, in one step and under a new `revision`."""
+        slots = self._current()["slots"]
+        leftovers = self._free_slot_files(slots)
+        in_second_slot = F.col(self._part_name).isin([part for part, slot in slots.items() if slot == 0])
+        # Rebalancing gathers each part into few files, and splits a large part over tasks.
+        placed = rows.withColumn(self._part_name, self._part).hint("rebalance", self._part_name)
+        writer = placed.withColumn("slot", in_second_slot.cast("int")).write.partitionBy(self._part_name, "slot")
+        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
+        # Every write names its files anew, which tells the parts that got rows without computing them again.
+        written = [part for part, names in self._free_slot_files(slots).items() if names != leftovers.get(part)]
+        kept = {part: slot for part, slot in slots.items() if parts is not None and part not in parts}
+        manifest = {
+            "revision": uuid.uuid4().hex if revision is None else revision,
+            "slots": kept | {part: 1 - slots.get(part, 1) for part in written},
+        }
+        files.write_json(self.spark, self._manifest, manifest)
 
-def _month() -> Column:
-    # Rows without a usable date share one folder, so dirty dates cannot multiply the folders.
-    date = F.col("transaction_date")
-    return F.when(parsing.calendar_date(date).isNotNull(), F.substring(date, 1, 7)).otherwise("undated")
+    def _current(self) -> dict:
+        return files.read_json(self.spark, self._manifest) if self.exists() else {"revision": None, "slots": {}}
 
+    def _folder(self, part: str, slot: int) -> str:
+        return f"{self.path}/{self._part_name}={part}/slot={slot}"
 
-def months_of(transactions: DataFrame) -> set[str]:
-    """The months of a `TransactionStore` that `transactions` belong to."""
-    return set(collect_table(transactions.select(_month()).distinct(), "months")[0].to_pylist())
+    def _free_slot_files(self, slots: dict[str, int]) -> dict[str, list[str]]:
+        prefix, names = f"{self._part_name}=", files.list_names(self.spark, self.path)
+        parts = [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
+        return {part: files.list_names(self.spark, self._folder(part, 1 - slots.get(part, 1))) for part in parts}
 
 
-class TransactionStore:
-    """Clean transactions in folders by month, each of which is replaced on its own."""
+def bucketed_table(spark: SparkSession, path: str, schema: str, key: str, buckets: int) -> UpdatableTable:
+    """A table whose parts are so many hash `buckets` of the column `key`."""
+    return UpdatableTable(spark, path, schema, "bucket", F.pmod(F.xxhash64(key), F.lit(buckets)))
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self.spark, self.path, self._manifest = spark, path, f"{path}/{_MANIFEST}"
 
-    def exists(self) -> bool:
-        """Whether a write has run to its end."""
-        return files.exists(self.spark, self._manifest)
-
-    def revision(self) -> str:
-        """A name for the current content, which changes with every write."""
-        return self._current()["revision"]
+def month() -> Column:
+    """The month of a transaction. Those without a usable date share one, so dirty dates cannot multiply the parts."""
+    date = F.col("transaction_date")
+    return F.when(parsing.calendar_date(date).isNotNull(), F.substring(date, 1, 7)).otherwise("undated")
 
-    def read(self, months: set[str] | None = None) -> DataFrame:
-        """The current rows, or only those of `months`. Raises FileNotFoundError unless it `exists`."""
-        folders = [
-            f"{self.path}/month={month}/slot={slot}"
-            for month, slot in self._current()["slots"].items()
-            if months is None or month in months
-        ]
-        return _read(self.spark, folders, TRANSACTION_SCHEMA)
-
-    def overwrite(self, rows: DataFrame) -> None:
-        """Start afresh from `rows`, which must not be read from here. A stop leaves no table."""
-        self._write(rows, F.lit(0), "static")
-        folders = [name for name in files.list_names(self.spark, self.path) if name.startswith("month=")]
-        self._publish({name.removeprefix("month="): 0 for name in folders})
-
-    def update(self, rows: DataFrame, months: set[str]) -> None:
-        """Make `rows` the new content of `months`, in one step."""
-        slots = self._current()["slots"]
-        kept = {month: slot for month, slot in slots.items() if month not in months}
-        written = {month: 1 - slots.get(month, 1) for month in months_of(rows)}
-        in_second_slot = F.col("month").isin([month for month, slot in written.items() if slot])
-        self._write(rows, in_second_slot.cast("int"), "dynamic")
-        self._publish(kept | written)
 
-    def _current(self) -> dict:
-        files.require(self.spark, self._manifest, "Prepared transactions")
-        return files.read_json(self.spark, self._manifest)
+class TransactionStore(UpdatableTable):
+    """Clean transactions by month."""
 
-    def _publish(self, slots: dict[str, int]) -> None:
-        files.write_json(self.spark, self._manifest, {"revision": uuid.uuid4().hex, "slots": slots})
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        super().__init__(spark, path, TRANSACTION_SCHEMA, "month", month())
 
-    def _write(self, rows: DataFrame, slot: Column, overwrite_mode: str) -> None:
-        # Rebalancing gathers each month into few files, and splits a large month over tasks.
-        placed = rows.withColumn("month", _month()).hint("rebalance", "month").withColumn("slot", slot)
-        writer = placed.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
-        writer.partitionBy("month", "slot").parquet(self.path)
+    def read(self, parts: set[str] | None = None) -> DataFrame:
+        """The current rows, or only those of some months. Raises FileNotFoundError unless the table `exists`."""
+        files.require(self.spark, self._manifest, "Prepared transactions")
+        return super().read(parts)

@@ -1,10 +1,5 @@
 """Loading CSV exports as they land, and passing on each transaction of the feed once."""
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -13,6 +8,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from tillwatch.functions import exact, risk
 from tillwatch.schema import TRANSACTION_SCHEMA
 from tillwatch.sources import csv_exports
+from tillwatch.streaming.corrections import first_per_id
 from tillwatch.streaming.runs import FILES_PER_BATCH, Run, landing_reader, read_output
 
 _INGESTED_SCHEMA = StructType([StructField("file_name", StringType()), *TRANSACTION_SCHEMA.fields])
@@ -50,18 +46,10 @@ def load_report(rows: DataFrame) -> DataFrame:
     )
 
 
-def _drop_nearby_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        ids = pc.dictionary_encode(batch["transaction_id"], null_encoding="encode").indices
-        yield batch.take(np.unique(ids.to_numpy(), return_index=True)[1])
-
-
 def dedupe_feed(feed: DataFrame, table_dir: str, run: Run) -> StreamingQuery:
     """Append to `table_dir` one record per transaction id, from the first batch that holds it.
 
-    A repeat may come arbitrarily late, so there is no watermark and the state keeps every id:
-    use the RocksDB state store. Spark does not combine rows ahead of this shuffle, so each task
-    first drops the repeats that it sees itself, which keeps a hot id from flooding one task.
+    A repeat may come arbitrarily late, so there is no watermark and the state keeps every id.
     """
-    thinned = feed.mapInArrow(_drop_nearby_repeats, feed.schema)
+    thinned = feed.mapInArrow(lambda batches: map(first_per_id, batches), feed.schema)
     return run.append(thinned.dropDuplicates(["transaction_id"]), table_dir)

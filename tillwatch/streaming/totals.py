@@ -1,7 +1,7 @@
 """Daily trends and customer profiles, kept current from a feed with late records and corrections.
 
-Of each transaction id the record that arrived last counts. A batch adds its signed ledger
-entries to exact running totals, which are published as a new version of a stored table.
+Of each transaction id the record that arrived last counts. A batch's signed entries are added to
+exact running totals, of which only the parts that they touch are read and written again.
 """
 
 from collections.abc import Callable
@@ -12,106 +12,98 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillwatch.functions import exact, risk
 from tillwatch.operators import aggregates, profiles
-from tillwatch.operators.joins import narrow_to
-from tillwatch.sources.updatable import SnapshotTable
-from tillwatch.streaming.ledger import Ledger
+from tillwatch.runtime.scratch import replace_table
+from tillwatch.schema import PROFILE_SCHEMA
+from tillwatch.sources import updatable
+from tillwatch.sources.updatable import UpdatableTable
+from tillwatch.streaming.corrections import signed_entries
 from tillwatch.streaming.runs import Run
 
+CUSTOMER_BUCKETS = 64
+
 _TOTALS = f"count bigint, amount_sum {exact.TOTAL}, amount_count bigint, fraud_count bigint"
 _DAILY_SCHEMA = f"transaction_date string, {_TOTALS}"
-_CUSTOMER_SCHEMA = (
-    f"customer_id bigint, {_TOTALS}, balance_sum {exact.TOTAL}, balance_count bigint, "
-    "unique_merchants bigint"
-)
+_MERCHANT_SCHEMA = f"customer_id bigint, merchant string, {_TOTALS}, balance_sum {exact.TOTAL}, balance_count bigint"
 
 
-def _signed(entries: DataFrame, key: str, **money_columns: str) -> DataFrame:
-    """What each entry adds to the totals of its `key`. `money_columns` maps totals to columns."""
+def _terms(feed: DataFrame, keys: list[str], **money_columns: str) -> DataFrame:
+    """What each record adds to, or takes from, the totals of its `keys`. `money_columns` maps totals to columns."""
     sign = F.col("sign")
     terms = {"count": sign, "fraud_count": F.when(risk.is_fraud(), sign)}
     for total, name in money_columns.items():
         terms[f"{total}_sum"] = exact.addend(name) * sign
         terms[f"{total}_count"] = F.when(F.col(name).isNotNull(), sign)
-    return entries.withColumns(terms).select(key, *terms)
+    return signed_entries(feed, [*keys, *money_columns.values(), "is_fraud"]).withColumns(terms).select(*keys, *terms)
 
 
-def _merchant_changes(entries: DataFrame, earlier: DataFrame) -> DataFrame:
-    """Per customer +1 for each merchant that `entries` bring in, and -1 for each they take away."""
-    pair = ("customer_id", "merchant")
-    history = narrow_to(earlier, entries, *pair).withColumn("was", F.col("sign"))
+def _added(current: DataFrame, terms: DataFrame, keys: list[str]) -> DataFrame:
+    totals = [field for field in current.schema if field.name not in keys]
     return (
-        history.unionByName(entries.withColumn("was", F.lit(0)))
-        .where("merchant IS NOT NULL")
-        .groupBy(*pair)
-        .agg(F.expr("int(sum(sign) > 0) - int(sum(was) > 0)").alias("unique_merchants"))
-        .where("unique_merchants <> 0")
-        .drop("merchant")
+        current.unionByName(terms)
+        .groupBy(*keys)
+        .agg(*(F.coalesce(F.sum(total.name), F.lit(0)).cast(total.dataType).alias(total.name) for total in totals))
+        .where("count > 0")
     )
 
 
-def _keep_current(
-    feed: DataFrame,
-    output_dir: str,
-    schema: str,
-    columns: list[str],
-    changes: Callable[[DataFrame, DataFrame], DataFrame],
-    run: Run,
+def _publish_once(table: UpdatableTable, rows: DataFrame, parts: set[str], batch_id: int) -> None:
+    """Replace `parts` of `table` with `rows`, unless this batch has done so before a stop."""
+    applied = table.revision() if table.exists() else -1
+    if batch_id == applied + 1:
+        table.replace(rows, parts, batch_id)
+    elif batch_id != applied:
+        raise RuntimeError(f"The totals in {table.path} end with batch {applied}, so {batch_id} cannot follow")
+
+
+def _daily_table(spark: SparkSession, output_dir: str) -> UpdatableTable:
+    return UpdatableTable(spark, f"{output_dir}/totals", _DAILY_SCHEMA, "month", updatable.month())
+
+
+def _customer_table(spark: SparkSession, output_dir: str, name: str, schema: str) -> UpdatableTable:
+    return updatable.bucketed_table(spark, f"{output_dir}/{name}", schema, "customer_id", CUSTOMER_BUCKETS)
+
+
+def _each_stored_batch(
+    terms: DataFrame, output_dir: str, run: Run, apply: Callable[[DataFrame, int], None]
 ) -> StreamingQuery:
-    """Add `changes(entries, earlier entries)` to the totals with every batch, exactly once."""
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        table = _totals_table(batch.sparkSession, output_dir, schema)
-        applied = table.version()
-        if batch_id == applied:
-            return
-        if batch_id != applied + 1:
-            raise RuntimeError(f"The totals in {output_dir} end with batch {applied}, so {batch_id} cannot follow")
-        ledger = Ledger(batch.sparkSession, f"{output_dir}/ledger", columns)
-        current = table.read()
-        key, *totals = current.schema.fields
-        added = changes(ledger.book(batch, batch_id), ledger.before(batch_id))
-        updated = (
-            current.unionByName(added, allowMissingColumns=True)
-            .groupBy(key.name)
-            .agg(*(F.coalesce(F.sum(t.name), F.lit(0)).cast(t.dataType).alias(t.name) for t in totals))
-            .where("count > 0")
-        )
-        table.replace(updated)
-
-    return run.each_batch(feed, output_dir, apply)
-
-
-def _totals_table(spark: SparkSession, output_dir: str, schema: str) -> SnapshotTable:
-    return SnapshotTable(spark, f"{output_dir}/totals", schema)
+    """Storing a batch first runs its stateful step once, however often `apply` reads it."""
+    return run.each_batch(terms, output_dir, lambda batch, n: apply(replace_table(batch, output_dir, "last_batch"), n))
 
 
 def track_daily_trends(feed: DataFrame, output_dir: str, run: Run) -> StreamingQuery:
     """Keep the totals per transaction date in `output_dir` current."""
+    keys = ["transaction_date"]
 
-    def changes(entries: DataFrame, _: DataFrame) -> DataFrame:
-        return _signed(entries, "transaction_date", amount="amount")
+    def apply(terms: DataFrame, batch_id: int) -> None:
+        table = _daily_table(terms.sparkSession, output_dir)
+        months = table.parts_of(terms)
+        _publish_once(table, _added(table.read(months), terms, keys), months, batch_id)
 
-    columns = ["transaction_date", "amount", "is_fraud"]
-    return _keep_current(feed, output_dir, _DAILY_SCHEMA, columns, changes, run)
+    return _each_stored_batch(_terms(feed, keys, amount="amount"), output_dir, run, apply)
 
 
 def daily_trends(spark: SparkSession, output_dir: str) -> DataFrame:
     """The daily series as `track_daily_trends` last published it."""
-    totals = _totals_table(spark, output_dir, _DAILY_SCHEMA).read()
-    return aggregates.as_trend(totals, "transaction_date")
+    return aggregates.as_trend(_daily_table(spark, output_dir).read(), "transaction_date")
 
 
 def track_customer_profiles(feed: DataFrame, output_dir: str, run: Run) -> StreamingQuery:
-    """Keep the totals per customer in `output_dir` current."""
+    """Keep the profiles in `output_dir` current, by way of totals per customer and merchant."""
+    keys = ["customer_id", "merchant"]
 
-    def changes(entries: DataFrame, earlier: DataFrame) -> DataFrame:
-        sums = _signed(entries, "customer_id", amount="amount", balance="balance_before")
-        return sums.unionByName(_merchant_changes(entries, earlier), allowMissingColumns=True)
+    def apply(terms: DataFrame, batch_id: int) -> None:
+        spark = terms.sparkSession
+        table = _customer_table(spark, output_dir, "totals", _MERCHANT_SCHEMA)
+        buckets = table.parts_of(terms)
+        _publish_once(table, _added(table.read(buckets), terms, keys), buckets, batch_id)
+        sums = (F.sum(name).alias(name) for name in terms.columns if name not in keys)
+        grouped = table.read(buckets).groupBy("customer_id").agg(*sums, F.count("merchant").alias("unique_merchants"))
+        published = _customer_table(spark, output_dir, "profiles", PROFILE_SCHEMA.toDDL())
+        _publish_once(published, profiles.as_profiles(grouped), buckets, batch_id)
 
-    columns = ["customer_id", "merchant", "amount", "balance_before", "is_fraud"]
-    return _keep_current(feed, output_dir, _CUSTOMER_SCHEMA, columns, changes, run)
+    return _each_stored_batch(_terms(feed, keys, amount="amount", balance="balance_before"), output_dir, run, apply)
 
 
 def customer_profiles(spark: SparkSession, output_dir: str) -> DataFrame:
     """The profiles as `track_customer_profiles` last published them."""
-    return profiles.as_profiles(_totals_table(spark, output_dir, _CUSTOMER_SCHEMA).read())
+    return _customer_table(spark, output_dir, "profiles", PROFILE_SCHEMA.toDDL()).read()
