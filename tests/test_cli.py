@@ -37,11 +37,24 @@ def test_training_on_a_sample_of_a_parquet_export(run, small_dir, tmp_path):
     [summary] = run("prepare", "--parquet", f"{small_dir}/bank_transactions.parquet", tmp_path)
     stages = run("train", tmp_path, tmp_path / "models", tmp_path, "--sample", 1000, "--forest-trees", 2)
     assert [stage["models_saved"] for stage in stages] == [3, 1, 1]
-    assert stages[0]["input_rows"] == stages[2]["input_rows"] == pytest.approx(1000, abs=130)
+    assert stages[0]["input_rows"] == pytest.approx(1000, abs=130)
+    assert stages[2]["input_rows"] == summary["total_transactions"]
+    assert {row["movement"] for row in run("assign", tmp_path, tmp_path / "models")} == {"new"}
     assert len(run("score", tmp_path, tmp_path / "models")) == summary["total_transactions"]
     assert all(figure["available"] for figure in run("charts", tmp_path))
 
 
+def test_segmenting_a_plain_customer_file_binds_columns_by_name(run, tmp_path):
+    header = "fraud_count,note,unique_merchants,average_balance_before,transaction_count,average_transaction_amount"
+    (tmp_path / "short.csv").write_text(f"{header}\n")
+    (tmp_path / "all.csv").write_text(f'{header},total_transaction_amount\n1,"a,b",2,,4,5,20\n,,,,,,\n,,,,,,\n')
+    segments = run("segment", tmp_path, tmp_path, tmp_path, "--customers", tmp_path / "all.csv")
+    figures = sorted(tuple(row.values())[2:] for row in segments)
+    assert figures == [(1, 33.33, 20, 5, 4, 0, 2, 1, 3), (2, 66.67, 0, 0, 0, 0, 0, 0, 3)]
+    for unusable in ("short.csv", "missing.csv"):
+        assert cli.main(["segment", *[str(tmp_path)] * 3, "--customers", f"{tmp_path}/{unusable}"]) == 1
+
+
 def test_predicting_one_payment(run, trained_dir):
     [answer] = run("predict", trained_dir, '{"amount": 1200}', "--model", "CART Decision Tree")
     assert (answer["status"], answer["model_used"]) == ("ok", "CART Decision Tree")

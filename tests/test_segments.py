@@ -5,15 +5,15 @@ import pytest
 
 from tests import brute_force
 from tests.helpers import by_key, column, delivered_rows, records, shuffled
-from tillwatch.models import kmeans, points, segments
+from tillwatch.models import kmeans, points, segments, silhouette
 from tillwatch.models.points import standardised_points
 from tillwatch.models.segments import Segments
 from tillwatch.plans import segmentation
-from tillwatch.queries import customers, overview
+from tillwatch.queries import customers, overview, quality
 from tillwatch.queries.customers import EXAMPLE_CENTRES
 from tillwatch.runtime.frames import local_frame
 from tillwatch.schema import PROFILE_MEASURES, PROFILE_SCHEMA
-from tillwatch.sources import reports
+from tillwatch.sources import reports, tables
 
 
 @pytest.fixture(scope="module", params=["data_dir", "awkward_dir"])
@@ -75,18 +75,66 @@ def test_silhouette_of_given_centres(spark, folder, scaled):
     assert tuple(customers.segment_silhouette(spark, folder).first()) == (len(scaled), 4, expected)
 
 
-def test_a_lone_giant_is_found_from_a_small_coreset_over_many_partitions(spark, monkeypatch):
+def test_a_lone_giant_is_found_over_many_partitions(spark, monkeypatch):
     monkeypatch.setattr(points, "_MAX_PARTITION_ROWS", 150)
     ordinary = np.random.default_rng(2).integers(1, 99, (4000, 6)).tolist()
     table = profiles(spark, [*ordinary, *[[0] * 6] * 2000, [10**9] * 6])
     fits = []
     for layout in (table, shuffled(table)):
         with standardised_points(layout, PROFILE_MEASURES) as laid_out:
-            fits.append(kmeans.fit(laid_out, [2], starts=2, coreset_size=100)[2])
+            fits.append(kmeans.fit(laid_out, [2], starts=2)[2])
     assert sorted(fits[0].sizes) == [1, 6000]
     assert fits[0].centres == pytest.approx(fits[1].centres)
 
 
+def test_many_long_tailed_profiles_are_clustered_close_to_the_best(spark):
+    draw = np.random.default_rng(3)
+    kinds = np.ceil(draw.lognormal(6, 1.5, (1000, 6)) * 100)
+    # Fifty near copies of each kind, so that brute force on the kinds alone tells the best possible.
+    measures = np.repeat(kinds, 50, axis=0) + draw.integers(0, 99, (50_000, 6))
+    with standardised_points(profiles(spark, measures.astype(int).tolist()), PROFILE_MEASURES) as many:
+        fitted = kmeans.fit(many, segments.ELBOW_COUNTS)
+    for k in segments.ELBOW_COUNTS:
+        assert fitted[k].inertia <= 1.1 * 50 * brute_force.least_inertia(brute_force.standardised(kinds), k)
+
+
+def test_cells_are_refined_until_the_silhouette_is_within_tolerance(spark, monkeypatch):
+    monkeypatch.setattr(silhouette, "_FIRST_LANDMARKS", 4)
+    measures = np.random.default_rng(4).lognormal(5, 1, (400, 6)).astype(int)
+    with standardised_points(profiles(spark, measures.tolist()), PROFILE_MEASURES) as laid_out:
+        [found] = silhouette.silhouettes(laid_out, [EXAMPLE_CENTRES], tolerance=0.001)
+    exact = brute_force.silhouette(brute_force.standardised(measures), EXAMPLE_CENTRES)
+    assert found.score == pytest.approx(exact, abs=0.001)
+
+
+def test_assignments_tell_who_is_new_gone_moved_or_stayed(spark, tmp_path):
+    def assign(sizes):
+        rows = [dict.fromkeys(PROFILE_MEASURES, size) | {"customer_id": customer} for customer, size in sizes.items()]
+        tables.write_profiles(local_frame(spark, rows, PROFILE_SCHEMA), tmp_path)
+        return {row[0]: row[1:] for row in segmentation.assign_segments(spark, tmp_path, tmp_path).collect()}
+
+    with pytest.raises(FileNotFoundError):
+        assign({})
+    scaler = segments.fit_scaler(profiles(spark, [[0] * 6, [2] * 6]))
+    Segments(scaler, [[-1] * 6, [1] * 6], ["low", "high"]).save(spark, tmp_path)
+    assign({None: 0, 1: 0, 2: 2})
+    assert assign({None: 1, 1: 3, 3: None}) == {
+        None: (1, 0, 0, "low", 6, "stayed"),
+        1: (3, 0, 1, "high", 6, "moved"),
+        2: (None, 1, None, None, None, "gone"),
+        3: (0, None, 0, "low", 0, "new"),
+    }
+
+
+def test_the_feed_moves_customers_between_the_saved_segments(spark, awkward_dir, trained_dir):
+    assigned = by_key(customers.assign_segments_job(spark, awkward_dir), "customer_id")
+    model = Segments.load(spark, trained_dir)
+    sources = {"previous_cluster_id": overview.customer_profiles, "cluster_id": quality.refresh_customer_profiles}
+    for name, source in sources.items():
+        expected = dict(model.assign(source(spark, awkward_dir)).select("customer_id", "cluster_id").collect())
+        assert {customer: row[name] for customer, row in assigned.items() if row[name] is not None} == expected
+
+
 def test_labels_go_out_in_turn_with_ties_to_the_lowest_id(spark):
     table = profiles(spark, [(1, 5, 1, 7, 1, 0), (2, 9, 1, 8, 1, 6), (3, 9, 1, 7, 1, 0), (4, 1, 1, 9, 1, 3)])
     scaler = segments.fit_scaler(table)

@@ -73,12 +73,20 @@ def train_fraud(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def segment(spark: SparkSession, args: Namespace) -> DataFrame:
     """Group the customers into four named segments."""
+    if args.customers:
+        return segmentation.segment_customer_file(spark, args.customers, args.model_dir, args.report_dir, args.data_dir)
     return segmentation.segment_customers(spark, args.data_dir, args.model_dir, args.report_dir)
 
 
+def assign(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Store every customer's segment under the saved segmentation, and count who moved since the last time."""
+    assigned = segmentation.assign_segments(spark, args.work_dir, args.model_dir)
+    return assigned.groupBy("movement", "label").count().orderBy("movement", "label")
+
+
 def detect(spark: SparkSession, args: Namespace) -> DataFrame:
     """Fit an isolation forest, and report the most unusual transactions."""
-    return anomaly_detection.detect_anomalies(spark, args.data_dir, args.model_dir, args.report_dir, args.sample)
+    return anomaly_detection.detect_anomalies(spark, args.data_dir, args.model_dir, args.report_dir, args.estimate_from)
 
 
 def _positive(text: str) -> int:
@@ -87,12 +95,8 @@ def _positive(text: str) -> int:
     return int(text)
 
 
-def _add_sample_option(parser: ArgumentParser) -> None:
-    parser.add_argument("--sample", type=_positive, metavar="ROWS", help="learn from about this many rows, not all")
-
-
 def _add_training_options(parser: ArgumentParser) -> None:
-    _add_sample_option(parser)
+    parser.add_argument("--sample", type=_positive, metavar="ROWS", help="fit the classifiers on about this many rows")
     parser.add_argument("--forest-trees", type=_positive, default=Settings.forest_trees, help="default: %(default)s")
     parser.add_argument("--forest-depth", type=_positive, default=Settings.forest_depth, help="default: %(default)s")
 
@@ -111,5 +115,9 @@ def add_commands(commands) -> None:
     add_command(commands, "report", report, "work_dir")
     _add_training_options(add_command(commands, "train", train, *_MODEL_PATHS))
     _add_training_options(add_command(commands, "train-fraud", train_fraud, *_MODEL_PATHS))
-    add_command(commands, "segment", segment, *_MODEL_PATHS)
-    _add_sample_option(add_command(commands, "detect", detect, *_MODEL_PATHS))
+    parser = add_command(commands, "segment", segment, *_MODEL_PATHS)
+    parser.add_argument("--customers", metavar="CSV", help="a customer file, used if data_dir has no stored profiles")
+    add_command(commands, "assign", assign, "work_dir", "model_dir")
+    parser = add_command(commands, "detect", detect, *_MODEL_PATHS)
+    estimate_help = "score only a sample of about this many rows, and scale the count up"
+    parser.add_argument("--estimate-from", type=_positive, metavar="ROWS", help=estimate_help)

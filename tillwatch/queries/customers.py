@@ -7,7 +7,7 @@ from tillwatch.models.points import standardised_points
 from tillwatch.models.segments import Segments
 from tillwatch.models.silhouette import silhouettes
 from tillwatch.operators import aggregates, sampling
-from tillwatch.plans import segmentation
+from tillwatch.plans import increments, preparation, segmentation
 from tillwatch.runtime.frames import local_frame
 from tillwatch.runtime.scratch import new_folder
 from tillwatch.schema import PROFILE_MEASURES
@@ -39,6 +39,18 @@ def segment_customers_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return segmentation.segment_customers(spark, data_dir, f"{folder}/models", f"{folder}/reports")
 
 
+def assign_segments_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Segment the history, merge the feed, and tell each customer's segment before and after."""
+    folder = new_folder(spark, "assignment")
+    model_dir = f"{folder}/models"
+    preparation.export_clean(tables.delivered(spark, data_dir, tables.RAW_TRANSACTIONS), folder)
+    tables.write_profiles(tables.customer_profiles(spark, folder), folder)
+    segmentation.segment_customers(spark, folder, model_dir, folder)
+    segmentation.assign_segments(spark, folder, model_dir)
+    increments.merge_feed(tables.delivered(spark, data_dir, "transaction_feed"), folder)
+    return segmentation.assign_segments(spark, folder, model_dir)
+
+
 def scaled_customer_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The supplied profiles standardised, nulls counting as 0. The scaler is saved."""
     profiles = _supplied(spark, data_dir)
