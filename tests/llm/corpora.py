@@ -38,7 +38,8 @@ def edited(text, seed, edits):
 def odd_rows():
     """Null, blank, foreign and very long texts; extreme, repeated and null ids."""
     long_text = prose("long", 30_000)
-    texts = [None, "", " \t\n", "x", "X", "naïve 日本語 🙂 \x00\x85é " * 30, "a" * 3000, long_text, long_text + " end"]
+    foreign = "naïve 日本語 🙂 \x00\x85é\xa0" * 30
+    texts = [None, "", " \t\n", "x", "X", foreign, "a" * 3000, long_text, long_text + " end"]
     rows = [(-1 - number, text) for number, text in enumerate(texts)]
     repeated = [(-50, "twice"), (-50, "twice"), (-51, "b"), (-51, "a")]
     return [*rows, (2**63 - 1, "x"), (-(2**63), "x"), *repeated, (None, "x")]
