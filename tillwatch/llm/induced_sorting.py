@@ -10,7 +10,7 @@ No array of more than `memory_items` entries is held in memory. Longer ones are
 all work on them goes block by block.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 
@@ -22,6 +22,7 @@ MAX_SYMBOLS = 2**31 - 1
 # A queue key holds the suffix's first symbol, then whether it was given, then its successor's rank.
 _SYMBOL_SHIFT = 32
 _GIVEN = 1 << 31
+_RANK = _GIVEN - 1
 _NEVER = np.iinfo(np.int64).max
 _MOST_PER_RUN = 2**13
 
@@ -31,15 +32,12 @@ def blocks(length: int, size: int) -> Iterator[slice]:
     return (slice(start, min(start + size, length)) for start in range(0, length, size))
 
 
-def _agreement(text: np.ndarray, left: np.ndarray, right: np.ndarray, limit: np.ndarray | int = _NEVER) -> np.ndarray:
-    """For how many symbols, up to `limit`, the text is the same from two different positions."""
-    agreed, limit = np.zeros(len(left), np.int64), np.broadcast_to(limit, len(left))
-    pairs, depth = np.flatnonzero(limit), 0
+def _agreement(text: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For how many symbols the text is the same from two different positions. Meant for short agreements."""
+    agreed, pairs, depth = np.zeros(len(left), np.int64), np.arange(len(left)), 0
     while len(pairs):
         pairs = pairs[text[left[pairs] + depth] == text[right[pairs] + depth]]
-        depth += 1
-        agreed[pairs] = depth
-        pairs = pairs[limit[pairs] > depth]
+        agreed[pairs] = depth = depth + 1
     return agreed
 
 
@@ -99,18 +97,18 @@ class _Level:
         valleys[count] = len(self.text) - 1
         return valleys[: count + 1]
 
-    def _queue(self, given: np.ndarray, common: np.ndarray | None, downward: bool) -> spill.DiskQueue:
+    def _queue(self, given: np.ndarray, common: np.ndarray, downward: bool) -> spill.DiskQueue:
         run = spill.zeros(self.memory_items, 3, len(given), dtype=np.int64)
         for block in self._blocks(len(given)):
             symbols = self._symbols_at(given[block], downward)
             run[0, block] = symbols << _SYMBOL_SHIFT | _GIVEN | np.arange(block.start, block.stop)
-            run[1, block], run[2, block] = given[block], 0 if common is None else common[block]
+            run[1, block], run[2, block] = given[block], common[block]
         return spill.DiskQueue(self.memory_items, run)
 
-    def _sweep(self, given: np.ndarray, given_common: np.ndarray | None, downward: bool) -> Iterator[np.ndarray]:
+    def _sweep(self, given: np.ndarray, given_common: np.ndarray, downward: bool) -> Iterator[np.ndarray]:
         """Blocks of (key, position, common prefix with the one before) for `given` and all it induces."""
         queue = self._queue(given, given_common, downward)
-        tracker = None if given_common is None else _PrefixTracker(self.symbols, self.memory_items)
+        tracker = _PrefixTracker(self.symbols, self.memory_items)
         rank, per_run, previous = 0, 1, np.full((3, 1), -1)
         while queue:
             block = queue.pop(per_run)
@@ -122,13 +120,12 @@ class _Level:
             per_run = min(_MOST_PER_RUN, 8 + 3 * per_run * size // (2 * len(keys)))
             if size < len(keys):
                 queue.push(block[:, size:])
-            block, successors = block[:, :size], np.sort(keys[:size][keys[:size] < _NEVER]) % _GIVEN - rank
-            induced = np.stack((keys[successors], block[1, successors] - 1, successors))
-            if tracker:
-                self._mend_seams(previous, block)
-                induced[2] = tracker.advance(rank, block[2], successors, symbols[successors])
+            block, keys = block[:, :size], keys[:size]
+            successors = (np.sort(keys)[: np.count_nonzero(keys < _NEVER)] & _RANK) - rank
+            self._mend_seams(previous, block)
+            common = tracker.advance(rank, block[2], successors, symbols[successors])
             if len(successors):
-                queue.push(induced)
+                queue.push(np.array((keys[successors], block[1, successors] - 1, common)))
             rank, previous = rank + size, block[:, -1:]
             yield block
 
@@ -136,54 +133,80 @@ class _Level:
         """Set the common prefix where a new symbol begins, or given suffixes follow induced ones."""
         before = np.concatenate((previous[:2], block[:2, :-1]), axis=1)
         change = (before[0] ^ block[0]) // _GIVEN
-        block[2, change != 0] = 0
+        block[2] *= change == 0
         seams = np.flatnonzero(change == 1)
         block[2, seams] = _agreement(self.text, before[1, seams], block[1, seams])
 
-    def _induce(self, valleys: np.ndarray, valley_common: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
-        """All suffixes in the order that `valleys` implies; without `valley_common`, only the order is valid."""
+    def _induce(self, valleys: np.ndarray, valley_common: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """All suffixes in order with their common prefixes, from the same for the `valleys`."""
         length = len(self.text)
         falling, falling_common, count = self._zeros(length), self._zeros(length + 1), 0
         for block in self._sweep(valleys, valley_common, downward=False):
             kept = block[1:].compress((block[0] & _GIVEN == 0) | (block[1] == length - 1), axis=1)
             place = slice(count, count := count + kept.shape[1])
             falling[place], falling_common[place] = kept
-        given_common = None if valley_common is None else falling_common[count:0:-1]
         order, common, done = self._zeros(length), self._zeros(length + 1), 0
-        for block in self._sweep(falling[:count][::-1], given_common, downward=True):
+        for block in self._sweep(falling[:count][::-1], falling_common[count:0:-1], downward=True):
             place = slice(done, done := done + block.shape[1])
             order[place], common[place] = block[1:]
         return order[::-1], common[:0:-1]
 
-    def _by_first_symbol(self, valleys: np.ndarray) -> np.ndarray:
-        queue = spill.DiskQueue(self.memory_items, np.empty((1, 0), np.int64))
-        for block in self._blocks(len(valleys)):
-            queue.push(np.sort(self._symbols_at(valleys[block], False) << _SYMBOL_SHIFT | valleys[block])[None])
-        ordered, done = self._zeros(len(valleys)), 0
+    def _in_key_order(self, items: np.ndarray, keys_of: Callable[[np.ndarray], np.ndarray]) -> Iterator[tuple]:
+        """Blocks of (key, item, the key before), from an external merge sort."""
+        queue, previous = spill.DiskQueue(self.memory_items, np.empty((2, 0), np.int64)), -1
+        for block in self._blocks(len(items)):
+            run = np.array((keys_of(items[block]), items[block]), np.int64)
+            queue.push(run.take(run[0].argsort(), axis=1))
         while queue:
-            positions = queue.pop(self.memory_items)[0] % _GIVEN
-            ordered[done : done + len(positions)] = positions
-            done += len(positions)
-        return ordered
+            keys, ordered = queue.pop(self.memory_items)
+            yield keys, ordered, np.append(previous, keys[:-1])
+            previous = keys[-1]
+
+    def _numbers(self, count: int) -> np.ndarray:
+        numbers = self._zeros(count)
+        for block in self._blocks(count):
+            numbers[block] = np.arange(block.start, block.stop)
+        return numbers
+
+    def _rank_stretches(self, valleys: np.ndarray) -> np.ndarray:
+        """For each stretch from a valley to the next, the number of smaller ones, a few symbols at a time.
+
+        Where one stretch ends and another goes on, the first is about to rise: its end sorts last.
+        """
+        ranks, tied, bits = self._zeros(len(valleys)), self._numbers(len(valleys)), self.symbols.bit_length()
+        depth, width = 0, 63 // bits
+
+        def keys_of(numbers: np.ndarray) -> np.ndarray:
+            keys = ranks[numbers].astype(np.int64)
+            starts, ends = valleys[numbers], valleys.take(numbers + 1, mode="clip")
+            for step in range(depth, depth + width):
+                symbols = self.text.take(starts + step, mode="clip")
+                keys = keys << bits | np.where(starts + step <= ends, symbols, self.symbols)
+            return keys
+
+        while len(tied):
+            done = still_tied = old_start = new_start = 0
+            for keys, numbers, before in self._in_key_order(tied, keys_of):
+                places, old_ranks = np.arange(done, done := done + len(keys)), keys >> width * bits
+                old_starts = np.maximum.accumulate(np.where(old_ranks != before >> width * bits, places, old_start))
+                new_starts = np.maximum.accumulate(np.where(keys != before, places, new_start))
+                ranks[numbers] = old_ranks + new_starts - old_starts
+                old_start, new_start = old_starts[-1], new_starts[-1]
+                has_equal = (keys == before) | (keys == np.append(keys[1:], keys[-1]))
+                numbers = numbers[has_equal & (keys % (1 << bits) != self.symbols)]
+                tied[still_tied : (still_tied := still_tied + len(numbers))] = numbers
+            tied, depth, width = tied[:still_tied], depth + width, _SYMBOL_SHIFT // bits
+        return ranks
 
     def _name_stretches(self, valleys: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
-        """The stretches from valley to valley in sorted order, a name for each, and the number of names."""
-        number_at = self._zeros(len(self.text))
-        for block in self._blocks(len(valleys)):
-            number_at[valleys[block]] = np.arange(block.start, block.stop) + 1
-        rough, _ = self._induce(self._by_first_symbol(valleys), None)
-        order, names, done, name = self._zeros(len(valleys)), self._zeros(len(valleys)), 1, 0
-        order[0] = last = len(valleys) - 1
-        for block in self._blocks(len(rough) - 1):
-            numbers = number_at[rough[1:][block]]
-            numbers = np.concatenate((order[done - 1 : done], numbers[numbers > 0] - 1))
-            starts = valleys[numbers]
-            lengths = valleys[np.minimum(numbers + 1, last)] - starts + 1
-            agreed = _agreement(self.text, starts[:-1], starts[1:], lengths[1:] * (lengths[1:] == lengths[:-1]))
-            new_names = name + arrays.offsets_of(agreed < lengths[1:])
-            order[done - 1 : done - 1 + len(numbers)], names[numbers] = numbers, new_names
-            done, name = done + len(numbers) - 1, int(new_names[-1])
-        return order, names, name + 1
+        """The stretches in sorted order, a name for each that keeps their order, and the number of names."""
+        ranks, order, names = self._rank_stretches(valleys), self._zeros(len(valleys)), self._zeros(len(valleys))
+        done = name_count = 0
+        for keys, numbers, before in self._in_key_order(self._numbers(len(valleys)), ranks.take):
+            counted = name_count + np.cumsum(keys != before)
+            order[done : done + len(keys)], names[numbers] = numbers, counted - 1
+            done, name_count = done + len(keys), int(counted[-1])
+        return order, names, name_count
 
     def sort(self) -> tuple[np.ndarray, np.ndarray]:
         valleys = self._valleys()
@@ -201,11 +224,14 @@ class _Level:
 
 
 def suffix_array(data: np.ndarray, memory_items: int = MEMORY_ITEMS) -> tuple[np.ndarray, np.ndarray]:
-    """The starts of the suffixes of the bytes `data` in order, and each one's common prefix with the one before."""
+    """The starts of the suffixes of `data` in order, and each one's common prefix with the one before.
+
+    `data` holds bytes, or other whole numbers from 0 up to about its length.
+    """
     if len(data) >= MAX_SYMBOLS:
-        raise ValueError(f"A shard must have fewer than {MAX_SYMBOLS:,} bytes")
-    text = spill.zeros(memory_items, len(data) + 1, dtype=np.uint16)
+        raise ValueError(f"A shard must have fewer than {MAX_SYMBOLS:,} symbols")
+    text = spill.zeros(memory_items, len(data) + 1)
     for block in blocks(len(data), memory_items):
-        text[block] = data[block].astype(np.uint16) + 1
-    order, common = _Level(text, 257, memory_items).sort()
+        text[block] = data[block].astype(np.int32) + 1
+    order, common = _Level(text, int(text.max()) + 1, memory_items).sort()
     return order[1:], common[1:]

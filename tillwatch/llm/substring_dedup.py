@@ -1,13 +1,14 @@
 """Removing every passage that occurred earlier in the corpus, with suffix arrays over shards.
 
 A *window* is a string of `length` bytes. Equal windows must meet in one shard, wherever their
-documents lie. So each window picks an *anchor* half its size, by its content alone, and the
+documents lie. So each window picks a long *anchor* within it, by its content alone, and the
 consecutive windows with the same anchor form a *piece*. Pieces are sharded by anchor:
 
 1. Before any text moves, pieces are surveyed by hash. One whose anchor occurs nowhere else holds
    no repeat, and identical pieces are folded into their earliest.
 2. Where different pieces remain for an anchor, their bytes are gathered into shards. Each shard
-   gets a suffix array by external induced sorting, in which equal windows are neighbours.
+   gets a suffix array by external induced sorting, in which equal windows are neighbours. All
+   windows of a piece contain its anchor, so the shard writes that as a single symbol.
 3. An anchor with very many pieces is salted over several shards. The windows that come first in
    their own shard are then compared once more, partitioned by content.
 """
@@ -25,23 +26,30 @@ from tillwatch.llm.support import arrays, documents, hashing, parcels, spill
 from tillwatch.llm.support.workspace import Workspace, keep
 
 WINDOW_BYTES = 100
-SHARD_BYTES = 2 * 2**20
+SHARD_BYTES = 4 * 2**20
 PIECES_PER_SALT = 1024
 
 _BATCH_BYTES = 2 * 2**20
 _BUCKET_TEXT_BYTES = 16 * 2**20
 _WINDOWS_AT_ONCE = 2**15
+_BYTE_VALUES = 256
 # What is known of a piece: no other has its anchor, a different one has, or an identical one came earlier.
 _ALONE, _RIVALLED, _COPY = range(3)
+_SURVEYED = "doc_id long, start int, size int, lead int, anchor long"
 _PIECES = parcels.Layout(
-    anchor=np.uint64, content=np.uint64, doc_id=np.int64, start=np.int32, size=np.int32, state=np.int8
+    anchor=np.uint64, content=np.uint64, doc_id=np.int64, start=np.int32, size=np.int32, lead=np.int32, state=np.int8
 )
 
 
+def _anchor_bytes(length: int) -> int:
+    """Longer anchors leave less to sort, but cut the text into more pieces."""
+    return (2 * length + 2) // 3
+
+
 def _anchor_positions(data: np.ndarray, length: int) -> np.ndarray:
     """For each window of `data`, the leftmost anchor whose first bytes hash lowest."""
-    choices = length - (length + 1) // 2 + 1
-    heads, unused_bits = hashing.eight_bytes_at(data), np.uint64(8 * max(0, 8 - (length + 1) // 2))
+    choices = length - _anchor_bytes(length) + 1
+    heads, unused_bits = hashing.eight_bytes_at(data), np.uint64(8 * max(0, 8 - _anchor_bytes(length)))
     positions = np.empty(max(0, len(data) - length + 1), np.uint32)
     for block in induced_sorting.blocks(len(positions), _WINDOWS_AT_ONCE):
         places = np.arange(block.start, block.stop + choices - 1, dtype=np.uint64)
@@ -64,11 +72,12 @@ def _pieces(data: np.ndarray, offsets: np.ndarray, doc_ids: np.ndarray, length:
     inside = starts + sizes <= offsets[doc + 1]
     starts, sizes, doc = starts[inside], sizes[inside], doc[inside]
     return {
-        "anchor": hashing.hash_ranges(data, anchors[starts], np.full(len(starts), (length + 1) // 2)),
+        "anchor": hashing.hash_ranges(data, anchors[starts], np.full(len(starts), _anchor_bytes(length))),
         "content": hashing.hash_ranges(data, starts, sizes),
         "doc_id": doc_ids[doc],
         "start": starts - offsets[doc],
         "size": sizes,
+        "lead": anchors[starts] - starts,
         "state": np.full(len(starts), _ALONE, np.int8),
     }
 
@@ -105,7 +114,7 @@ def _survey_bucket(rows: pa.Table) -> pa.Table:
     states, _ = _compare(pieces)
     found = states != _ALONE
     anchors = pa.array(pieces["anchor"][found].view(np.int64), mask=states[found] == _COPY)
-    return pa.table({name: pieces[name][found] for name in ("doc_id", "start", "size")} | {"anchor": anchors})
+    return pa.table({name: pieces[name][found] for name in ("doc_id", "start", "size", "lead")} | {"anchor": anchors})
 
 
 def _first_windows(data: np.ndarray, is_window: np.ndarray, length: int, memory_items: int) -> np.ndarray:
@@ -135,21 +144,30 @@ def _shard_findings(pieces: pa.RecordBatch, is_first: np.ndarray, length: int) -
             {"doc_id": doc_ids, "start": starts, "size": sizes.astype(np.int32), "anchor": anchors, "content": content}
         )
 
-    repeats = np.flatnonzero(~is_first[windows])
+    repeats = np.flatnonzero(~is_first)
     starts, run_lengths = arrays.runs(piece[repeats], repeats - np.arange(len(repeats)))
     yield rows(repeats[starts], run_lengths + length - 1, pa.nulls(len(starts), pa.int64()))
-    undecided = np.flatnonzero(is_first[windows] & pieces["salted"].to_numpy(zero_copy_only=False)[piece])
+    undecided = np.flatnonzero(is_first & pieces["salted"].to_numpy(zero_copy_only=False)[piece])
     sizes = np.full(len(undecided), length)
     yield rows(undecided, sizes, pa.array(hashing.hash_ranges(data, windows[undecided], sizes).view(np.int64)))
 
 
+def _as_symbols(pieces: pa.RecordBatch, names: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The pieces end to end with `names` in place of their anchors, and where their windows start."""
+    (data, offsets), saved = arrays.byte_view(pieces["bytes"]), _anchor_bytes(length) - 1
+    symbols, anchors = data.astype(np.int32), offsets[:-1] + pieces["lead"].to_numpy()
+    symbols[anchors] = names
+    windows = arrays.ranges(offsets[:-1] - saved * np.arange(len(pieces)), np.diff(offsets) - length + 1)
+    return np.delete(symbols, arrays.ranges(anchors + 1, np.full(len(pieces), saved))), windows
+
+
 def _search_shard(batches: Iterable[pa.RecordBatch], length: int, memory_items: int) -> Iterator[pa.RecordBatch]:
-    """Find the repeats among pieces that arrive in corpus order, without holding them in memory."""
+    """Find the repeats among pieces that arrive by anchor and in corpus order, without holding them in memory."""
+    saved, sizes = _anchor_bytes(length) - 1, []
     with spill.spill_file() as file:
-        sizes = []
         for batch in arrays.bounded(batches, "bytes", memory_items):
             file.write(batch.serialize())
-            sizes.append(len(arrays.byte_view(batch["bytes"])[0]))
+            sizes.append(len(arrays.byte_view(batch["bytes"])[0]) - saved * len(batch))
             schema = batch.schema
         bounds = arrays.offsets_of(sizes)
 
@@ -158,13 +176,16 @@ def _search_shard(batches: Iterable[pa.RecordBatch], length: int, memory_items:
             for start, stop in zip(bounds, bounds[1:]):
                 yield pa.ipc.read_record_batch(pa.ipc.read_message(file), schema), slice(start, stop)
 
-        data, is_window = (spill.zeros(memory_items, int(bounds[-1]), dtype=kind) for kind in (np.uint8, bool))
+        text, is_window = (spill.zeros(memory_items, int(bounds[-1]), dtype=kind) for kind in (np.int32, bool))
+        anchors, names = np.zeros(1, np.int64), [_BYTE_VALUES]
         for batch, place in reread():
-            data[place], offsets = arrays.byte_view(batch["bytes"])
-            is_window[place][arrays.ranges(offsets[:-1], np.diff(offsets) - length + 1)] = True
-        is_first = _first_windows(data, is_window, length, memory_items)
+            anchors = np.append(anchors[-1], batch["anchor"])
+            names = names[-1] + np.cumsum(anchors[1:] != anchors[:-1])
+            text[place], windows = _as_symbols(batch, names, length)
+            is_window[place][windows] = True
+        is_first = _first_windows(text, is_window, length - saved, memory_items)
         for batch, place in reread():
-            yield from _shard_findings(batch, is_first[place], length)
+            yield from _shard_findings(batch, is_first[place][is_window[place]], length)
 
 
 def _search_rivals(
@@ -174,11 +195,12 @@ def _search_rivals(
     shards = parcels.bucket_count(texts.sparkSession, rivals.agg(F.sum("size")).first()[0] or 0, shard_bytes)
     crowded = rivals.groupBy("anchor").agg(F.ceil(F.count("*") / pieces_per_salt).alias("salts")).where("salts > 1")
     wanted = rivals.join(crowded, "anchor", "left").groupBy("doc_id")
-    wanted = wanted.agg(F.collect_list(F.struct("start", "size", "anchor", "salts")).alias("pieces"))
+    wanted = wanted.agg(F.collect_list(F.struct("start", "size", "lead", "anchor", "salts")).alias("pieces"))
     pieces = texts.join(wanted, "doc_id").select("doc_id", "text", F.inline("pieces"))
     pieces = pieces.select(
         "doc_id",
         "start",
+        "lead",
         "anchor",
         F.pmod(F.xxhash64("doc_id", "start"), F.col("salts")).alias("salt"),
         F.col("salts").isNotNull().alias("salted"),
@@ -186,7 +208,7 @@ def _search_rivals(
     )
     return (
         pieces.repartition(shards, "anchor", "salt")
-        .sortWithinPartitions("doc_id", "start")
+        .sortWithinPartitions("anchor", "doc_id", "start")
         .mapInArrow(
             partial(_search_shard, length=length, memory_items=memory_items),
             "doc_id long, start int, size int, anchor long, content long",
@@ -249,8 +271,7 @@ def remove_repeats(
         partial(_survey_batches, length=length, buckets=buckets), _PIECES.schema
     )
     with Workspace(spark, "substrings") as workspace:
-        surveyed = dealt.groupBy("bucket").applyInArrow(_survey_bucket, "doc_id long, start int, size int, anchor long")
-        surveyed = workspace.store(surveyed)
+        surveyed = workspace.store(dealt.groupBy("bucket").applyInArrow(_survey_bucket, _SURVEYED))
         rivals = surveyed.where("anchor IS NOT NULL")
         found = workspace.store(_search_rivals(texts, rivals, length, shard_bytes, pieces_per_salt, memory_items))
         turn = F.row_number().over(Window.partitionBy("anchor", "content").orderBy("doc_id", "start"))

@@ -38,9 +38,9 @@ def _merged(runs: list[np.ndarray]) -> np.ndarray:
 class DiskQueue:
     """A priority queue of integer tuples that keeps about `memory_items` of them in memory.
 
-    Tuples come and go in blocks: arrays with a row per field, the first row being the distinct
-    keys. The queue is a set of sorted runs. Fresh runs are merged in memory and moved to a file
-    when they outgrow it, and every run is read once, from its front.
+    Tuples come and go in blocks: arrays with a row per field, the first row being the keys. The
+    queue is a set of sorted runs. Fresh runs are merged in memory and moved to a file when they
+    outgrow it, and every run is read once, from its front.
     """
 
     def __init__(self, memory_items: int, initial: np.ndarray):
@@ -68,10 +68,10 @@ class DiskQueue:
         """Remove the smallest tuples, at least one and at most `per_run` from any run, in order."""
         runs = self._fresh + self._stored
         per_run = max(1, min(per_run, self._memory_items // len(runs)))
-        bound = min((run[0, per_run] for run in runs if run.shape[1] > per_run), default=np.iinfo(np.int64).max)
+        bound = min((run[0, per_run - 1] for run in runs if run.shape[1] > per_run), default=2**63 - 1)
         heads = []
         for group in (self._fresh, self._stored):
-            cuts = [(run, run[0, :per_run].searchsorted(bound)) for run in group]
+            cuts = [(run, run[0, :per_run].searchsorted(bound, "right")) for run in group]
             heads += [run[:, :cut] for run, cut in cuts if cut]
             group[:] = [run[:, cut:] for run, cut in cuts if cut < run.shape[1]]
         return _merged(heads)
