@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.llm import induced_sorting
 from tillwatch.llm.support import arrays, documents, hashing, parcels, spill
+from tillwatch.llm.support.skew import splittable
 from tillwatch.llm.support.workspace import Workspace, keep
 
 WINDOW_BYTES = 100
@@ -194,7 +195,7 @@ def _search_rivals(
     """Cut the rivalled pieces from their texts, shard them, and search every shard."""
     shards = parcels.bucket_count(texts.sparkSession, rivals.agg(F.sum("size")).first()[0] or 0, shard_bytes)
     crowded = rivals.groupBy("anchor").agg(F.ceil(F.count("*") / pieces_per_salt).alias("salts")).where("salts > 1")
-    wanted = rivals.join(crowded, "anchor", "left").groupBy("doc_id")
+    wanted = rivals.join(splittable(crowded), "anchor", "left").groupBy("doc_id")
     wanted = wanted.agg(F.collect_list(F.struct("start", "size", "lead", "anchor", "salts")).alias("pieces"))
     pieces = texts.join(wanted, "doc_id").select("doc_id", "text", F.inline("pieces"))
     pieces = pieces.select(
