@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillwatch.operators.aggregates import CATEGORY_MEASURES
 from tillwatch.runtime import files
 from tillwatch.schema import PROFILE_MEASURES
 
@@ -83,10 +84,8 @@ def _trend(period: str) -> str:
 
 
 def _breakdown(category: str) -> str:
-    return _list_of(
-        f"{category} string, count bigint, total_amount double, avg_amount double, "
-        "fraud_count bigint, fraud_rate double"
-    )
+    measures = (f"{name} {'bigint' if name.endswith('count') else 'double'}" for name in CATEGORY_MEASURES[category])
+    return _list_of(f"{category} string, {', '.join(measures)}")
 
 
 SUMMARY = Report(
