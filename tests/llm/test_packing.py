@@ -78,10 +78,12 @@ def test_partitions_together_serve_the_queues_like_one_sequential_packer(spark,
 def test_every_token_of_odd_rows_is_packed_once(spark, encoder, ids_of, options):
     rows = corpora.odd_rows() + [(n, corpora.prose(n, n), f"s{n % 6}") for n in range(30)]
     pieces = in_stream_order(packing.pack(corpora.table(spark, rows), encoder, 7, 64, **options), 64)
-    packed = [(piece["doc_id"], np.frombuffer(piece["ids"], "<u4").tolist(), piece["start"]) for piece in pieces]
-    assert Counter((doc_id, *token) for doc_id, ids, start in packed for token in enumerate(ids, start)) == Counter(
-        (row[0], *token) for row in rows for token in enumerate([*ids_of(row[1]), 7])
-    )
+    packed = defaultdict(list)
+    for piece in pieces:
+        assert piece["start"] == len(so_far := packed[piece["doc_id"], piece["first_place"]])
+        so_far += np.frombuffer(piece["ids"], "<u4").tolist()
+    expected = Counter((row[0], *ids_of(row[1]), 7) for row in rows)
+    assert Counter((doc_id, *ids) for (doc_id, _), ids in packed.items()) == expected
 
 
 @pytest.mark.parametrize(("tokens", "last_window"), [(11, [0, 0, 0, 9, 9, 9, 9, 9]), (12, [0, 0, 0, 0])])

@@ -30,7 +30,8 @@ MAX_QUEUES = 256
 _CREDIT_PER_TOKEN = 2**16
 _BATCH_BYTES = 8 * 2**20
 _PIECES = (
-    "doc_id long, source string, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
+    "doc_id long, source string, first_place long, start long, length long, doc_tokens long, "
+    "sequence_id long, offset long, ids binary"
 )
 
 
@@ -113,6 +114,7 @@ def _cut(batches: Iterable[pa.RecordBatch], course: RoundRobin, window: int, kin
             {
                 "doc_id": batch["doc_id"].take(doc[turn]),
                 "source": batch["source"].take(doc[turn]),
+                "first_place": places[arrays.opens_run(doc)][doc[turn]],
                 "start": (starts - places)[turn] + piece_places,
                 "length": piece_lengths,
                 "doc_tokens": doc_tokens[doc[turn]],
@@ -159,8 +161,9 @@ def pack(
     window mirrors the whole corpus, and beyond `max_queues` the smallest sources share one queue.
     A queue is served in the order of `order_by`, by default a hash of the id.
 
-    Every row is a document of its own, also with a null or repeated id. A null text is empty, the
-    null source is a source like any other, and an empty table gives no pieces.
+    Every row is a document of its own, also with a null or repeated id; `first_place`, the number
+    of tokens packed before its first, tells such rows apart. A null text is empty, the null source
+    is a source like any other, and an empty table gives no pieces.
     """
     if window < 1 or not all(0 <= weight < float("inf") for weight in (weights or {}).values()):
         raise ValueError("The window must hold a token, and weights must be finite and not negative")

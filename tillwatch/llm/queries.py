@@ -103,7 +103,9 @@ def piece_report(docs: DataFrame, order_by: Column | None = None) -> DataFrame:
     """Where each piece of `docs` lies in windows of 1024 tokens, with a checksum of its ids."""
     encoder = tokenizing.Encoder(tokenizing.read_definition(TOKENIZER_FILE))
     return packing.pack(docs, encoder, END_ID, order_by=order_by).select(
-        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset", "source"
+        *("doc_id", "start", "length"),
+        F.crc32("ids").alias("ids_crc32"),
+        *("doc_tokens", "sequence_id", "offset", "source", "first_place"),
     )
 
 
