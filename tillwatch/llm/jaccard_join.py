@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from tillwatch.llm import shingles
 from tillwatch.llm.support import documents
 from tillwatch.llm.support.components import smallest_reachable
+from tillwatch.llm.support.skew import splittable
 from tillwatch.llm.support.workspace import Workspace, keep
 
 _POSTINGS_PER_SALT = 1024
@@ -61,7 +62,7 @@ class _Join:
         self.sets = workspace.store(shingles.describe(texts, similarity.words, similarity.ratio, similarity.orders))
         signed = self.sets.select("doc_id", "signature").dropna()
         firsts = signed.groupBy("signature").agg(F.min("doc_id").alias("representative"))
-        copies = signed.join(firsts, "signature").where("doc_id > representative")
+        copies = signed.join(splittable(firsts), "signature").where("doc_id > representative")
         self.copies = workspace.store(copies.drop("signature"))
 
     def members(self) -> DataFrame:
@@ -132,7 +133,7 @@ class _Join:
         )
         pivot = F.col("pivot.entry")
         tokens = tokens.where((F.col("main.members") < F.col("postings")) & self.similarity.may_link(pivot, pivot))
-        summarised = postings.join(tokens, "token").select(
+        summarised = postings.join(splittable(tokens), "token").select(
             *("token", "entry", "component", "postings"),
             (F.col("component") == F.col("main.component")).alias("is_main"),
             F.struct(pivot, "pivot.component").alias("pivot"),

@@ -7,20 +7,21 @@ where it is skewed. So a component may hold most of the nodes.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwatch.llm.support.skew import splittable
 from tillwatch.llm.support.workspace import Workspace
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Point every node's larger neighbours at its smallest one."""
     parents = edges.groupBy("high").agg(F.min("low").alias("parent")).withColumnRenamed("high", "low")
-    return edges.join(parents, "low", "left").select("high", F.coalesce("parent", "low").alias("low"))
+    return edges.join(splittable(parents), "low", "left").select("high", F.coalesce("parent", "low").alias("low"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Point every node and its smaller neighbours at the smallest of them."""
     parents = edges.groupBy("high").agg(F.min("low").alias("parent"))
     child = F.when(F.col("low") == F.col("parent"), F.col("high")).otherwise(F.col("low"))
-    return edges.join(parents, "high").select(child.alias("high"), F.col("parent").alias("low")).distinct()
+    return edges.join(splittable(parents), "high").select(child, "parent").toDF("high", "low").distinct()
 
 
 def _are_stars(edges: DataFrame) -> bool:
