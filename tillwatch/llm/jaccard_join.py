@@ -22,6 +22,7 @@ from tillwatch.llm.support import documents
 from tillwatch.llm.support.components import smallest_reachable
 from tillwatch.llm.support.skew import splittable
 from tillwatch.llm.support.workspace import Workspace, keep
+from tillwatch.operators.joins import narrow_to
 
 _POSTINGS_PER_SALT = 1024
 # With no more pairs than this left per posting, another round of pivots would cost more than it saves.
@@ -80,10 +81,12 @@ class _Join:
         return tokens.select("token", F.struct("size", "doc_id", rest.alias("rest")).alias("entry"))
 
     def _with_both(self, pairs: DataFrame, *columns: str) -> DataFrame:
+        """Add `columns` of both documents as `one` and `other`. Documents in no pair are hardly shuffled."""
+        joined = pairs = self.workspace.store(pairs)
         for side in ("one", "other"):
             values = self.sets.select(F.col("doc_id").alias(f"{side}_id"), F.struct(*columns).alias(side))
-            pairs = pairs.join(values.where(F.size(F.col(side)[columns[0]]) > 0), f"{side}_id")
-        return pairs
+            joined = joined.join(narrow_to(values, pairs, f"{side}_id"), f"{side}_id")
+        return joined
 
     def verify(self, candidates: DataFrame) -> DataFrame:
         """The links among candidate pairs of entries `one` and `other`, with their `jaccard` index."""
