@@ -73,7 +73,8 @@ def test_exactly_four_fifths_link_and_less_does_not(spark):
     assert kept.columns == docs.columns and sorted(column(kept, "doc_id")) == [1, 3, 4, 5, 6]
 
 
-def test_a_large_group_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypatch):
+@pytest.mark.parametrize("excerpts", [(), (0, 70)])
+def test_a_large_group_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypatch, excerpts):
     compared, verify = [], jaccard_join._Join.verify
 
     def counting(join, candidates):
@@ -81,9 +82,13 @@ def test_a_large_group_of_near_copies_is_not_compared_pair_by_pair(spark, monkey
         return verify(join, candidates)
 
     monkeypatch.setattr(jaccard_join._Join, "verify", counting)
-    rows = [(n, corpora.edited(corpora.prose("crowd", 150), n, 1)) for n in range(1000)]
-    assert set(column(jaccard_join.find_components(corpora.table(spark, rows)), "component_id")) == {0}
-    assert sum(compared) < 5 * len(rows)
+    words = corpora.prose("crowd", 150).split()
+    rows = [(n, corpora.edited(" ".join(words), n, 1)) for n in range(1000)]
+    # Excerpts have no shingle of their own, so they are the first pivots, but they link with nothing.
+    rows += [(1000 + start, " ".join(words[start : start + 80])) for start in excerpts]
+    found = set(column(jaccard_join.find_components(corpora.table(spark, rows)), "component_id"))
+    assert found == {0, *(1000 + start for start in excerpts)}
+    assert sum(compared) < (5 + len(excerpts)) * len(rows)
 
 
 def test_a_long_path_is_one_component(spark):

@@ -10,6 +10,7 @@ compared by 64-bit hashes. Null and repeated ids are read as in `documents.ident
 empty table gives empty results.
 """
 
+import itertools
 import math
 from dataclasses import dataclass
 from fractions import Fraction
@@ -25,8 +26,9 @@ from tillwatch.llm.support.workspace import Workspace, keep
 from tillwatch.operators.joins import narrow_to
 
 _POSTINGS_PER_SALT = 1024
-# With no more pairs than this left per posting, another round of pivots would cost more than it saves.
+# Pivots stop paying once few pairs are left per posting, or drawn ones leave this share of the pairs open.
 _FEW_PAIRS_PER_POSTING = 16
+_STALLED = 0.9
 
 
 @dataclass(frozen=True)
@@ -120,26 +122,29 @@ class _Join:
         )
         return smaller.join(larger, ["token", "is_main", "salt"]).where("one < other AND component != other_component")
 
-    def undecided(self, postings: DataFrame) -> DataFrame:
+    def undecided(self, postings: DataFrame, attempt: int = 0) -> DataFrame:
         """The postings of tokens that could still join two components, with a summary of their token.
 
         That is its number of `postings`, whether this one `is_main`, being in the token's largest
-        component, and the `pivot`: the posting with the largest share of its set still to match.
+        component, and its `pivot`. The first pivot has the largest share of its set still to match.
+        Later ones are drawn from the smallest components, and so fall into any group left unjoined.
         """
         entry = F.col("entry")
-        promise = F.struct(entry["rest"] / entry["size"], F.bitwise_not(entry["doc_id"]), "entry", "component")
+        merit = F.xxhash64(entry["doc_id"], F.lit(attempt)) if attempt else entry["rest"] / entry["size"]
+        can_lead = self.similarity.may_link(entry, entry).alias("can_lead")
+        promise = F.struct(can_lead, merit, F.bitwise_not(entry["doc_id"]), "entry", "component")
         parts = postings.groupBy("token", "component").agg(F.count("*").alias("members"), F.max(promise).alias("pivot"))
         tokens = parts.groupBy("token").agg(
             F.sum("members").alias("postings"),
             F.max(F.struct("members", "component")).alias("main"),
-            F.max("pivot").alias("pivot"),
+            F.max(F.struct("pivot.can_lead", -F.col("members"), "pivot"))["pivot"].alias("pivot"),
         )
-        pivot = F.col("pivot.entry")
-        tokens = tokens.where((F.col("main.members") < F.col("postings")) & self.similarity.may_link(pivot, pivot))
+        # The smaller set of a link must have the token early enough to link with a set of its own size.
+        tokens = tokens.where("main.members < postings AND pivot.can_lead")
         summarised = postings.join(splittable(tokens), "token").select(
             *("token", "entry", "component", "postings"),
             (F.col("component") == F.col("main.component")).alias("is_main"),
-            F.struct(pivot, "pivot.component").alias("pivot"),
+            F.struct("pivot.entry", "pivot.component").alias("pivot"),
         )
         return self.workspace.store(summarised)
 
@@ -147,17 +152,18 @@ class _Join:
         """`doc_id` and `component_id` of the representatives that are not the smallest of their component."""
         postings = self.undecided(self.postings().withColumn("component", F.col("entry.doc_id")))
         labels, pairs_before = self.copies.limit(0), math.inf
-        while True:
+        for attempt in itertools.count():
             count, pairs = postings.agg(F.count("*"), F.sum(F.when(~F.col("is_main"), F.col("postings")))).first()
-            is_last = not count or pairs <= _FEW_PAIRS_PER_POSTING * count or pairs > 0.9 * pairs_before
+            is_last = not count or pairs <= _FEW_PAIRS_PER_POSTING * count or pairs > _STALLED * pairs_before
             to_pivots = postings.where("component != pivot.component").select("entry", "pivot.entry")
             links = self.verify(self.remaining_candidates(postings) if is_last else to_pivots.toDF("one", "other"))
-            labels, pairs_before = smallest_reachable(labels.union(links.drop("jaccard")), self.workspace), pairs
+            labels = smallest_reachable(labels.union(links.drop("jaccard")), self.workspace)
             if is_last:
                 return labels
             others = postings.where("entry != pivot.entry").join(labels, F.expr("entry.doc_id = doc_id"), "left")
             component = F.coalesce("component_id", "entry.doc_id").alias("component")
-            postings = self.undecided(others.select("token", "entry", component))
+            postings = self.undecided(others.select("token", "entry", component), attempt + 1)
+            pairs_before = pairs if attempt else math.inf
 
 
 def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> tuple[DataFrame, DataFrame]:
