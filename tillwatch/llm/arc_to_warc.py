@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.llm import archives
+from tillwatch.llm.support.skew import splittable
 from tillwatch.llm.support.workspace import keep
 
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -88,8 +89,9 @@ def _revisits(index: DataFrame, min_revisit_bytes: int) -> DataFrame:
     originals = captures.groupBy("content").agg(
         F.min_by(F.struct("file", "position", "url", "date"), rank).alias("original"), F.count("*").alias("captures")
     )
-    repeated = captures.join(originals.where("captures > 1"), "content").select("file", "position", "original")
-    return repeated.where("file != original.file OR position != original.position")
+    repeated = captures.join(splittable(originals.where("captures > 1")), "content")
+    is_original = (F.col("file") == F.col("original.file")) & (F.col("position") == F.col("original.position"))
+    return repeated.where(~is_original).select("file", "position", "original")
 
 
 def convert(
