@@ -26,6 +26,9 @@ _TYPICAL_WORDS, _FEW_WORDS = 300, 50
 _IN_WORD = np.array([byte >= 0x80 or chr(byte).isalnum() for byte in range(256)])
 _BATCH_BYTES = 2 * 2**20
 _SMALLEST_PRIOR = 1e-6
+# Repeats within a text are evidence for a feature, but only so many, or one spam text could make a feature.
+_MOST_USES_PER_TEXT = 4
+_TALLIES = ("confirmed", "unlabelled", "witnesses")
 
 
 @dataclass(frozen=True)
@@ -36,8 +39,8 @@ class Training:
     max_unlabelled: int = 30_000
     max_features: int = 1024
     # A feature must be commoner in the confirmed documents by this much (twice the log-likelihood ratio),
-    # and this share of the documents that have it must be toxic, going by the prior.
-    min_evidence: float = 7.0
+    # and this share of its uses must be in toxic documents, going by the prior.
+    min_evidence: float = 10.0
     min_precision: float = 0.3
     weight_decay: float = 0.1
     steps: int = 300
@@ -146,14 +149,14 @@ def _minimise_risk(
     return model[:-1], float(model[-1])
 
 
-def _count_documents(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per batch and feature, the confirmed and the unlabelled documents that have it."""
+def _count_features(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per batch and feature, its uses in confirmed and in unlabelled documents, and how many confirmed ones have it."""
     for batch in arrays.bounded(batches, "text", _BATCH_BYTES):
-        rows, hashes, *_ = _term_counts(batch["text"])
-        roles = [batch[name].to_numpy()[rows].astype(np.int64) for name in ("confirmed", "unlabelled")]
-        distinct, confirmed, unlabelled = arrays.sum_by_key(hashes, *roles)
-        features = hashes[distinct].view(np.int64)
-        yield pa.record_batch({"feature": features, "confirmed": confirmed, "unlabelled": unlabelled})
+        rows, hashes, counts, _ = _term_counts(batch["text"])
+        confirmed, unlabelled = (batch[name].to_numpy()[rows].astype(np.int64) for name in ("confirmed", "unlabelled"))
+        uses = np.minimum(counts, _MOST_USES_PER_TEXT)
+        distinct, *sums = arrays.sum_by_key(hashes, confirmed * uses, unlabelled * uses, confirmed)
+        yield pa.record_batch([hashes[distinct].view(np.int64), *sums], ["feature", *_TALLIES])
 
 
 def _telling_features(sample: DataFrame, prior: float, training: Training) -> np.ndarray:
@@ -161,8 +164,8 @@ def _telling_features(sample: DataFrame, prior: float, training: Training) -> np
     sizes = sample.agg(F.sum("confirmed"), F.sum("unlabelled")).first()
     if not all(sizes):
         return np.empty(0, np.uint64)
-    counts = sample.mapInArrow(_count_documents, "feature long, confirmed long, unlabelled long").groupBy("feature")
-    counts = counts.agg(F.sum("confirmed").alias("confirmed"), F.sum("unlabelled").alias("unlabelled"))
+    counts = sample.mapInArrow(_count_features, ", ".join(f"{name} long" for name in ("feature", *_TALLIES)))
+    counts = counts.groupBy("feature").agg(*(F.sum(name).alias(name) for name in _TALLIES)).where("witnesses > 1")
     confirmed, unlabelled = F.col("confirmed") / sizes[0], F.col("unlabelled") / sizes[1]
     pooled = (F.col("confirmed") + F.col("unlabelled")) / sum(sizes)
     evidence = 2 * sum(
