@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.llm import curriculum, exact_dedup, jaccard_join, queries, toxicity
-from tillwatch.llm.support.workspace import Workspace
+from tillwatch.llm.support.workspace import Workspace, keep
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,4 +59,4 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         docs = queries.read_table(spark, sf_dir, "documents")
         for _, stage in earlier:
             docs = workspace.store(stage(spark, docs, sf_dir))
-        return Workspace(spark, "windows").store(last(spark, docs, sf_dir))
+        return keep(last(spark, docs, sf_dir), "windows")
