@@ -33,7 +33,7 @@ _TALLIES = ("confirmed", "unlabelled", "witnesses")
 
 @dataclass(frozen=True)
 class Training:
-    """Settings of a fit. The first three bound what reaches the Spark driver."""
+    """Settings of a fit. The first three bound the sample, which is fitted in one process."""
 
     max_confirmed: int = 10_000
     max_unlabelled: int = 30_000
