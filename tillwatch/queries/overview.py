@@ -55,7 +55,7 @@ def daily_trends(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fraud_aggregates_all(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All six breakdowns in long form, also published as the fraud report."""
+    """All six breakdowns in long form, also published as one document."""
     transactions = clean_transactions(spark, data_dir)
     return preparation.publish_aggregates(transactions, new_folder(spark, "reports"))
 
