@@ -25,8 +25,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.llm import ngrams
 from tillwatch.llm.support import arrays, documents, enquiries, hashing, parcels
-from tillwatch.llm.support.workspace import Workspace, keep
-from tillwatch.runtime.frames import local_frame
+from tillwatch.llm.support.workspace import Workspace
 
 RELIABLE_ABOVE = 5
 
@@ -106,9 +105,7 @@ def _unigram_sums(grams: DataFrame, cuts: np.ndarray, buckets: int) -> DataFrame
     return grams.groupBy("bucket").applyInArrow(add_up, _SUMS.schema)
 
 
-def _higher_sums(
-    grams: DataFrame, lower_counts: DataFrame, lower_contexts: DataFrame, cuts: np.ndarray, buckets: int
-) -> DataFrame:
+def _higher_sums(grams: DataFrame, lower_order: DataFrame, cuts: np.ndarray, buckets: int) -> DataFrame:
     """Every bucket's share of the `_SUMS`; `cuts` has a row for the order below and one for this."""
 
     def ask(rows: pa.Table) -> pa.Table:
@@ -123,7 +120,7 @@ def _higher_sums(
         return _context_sums(memo["context"], memo["count"], lower, cuts[1], buckets)
 
     questions = grams.groupBy("bucket").applyInArrow(ask, enquiries.schema(ngrams.QUESTIONS))
-    answered = ngrams.look_up(questions, lower_counts, lower_contexts)
+    answered = ngrams.look_up(questions, lower_order)
     return answered.applyInArrow(enquiries.resuming(ngrams.ANSWERS, add_up), _SUMS.schema)
 
 
@@ -200,10 +197,9 @@ def _is_due(key: Column, wave: int, waves: int) -> Column:
 
 @dataclass(frozen=True)
 class Model:
-    """Tables of `ngrams.COUNTS` and `ngrams.CONTEXTS` in so many hash `buckets`, and the cuts by order."""
+    """The counts and backoff weights as an `ngrams.combined` table in hash `buckets`, and the cuts by order."""
 
-    counts: DataFrame
-    contexts: DataFrame
+    table: DataFrame
     buckets: int
     cuts: np.ndarray
     tokens: int
@@ -225,7 +221,7 @@ class Model:
             # Sorted, so that a retried task forms the same batches.
             due = texts.where(_is_due(F.xxhash64("doc_id"), wave, waves)).sortWithinPartitions("doc_id")
             questions = due.mapInArrow(ask, enquiries.schema(ngrams.QUESTIONS))
-            return ngrams.look_up(questions, self.counts, self.contexts).applyInArrow(
+            return ngrams.look_up(questions, self.table).applyInArrow(
                 enquiries.resuming(ngrams.ANSWERS, evaluate),
                 "doc_id long, n_tokens long, n_known long, log10_probability double, log10_baseline double",
             )
@@ -274,12 +270,12 @@ def fit(docs: DataFrame, order: int = 2, max_waves: int = 2) -> Model:
         return rows.mapInArrow(_keyed_counts, ngrams.COUNTS.schema)
 
     def weights(sums: DataFrame) -> DataFrame:
-        return keep(sums.groupBy("bucket").applyInArrow(_backoff_weights, ngrams.CONTEXTS.schema), "backoffs")
+        return workspace.store(sums.groupBy("bucket").applyInArrow(_backoff_weights, ngrams.CONTEXTS.schema))
 
     def sums_of(size: int, wave: int) -> DataFrame:
         due = grams.where((F.col("order") == size) & _is_due(F.col("bucket"), wave, waves))
-        lower_counts = keyed(grams.where(F.col("order") == size - 1))
-        return _higher_sums(due, lower_counts, contexts[size - 2], cuts[size - 2 : size], buckets)
+        lower_order = ngrams.combined(keyed(grams.where(F.col("order") == size - 1)), contexts[size - 2])
+        return _higher_sums(due, lower_order, cuts[size - 2 : size], buckets)
 
     with Workspace(spark, "ngrams") as workspace:
         grams = _in_waves(workspace, waves, counted)
@@ -288,6 +284,5 @@ def fit(docs: DataFrame, order: int = 2, max_waves: int = 2) -> Model:
         for size in range(2, order + 1):
             with Workspace(spark, "context-sums") as partial_sums:
                 contexts.append(weights(_in_waves(partial_sums, waves, partial(sums_of, size))))
-        counts = keep(keyed(grams), "counts")
-    sizes = _corpus_size(counts.where(F.col("order") == 1))
-    return Model(counts, functools.reduce(DataFrame.union, contexts), buckets, cuts, *sizes)
+        table = Workspace(spark, "katz").store_bucketed(ngrams.combined(keyed(grams), *contexts), "bucket", buckets)
+    return Model(table, buckets, cuts, *_corpus_size(table.where(F.col("order") == 1)))

@@ -4,6 +4,7 @@ A text is its words followed by one boundary token, which also stands before its
 context. An n-gram's key is the hash of its context's key and its suffix's key.
 """
 
+import functools
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -73,8 +74,12 @@ def _answer(questions: pa.Table, stored: pa.Table) -> pa.Table:
     return enquiries.answer(ANSWERS, questions, QUESTIONS.lengths(questions), **fields)
 
 
-def look_up(questions: DataFrame, counts: DataFrame, contexts: DataFrame) -> GroupedData:
-    """The `ANSWERS` by origin. Keys that were asked in sorted order are answered in that order."""
-    stored = counts.unionByName(contexts, allowMissingColumns=True).groupBy("bucket")
-    answers = questions.groupBy("bucket").cogroup(stored).applyInArrow(_answer, enquiries.schema(ANSWERS))
-    return answers.groupBy("origin")
+def combined(*tables: DataFrame) -> DataFrame:
+    """Tables of `COUNTS` and of `CONTEXTS` as one."""
+    return functools.reduce(functools.partial(DataFrame.unionByName, allowMissingColumns=True), tables)
+
+
+def look_up(questions: DataFrame, table: DataFrame) -> GroupedData:
+    """The `ANSWERS` of a `combined` table by origin. Keys asked in sorted order are answered in that order."""
+    buckets = questions.groupBy("bucket").cogroup(table.groupBy("bucket"))
+    return buckets.applyInArrow(_answer, enquiries.schema(ANSWERS)).groupBy("origin")

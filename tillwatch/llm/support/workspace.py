@@ -1,6 +1,7 @@
 """Intermediate tables in the cluster's shared folder, so that no step depends on one executor."""
 
 import itertools
+import uuid
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwatch.runtime import files, scratch
 
 _DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_MAX_BUCKETS = "spark.sql.sources.bucketing.maxBuckets"
 _PARQUET = {"compression": "zstd", "parquet.compression.codec.zstd.level": 1, "parquet.block.size": 16 * 2**20}
 
 
@@ -31,7 +33,7 @@ class Workspace:
 
     def store(self, frame: DataFrame) -> DataFrame:
         """Write `frame` and return the stored table. The shuffle files behind it are freed at once."""
-        path, conf = f"{self._folder}/{next(self._numbers)}", self.spark.conf
+        path, conf = self._new_path(), self.spark.conf
         earlier = conf.get(_DROP_SHUFFLES)
         conf.set(_DROP_SHUFFLES, "true")
         try:
@@ -40,6 +42,19 @@ class Workspace:
             conf.set(_DROP_SHUFFLES, earlier)
         return self.spark.read.schema(frame.schema).parquet(path)
 
+    def store_bucketed(self, frame: DataFrame, column: str, buckets: int) -> DataFrame:
+        """Write `frame` such that grouping the stored table by `column` takes no shuffle."""
+        name, most = f"tillwatch_{uuid.uuid4().hex}", int(self.spark.conf.get(_MAX_BUCKETS))
+        writer = frame.write.format("parquet").options(path=self._new_path(), **_PARQUET)
+        writer.bucketBy(min(buckets, most), column).saveAsTable(name)
+        stored = self.spark.table(name)
+        # Only the catalog can declare buckets. The DataFrame keeps them, and the files stay, without its entry.
+        self.spark.sql(f"DROP TABLE {name}")
+        return stored
+
+    def _new_path(self) -> str:
+        return f"{self._folder}/{next(self._numbers)}"
+
 
 def keep(frame: DataFrame, label: str) -> DataFrame:
     """Store a result that must outlast the workspace it was computed from."""
