@@ -99,6 +99,17 @@ def _compare(pieces: dict[str, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return states, speaks
 
 
+def _join_copies(pieces: dict[str, np.ndarray]) -> np.ndarray:
+    """Stretch the first of consecutive copies over them all, and tell which pieces are still needed.
+
+    A run of one character has a piece at every byte, which would otherwise each travel on.
+    """
+    is_copy = pieces["state"] == _COPY
+    firsts, counts = arrays.runs(np.cumsum(~is_copy), is_copy, pieces["doc_id"])
+    pieces["size"][firsts] = (pieces["start"] + pieces["size"])[firsts + counts - 1] - pieces["start"][firsts]
+    return firsts
+
+
 def _survey_batches(batches: Iterable[pa.RecordBatch], length: int, buckets: int) -> Iterator[pa.RecordBatch]:
     """Send one piece per anchor and batch to the anchor's bucket, and spread the others by document."""
     for batch in batches:
@@ -107,7 +118,9 @@ def _survey_batches(batches: Iterable[pa.RecordBatch], length: int, buckets: int
             pieces = _pieces(data[start : start + _BATCH_BYTES + length - 1], offsets - start, doc_ids, length)
             pieces["state"], speaks = _compare(pieces)
             route = np.where(speaks, pieces["anchor"], hashing.mix(pieces["doc_id"].view(np.uint64)))
-            yield _PIECES.deal(parcels.bucket_of(route, buckets), **pieces)
+            needed = _join_copies(pieces)
+            fields = {name: values[needed] for name, values in pieces.items()}
+            yield _PIECES.deal(parcels.bucket_of(route[needed], buckets), **fields)
 
 
 def _survey_bucket(rows: pa.Table) -> pa.Table:
