@@ -13,6 +13,8 @@ from tests.llm import corpora
 from tillwatch.llm import induced_sorting, queries, substring_dedup
 from tillwatch.llm.support import spill
 
+FRAGMENTS = [b"\0", b"a", b"b", b"\xff", b"aaaaa", b"ababab", b"ba\0ba\0ba\0"]
+
 
 def brute_force(rows, length):
     seen, results = set(), {}
@@ -32,9 +34,9 @@ def brute_force(rows, length):
 
 
 @settings(max_examples=120, deadline=None)
-@given(st.lists(st.sampled_from([0, 1, 2, 255]), max_size=60), st.integers(1, 3), st.sampled_from([3, 16, 1000]))
-def test_suffix_and_prefix_arrays_are_those_of_a_plain_sort(symbols, repeats, memory_items):
-    data = bytes(symbols) * repeats
+@given(st.lists(st.sampled_from(FRAGMENTS), max_size=60), st.integers(1, 3), st.sampled_from([3, 16, 1000]))
+def test_suffix_and_prefix_arrays_are_those_of_a_plain_sort(fragments, repeats, memory_items):
+    data = b"".join(fragments) * repeats
     order, common = induced_sorting.suffix_array(np.frombuffer(data, np.uint8), memory_items)
     suffixes = sorted(data[start:] for start in range(len(data)))
     assert order.tolist() == [len(data) - len(suffix) for suffix in suffixes]

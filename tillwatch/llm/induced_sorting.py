@@ -19,12 +19,13 @@ from tillwatch.llm.support import arrays, spill
 MEMORY_ITEMS = 2**20
 MAX_SYMBOLS = 2**31 - 1
 
-# A queue key holds the suffix's first symbol, then whether it was given, then its successor's rank.
+# A queue key holds the suffix's first symbol and whether it was given, which make up its bucket,
+# and then its successor's rank.
 _SYMBOL_SHIFT = 32
 _GIVEN = 1 << 31
 _RANK = _GIVEN - 1
 _NEVER = np.iinfo(np.int64).max
-_MOST_PER_RUN = 2**13
+_FEWEST_PER_RUN, _MOST_PER_RUN = 32, 2**13
 
 
 def blocks(length: int, size: int) -> Iterator[slice]:
@@ -41,6 +42,22 @@ def _agreement(text: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndar
     return agreed
 
 
+def _with_repetitions(block: np.ndarray, repeats: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Add the suffixes that only put up to `repeats` more of a suffix's first symbol before it.
+
+    They stay in its bucket, by number of repetitions, and so need not pass the queue one by one.
+    Also returns which suffix each comes from, and whether it is the longest from there.
+    """
+    origins, added = arrays.owners(repeats + 1), arrays.ranges(0, repeats + 1)
+    order = np.argsort(block[0, origins] & ~_RANK | added, kind="stable")
+    origins, added = origins[order], added[order]
+    grown = block.take(origins, axis=1)
+    grown[1] -= added
+    between = np.minimum.reduceat(np.append(block[2], 0), origins + 1)[:-1]
+    grown[2, 1:] = np.where(added[1:] == 0, grown[2, 1:], added[1:] + between * (added[1:] == added[:-1]))
+    return grown, origins, added == repeats[origins]
+
+
 class _PrefixTracker:
     """Finds the common prefix of each induced suffix with the last one induced for the same symbol.
 
@@ -73,6 +90,12 @@ class _Level:
 
     def __init__(self, text: np.ndarray, symbols: int, memory_items: int):
         self.text, self.symbols, self.memory_items = text, symbols, memory_items
+        # Per position, how often its symbol also stands right before it.
+        self._repeats, run_start = self._zeros(len(text)), 0
+        for block in self._blocks(len(text) - 1):
+            positions = np.arange(block.start, block.stop) + 1
+            run_starts = np.maximum.accumulate(np.where(text[1:][block] != text[block], positions, run_start))
+            self._repeats[1:][block], run_start = positions - run_starts, run_starts[-1]
 
     def _zeros(self, length: int) -> np.ndarray:
         return spill.zeros(self.memory_items, length)
@@ -105,28 +128,47 @@ class _Level:
             run[1, block], run[2, block] = given[block], common[block]
         return spill.DiskQueue(self.memory_items, run)
 
+    def _look_ahead(self, block: np.ndarray, last_key: int, has_more: bool, downward: bool) -> tuple[np.ndarray, ...]:
+        """What lies before each suffix of the front of `block` that is final.
+
+        That is the repetitions of its first symbol to be added at once, the symbol before those,
+        and whether this sweep induces the suffix that starts there.
+        """
+        buckets = block[0] // _GIVEN
+        is_cut_off = (buckets == buckets[-1]) & has_more
+        is_whole = (buckets % 2 == 0) & (buckets != last_key // _GIVEN) & ~is_cut_off
+        repeats = self._repeats[block[1]] * is_whole
+        repeats *= repeats.sum() <= self.memory_items
+        symbols = self._symbols_at(block[1] - repeats - 1, downward)
+        induces = (2 * symbols >= buckets) & (block[1] > repeats)
+        # A bucket is not final if it must wait for a suffix that the block itself induces.
+        is_final = buckets < np.minimum.accumulate(np.where(induces, np.maximum(2 * symbols, buckets + 1), _NEVER))
+        size = np.count_nonzero(is_final & ~is_cut_off) or len(buckets)
+        return repeats[:size], symbols[:size], induces[:size]
+
     def _sweep(self, given: np.ndarray, given_common: np.ndarray, downward: bool) -> Iterator[np.ndarray]:
         """Blocks of (key, position, common prefix with the one before) for `given` and all it induces."""
         queue = self._queue(given, given_common, downward)
         tracker = _PrefixTracker(self.symbols, self.memory_items)
         rank, per_run, previous = 0, 1, np.full((3, 1), -1)
         while queue:
-            block = queue.pop(per_run)
-            symbols = self._symbols_at(block[1] - 1, downward)
-            keys = symbols << _SYMBOL_SHIFT | np.arange(rank, rank + len(symbols))
-            keys[(keys < block[0]) | (block[1] == 0)] = _NEVER
-            # The block is final up to the first suffix that must wait for one induced by the block itself.
-            size = 1 + np.count_nonzero(block[0, 1:] < np.minimum.accumulate(keys)[:-1])
-            per_run = min(_MOST_PER_RUN, 8 + 3 * per_run * size // (2 * len(keys)))
-            if size < len(keys):
-                queue.push(block[:, size:])
-            block, keys = block[:, :size], keys[:size]
-            successors = (np.sort(keys)[: np.count_nonzero(keys < _NEVER)] & _RANK) - rank
+            popped = queue.pop(per_run)
+            repeats, symbols, induces = self._look_ahead(popped, previous[0, 0], bool(queue), downward)
+            block, waiting = popped[:, : len(symbols)], popped[:, len(symbols) :]
+            per_run = min(_MOST_PER_RUN, _FEWEST_PER_RUN + 2 * per_run * block.size // popped.size)
+            if waiting.size:
+                queue.push(waiting)
+            if repeats.any():
+                block, origins, is_longest = _with_repetitions(block, repeats)
+                symbols, induces = symbols[origins], induces[origins] & is_longest
+
+            keys = np.sort(symbols[induces] << _SYMBOL_SHIFT | induces.nonzero()[0])
+            successors = keys & _RANK
             self._mend_seams(previous, block)
             common = tracker.advance(rank, block[2], successors, symbols[successors])
             if len(successors):
-                queue.push(np.array((keys[successors], block[1, successors] - 1, common)))
-            rank, previous = rank + size, block[:, -1:]
+                queue.push(np.array((keys + rank, block[1, successors] - 1, common)))
+            rank, previous = rank + block.shape[1], block[:, -1:]
             yield block
 
     def _mend_seams(self, previous: np.ndarray, block: np.ndarray) -> None:
@@ -192,8 +234,8 @@ class _Level:
                 new_starts = np.maximum.accumulate(np.where(keys != before, places, new_start))
                 ranks[numbers] = old_ranks + new_starts - old_starts
                 old_start, new_start = old_starts[-1], new_starts[-1]
-                has_equal = (keys == before) | (keys == np.append(keys[1:], keys[-1]))
-                numbers = numbers[has_equal & (keys % (1 << bits) != self.symbols)]
+                may_tie = (keys == before) | np.append(keys[1:] == keys[:-1], done < len(tied))
+                numbers = numbers[may_tie & (keys % (1 << bits) != self.symbols)]
                 tied[still_tied : (still_tied := still_tied + len(numbers))] = numbers
             tied, depth, width = tied[:still_tied], depth + width, _SYMBOL_SHIFT // bits
         return ranks
@@ -209,6 +251,7 @@ class _Level:
         return order, names, name_count
 
     def sort(self) -> tuple[np.ndarray, np.ndarray]:
+        """The suffix and common-prefix arrays. Names shared one level down are whole stretches shared here."""
         valleys = self._valleys()
         order, names, name_count = self._name_stretches(valleys)
         shared_names = self._zeros(len(valleys))

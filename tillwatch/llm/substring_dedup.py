@@ -166,11 +166,26 @@ def _shard_findings(pieces: pa.RecordBatch, is_first: np.ndarray, length: int) -
     yield rows(undecided, sizes, pa.array(hashing.hash_ranges(data, windows[undecided], sizes).view(np.int64)))
 
 
-def _as_symbols(pieces: pa.RecordBatch, names: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """The pieces end to end with `names` in place of their anchors, and where their windows start."""
+def _named(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Give each anchor of batches sorted by anchor a `name` beyond the byte values.
+
+    The anchors are then interleaved, each keeping its pieces in order. Near-equal pieces side by
+    side would have to be induced one after the other, instead of thousands at a time.
+    """
+    anchors, names = np.zeros(1, np.int64), [_BYTE_VALUES]
+    for batch in batches:
+        anchors = np.append(anchors[-1], batch["anchor"])
+        names = names[-1] + np.cumsum(anchors[1:] != anchors[:-1])
+        turns = arrays.ranges(0, arrays.runs(names)[1])
+        order = np.lexsort((hashing.chain(names.view(np.uint64), turns.view(np.uint64)), turns))
+        yield batch.append_column("name", pa.array(names)).take(order)
+
+
+def _as_symbols(pieces: pa.RecordBatch, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The pieces end to end with names in place of their anchors, and where their windows start."""
     (data, offsets), saved = arrays.byte_view(pieces["bytes"]), _anchor_bytes(length) - 1
     symbols, anchors = data.astype(np.int32), offsets[:-1] + pieces["lead"].to_numpy()
-    symbols[anchors] = names
+    symbols[anchors] = pieces["name"]
     windows = arrays.ranges(offsets[:-1] - saved * np.arange(len(pieces)), np.diff(offsets) - length + 1)
     return np.delete(symbols, arrays.ranges(anchors + 1, np.full(len(pieces), saved))), windows
 
@@ -179,7 +194,7 @@ def _search_shard(batches: Iterable[pa.RecordBatch], length: int, memory_items:
     """Find the repeats among pieces that arrive by anchor and in corpus order, without holding them in memory."""
     saved, sizes = _anchor_bytes(length) - 1, []
     with spill.spill_file() as file:
-        for batch in arrays.bounded(batches, "bytes", memory_items):
+        for batch in _named(arrays.bounded(batches, "bytes", memory_items)):
             file.write(batch.serialize())
             sizes.append(len(arrays.byte_view(batch["bytes"])[0]) - saved * len(batch))
             schema = batch.schema
@@ -191,11 +206,8 @@ def _search_shard(batches: Iterable[pa.RecordBatch], length: int, memory_items:
                 yield pa.ipc.read_record_batch(pa.ipc.read_message(file), schema), slice(start, stop)
 
         text, is_window = (spill.zeros(memory_items, int(bounds[-1]), dtype=kind) for kind in (np.int32, bool))
-        anchors, names = np.zeros(1, np.int64), [_BYTE_VALUES]
         for batch, place in reread():
-            anchors = np.append(anchors[-1], batch["anchor"])
-            names = names[-1] + np.cumsum(anchors[1:] != anchors[:-1])
-            text[place], windows = _as_symbols(batch, names, length)
+            text[place], windows = _as_symbols(batch, length)
             is_window[place][windows] = True
         is_first = _first_windows(text, is_window, length - saved, memory_items)
         for batch, place in reread():
