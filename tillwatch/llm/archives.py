@@ -30,6 +30,8 @@ _ARC_HEADERS = {
 _HTTP_HEAD = re.compile(rb"HTTP/.*?\r?\n\r?\n", re.DOTALL)
 _GZIP_MAGIC = b"\x1f\x8b"
 _GZIP_LEVEL = 3
+_GZIP_WINDOW = 16 + zlib.MAX_WBITS
+_PACKED_BYTES_AT_ONCE = 2**13
 _BATCH_BYTES = 4 * 2**20
 _RECORD_BYTES = 512
 
@@ -109,11 +111,36 @@ def warc_record(headers: Mapping[str, str | None], block: bytes) -> bytes:
     return "\r\n".join([*lines, f"Content-Length: {len(block)}", "", ""]).encode() + block + b"\r\n\r\n"
 
 
+class _Unpacked(io.RawIOBase):
+    """The content of gzip members in a row. With a member per record, `gzip.GzipFile` takes twice as long."""
+
+    def __init__(self, packed: bytes):
+        self._rest, self._member = memoryview(packed), zlib.decompressobj(_GZIP_WINDOW)
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        while self._rest:
+            if self._member.eof:
+                self._member = zlib.decompressobj(_GZIP_WINDOW)
+            offered = self._rest[:_PACKED_BYTES_AT_ONCE]
+            data = self._member.decompress(offered, len(buffer))
+            unread = self._member.unused_data if self._member.eof else self._member.unconsumed_tail
+            self._rest = self._rest[len(offered) - len(unread) :]
+            if data:
+                buffer[: len(data)] = data
+                return len(data)
+        if not self._member.eof:
+            raise EOFError("The last gzip member is cut off")
+        return 0
+
+
 def _records_of_file(content: bytes, parse: Parser) -> Iterator[Record]:
-    stream = io.BytesIO(content)
+    is_packed = content.startswith(_GZIP_MAGIC)
     try:
-        yield from parse(gzip.GzipFile(fileobj=stream) if content.startswith(_GZIP_MAGIC) else stream)
-    except (EOFError, gzip.BadGzipFile, zlib.error):
+        yield from parse(io.BufferedReader(_Unpacked(content)) if is_packed else io.BytesIO(content))
+    except (EOFError, zlib.error):
         yield {"fault": "damaged compression"}
 
 
