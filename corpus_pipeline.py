@@ -34,13 +34,16 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_windows(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack every row, repeats too, serving each source in the order in which its rows were stored."""
+    """Pack every row, repeats too, serving each source in the order in which its rows were stored.
+
+    The pieces hold their token ids, and `packing.sequences` joins them into whole windows.
+    """
     stored_order = F.struct(
         F.input_file_name().alias("file"),
         F.input_file_block_start().alias("block"),
         F.monotonically_increasing_id().alias("row"),
     )
-    return queries.piece_report(docs, stored_order)
+    return queries.training_pieces(docs, stored_order)
 
 
 STAGES = [

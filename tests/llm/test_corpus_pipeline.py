@@ -2,10 +2,13 @@
 
 from collections import Counter
 
+import numpy as np
+from tokenizers import Tokenizer
+
 import corpus_pipeline
-from tests.helpers import column, delivered_rows, records
+from tests.helpers import by_key, delivered_rows, records
 from tests.llm import corpora
-from tillwatch.llm import queries
+from tillwatch.llm import packing, queries, tokenizing
 from tillwatch.llm.support.workspace import Workspace
 
 
@@ -41,6 +44,14 @@ def test_an_empty_table_passes_every_stage(spark, small_dir):
     assert outputs_of(spark, queries.read_table(spark, small_dir, "documents").limit(0), small_dir) == [[]] * 5
 
 
-def test_the_result_of_a_run_outlasts_its_working_tables(spark, small_dir):
-    windows = set(column(corpus_pipeline.run(spark, small_dir), "sequence_id"))
-    assert windows and windows == set(range(len(windows)))
+def test_the_windows_of_a_run_outlast_its_working_tables_and_decode_to_the_documents(spark, small_dir):
+    pieces = corpus_pipeline.run(spark, small_dir)
+    windows, uses = by_key(packing.sequences(pieces, queries.END_ID), "sequence_id"), {}
+    assert windows and windows.keys() == set(range(len(windows)))
+    for piece in pieces.orderBy("start").collect():
+        ids = np.frombuffer(windows[piece.sequence_id]["ids"], "<u4")[piece.offset :][: piece.length]
+        uses.setdefault((piece.doc_id, piece.first_place), []).extend(ids.tolist())
+    texts = {row["doc_id"]: row["text"] for row in delivered_rows(small_dir, "documents")}
+    tokenizer = Tokenizer.from_str(tokenizing.read_definition(queries.TOKENIZER_FILE))
+    for (doc_id, _), (*ids, end) in uses.items():
+        assert (tokenizer.decode(ids, skip_special_tokens=False), end) == (texts[doc_id], queries.END_ID)

@@ -99,16 +99,16 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.orderBy(F.asc_nulls_last("first_position"), "doc_id")
 
 
-def piece_report(docs: DataFrame, order_by: Column | None = None) -> DataFrame:
-    """Where each piece of `docs` lies in windows of 1024 tokens, with a checksum of its ids."""
+def training_pieces(docs: DataFrame, order_by: Column | None = None) -> DataFrame:
+    """The pieces of `docs` in windows of 1024 tokens, with their token `ids` and a checksum of these."""
     encoder = tokenizing.Encoder(tokenizing.read_definition(TOKENIZER_FILE))
     return packing.pack(docs, encoder, END_ID, order_by=order_by).select(
         *("doc_id", "start", "length"),
         F.crc32("ids").alias("ids_crc32"),
-        *("doc_tokens", "sequence_id", "offset", "source", "first_place"),
+        *("doc_tokens", "sequence_id", "offset", "source", "first_place", "ids"),
     )
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The `piece_report` of all documents; every window mirrors the corpus's mix of sources."""
-    return piece_report(read_table(spark, data_dir, "documents"))
+    """Where the `training_pieces` of all documents lie; every window mirrors the corpus's mix of sources."""
+    return training_pieces(read_table(spark, data_dir, "documents")).drop("ids")
