@@ -36,6 +36,13 @@ def test_odd_rows_are_clean_and_the_end_of_a_long_text_is_read(spark, classifier
     assert scores[0] == scores[1] and all(0 < score < 0.5 for score in scores[:-1]) and scores[-1] > 0.5
 
 
+def test_a_saved_classifier_gives_the_same_scores(spark, classifier, tmp_path):
+    classifier.save(spark, path := f"{tmp_path}/toxicity.json")
+    docs = corpora.table(spark, [(n, text_of(n)) for n in range(20)])
+    fresh, saved = zip(*docs.select(classifier.score(), toxicity.Classifier.load(spark, path).score()).collect())
+    assert saved == fresh and min(saved) < toxicity.THRESHOLD < max(saved)
+
+
 def test_the_gradient_is_that_of_the_corrected_risk_until_that_turns_negative():
     is_confirmed, prior = np.array([True, True, False, False, False]), 0.4
 

@@ -17,15 +17,17 @@ import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.llm import ngrams
 from tillwatch.llm.support import arrays, documents, enquiries, hashing, parcels
 from tillwatch.llm.support.workspace import Workspace
+from tillwatch.runtime import files
 
 RELIABLE_ABOVE = 5
 
@@ -228,6 +230,20 @@ class Model:
 
         return _in_waves(Workspace(docs.sparkSession, "scores"), waves, scores)
 
+    def save(self, folder: str) -> None:
+        """Write the model into the new `folder`. Its description comes last, so half a model is never loaded."""
+        self.table.write.parquet(f"{folder}/table", compression="zstd")
+        sizes = {"buckets": self.buckets, "tokens": self.tokens, "vocabulary": self.vocabulary}
+        files.write_json(self.table.sparkSession, f"{folder}/model.json", sizes | {"cuts": self.cuts.tolist()})
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Self:
+        """The model saved in `folder`, bucketed anew without a shuffle. Raises FileNotFoundError if there is none."""
+        saved = files.read_json(spark, f"{folder}/model.json")
+        rows = spark.read.parquet(f"{folder}/table")
+        table = Workspace(spark, "katz").store_bucketed(rows, "bucket", saved["buckets"])
+        return cls(table, saved["buckets"], np.array(saved["cuts"]), saved["tokens"], saved["vocabulary"])
+
 
 def _discounts(grams: DataFrame, order: int) -> np.ndarray:
     frequencies = np.zeros((order, RELIABLE_ABOVE + 2), np.int64)
@@ -252,8 +268,8 @@ def _corpus_size(unigrams: DataFrame) -> tuple[int, int]:
 def fit(docs: DataFrame, order: int = 2, max_waves: int = 2) -> Model:
     """Count all n-grams of `docs` up to `order`, and derive the backoff weights order by order.
 
-    The tables are kept in the shared folder until the application ends. Each order adds tables of
-    about the size of the compressed corpus. For `max_waves`, see `Model.score`.
+    Unless saved, the tables last in the shared folder until the application ends. Each order adds
+    tables of about the size of the compressed corpus. For `max_waves`, see `Model.score`.
     """
     if order < 1:
         raise ValueError("order must be at least 1")

@@ -8,16 +8,18 @@ du Plessis and Sugiyama, 2017).
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.functions import draws
 from tillwatch.llm.support import arrays, documents, hashing
 from tillwatch.llm.support.workspace import Workspace
+from tillwatch.runtime import files
 
 THRESHOLD = 0.5
 
@@ -117,6 +119,18 @@ class Classifier:
 
         return toxicity(F.make_valid_utf8(F.coalesce(text, F.lit(""))))
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the classifier as one JSON file, so that later corpora need no labels."""
+        terms = {"features": [f"{feature:016x}" for feature in self.features], "weights": self.weights.tolist()}
+        files.write_json(spark, path, terms | {"bias": self.bias})
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        """The classifier saved at `path`. Raises FileNotFoundError if there is none."""
+        saved = files.read_json(spark, path)
+        features = np.array([int(feature, 16) for feature in saved["features"]], np.uint64)
+        return cls(features, np.array(saved["weights"], np.float64), saved["bias"])
+
 
 def risk_gradient(margins: np.ndarray, is_confirmed: np.ndarray, prior: float) -> np.ndarray:
     """The slope, for each margin, of the non-negative risk under the sigmoid loss.
