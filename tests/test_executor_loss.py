@@ -4,11 +4,12 @@ import pytest
 from pyspark.ml.classification import RandomForestClassifier
 
 from tests.helpers import SMALL_FOREST, assert_same_rows, records
+from tillwatch.models import passes
 from tillwatch.models.classifiers import RANDOM_FOREST
 from tillwatch.models.points import Points
 from tillwatch.operators import distribution
 from tillwatch.plans import fraud_training
-from tillwatch.queries import customers, outliers
+from tillwatch.queries import customers, fraud, outliers
 from tillwatch.sources.tables import clean_transactions
 
 
@@ -30,6 +31,7 @@ def forest_nodes(spark, data_dir):
     [
         (customers.customer_clusters, Points, "sum"),
         (outliers.anomaly_scores, distribution, "quantile"),
+        (fraud.logistic_coefficients, passes, "add_up"),
         (forest_nodes, RandomForestClassifier, "fit"),
     ],
 )
