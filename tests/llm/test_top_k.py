@@ -25,7 +25,8 @@ def frames(spark, rows, step=1):
 
 
 @pytest.mark.parametrize(("width", "scale", "spread"), [(1, 5, 1), (2, 2, 0), (3, 50, 1), (8, 99, 2), (4, 10**8, 0.1)])
-def test_pruning_loses_nothing_and_breaks_ties_by_id(width, scale, spread):
+def test_pruning_loses_nothing_and_breaks_ties_by_id(monkeypatch, width, scale, spread):
+    monkeypatch.setattr(top_k, "_QUERIES_AT_ONCE", 32)
     draw = np.random.default_rng(width)
     vectors = (draw.normal(size=(3000, width)) * scale * draw.lognormal(0, spread, (3000, 1))).astype(np.int64)
     table, asking = pa.table({"id": range(3000), "vector": vectors.tolist()}), range(0, 3000, 60)
@@ -51,7 +52,7 @@ def test_both_kinds_of_pruning_are_chosen_and_most_buckets_skipped(monkeypatch):
 def test_many_blocks_and_shards_give_the_same_ranking(spark):
     vectors = np.random.default_rng(1).integers(-3, 4, (600, 5))
     vectors[::3] = vectors[0]
-    found = top_k.search(*frames(spark, enumerate(vectors.tolist()), 20), 4, True, 8, 500)
+    found = top_k.search(*frames(spark, enumerate(vectors.tolist()), 20), 4, True, 48, 500)
     assert sorted(found.collect()) == best_products(vectors, range(0, 600, 20), 4)
 
 

@@ -16,9 +16,11 @@ from pyspark.sql import functions as F
 
 from tillwatch.llm.support import arrays, parcels
 
-QUERIES_PER_BLOCK = 2048
+# Each side is shuffled once per part of the other, so for a task's memory equal parts move the least.
+COMPONENTS_PER_BLOCK = 2**21
 COMPONENTS_PER_SHARD = 2**21
 
+_QUERIES_AT_ONCE = 2048
 _BUCKET_SIZES = 32, 512
 _BUCKET_LENGTH_RATIO = 0.9
 _COORDINATES_FROM_COSINE = 0.9
@@ -134,7 +136,9 @@ def search_tile(queries: pa.Table, vectors: pa.Table, k: int, skip_own_id: bool)
     """The best `k` of one shard of vectors for one block of queries."""
     sizes = [side["vector"].combine_chunks().value_lengths().to_numpy() for side in (queries, vectors)]
     width = np.concatenate(sizes).max(initial=1)
-    return _Search(_Vectors(queries, width), _Vectors(vectors, width), k, skip_own_id).run()
+    shard = _Vectors(vectors, width)
+    parts = (queries.slice(start, _QUERIES_AT_ONCE) for start in range(0, len(queries) or 1, _QUERIES_AT_ONCE))
+    return pa.concat_tables(_Search(_Vectors(part, width), shard, k, skip_own_id).run() for part in parts)
 
 
 def _usable(rows: DataFrame, id_column: str) -> DataFrame:
@@ -142,6 +146,11 @@ def _usable(rows: DataFrame, id_column: str) -> DataFrame:
     return rows.where(F.col("id").isNotNull() & ~F.exists("vector", F.isnull))
 
 
+def _components(rows: DataFrame) -> int:
+    """The numbers that `rows` take up when padded to one width, ids included."""
+    return rows.agg(F.count("*") * F.max(F.size("vector") + 1)).first()[0] or 0
+
+
 def _tiled(rows: DataFrame, own: str, own_parts: int, other: str, other_parts: int) -> DataFrame:
     """Put each row in one part of its own side, and repeat it for every part of the other."""
     part = F.pmod(F.hash("id", "vector"), F.lit(own_parts)).alias(own)
@@ -153,7 +162,7 @@ def search(
     vectors: DataFrame,
     k: int,
     skip_own_id: bool = False,
-    queries_per_block: int = QUERIES_PER_BLOCK,
+    components_per_block: int = COMPONENTS_PER_BLOCK,
     components_per_shard: int = COMPONENTS_PER_SHARD,
 ) -> DataFrame:
     """For each query (`query_id`, `vector`), the `k` `vectors` (`vec_id`, `vector`) with the largest product.
@@ -170,9 +179,8 @@ def search(
     if k < 1:
         raise ValueError("k must be at least 1")
     queries, vectors = _usable(queries, "query_id").distinct(), _usable(vectors, "vec_id")
-    blocks = max(1, math.ceil(queries.count() / queries_per_block))
-    components = vectors.agg(F.count("*") * F.max(F.size("vector") + 1)).first()[0] or 0
-    shards = parcels.bucket_count(vectors.sparkSession, components, components_per_shard)
+    blocks = max(1, math.ceil(_components(queries) / components_per_block))
+    shards = parcels.bucket_count(vectors.sparkSession, _components(vectors), components_per_shard)
     asked = _tiled(queries, "block", blocks, "shard", shards).groupBy("block", "shard")
     held = _tiled(vectors, "shard", shards, "block", blocks).groupBy("block", "shard")
     found = asked.cogroup(held).applyInArrow(
