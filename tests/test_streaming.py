@@ -98,6 +98,20 @@ def test_a_long_feed_reads_no_history_and_leaves_untouched_totals_alone(spark, t
     assert totals.daily_trends(spark, output).collect() == [("2025-12-31", 1, None, 0), ("2026-01-01", 10, 255, 0)]
 
 
+def test_corrections_take_no_python_call_per_id_and_one_file_per_bucket(spark, tmp_path):
+    landing, output, run = tmp_path / "landing", tmp_path / "output", Run(f"{tmp_path}/checkpoint", True)
+    landing.mkdir()
+    for day in (2, 3, 1):
+        common = {"received_at": datetime(2026, 1, day), "customer_id": 2**62 + day, "amount": day}
+        rows = (common | {"delivery_id": 50 * day + n, "transaction_id": str(n), "merchant": str(n)} for n in range(40))
+        pq.write_table(feed(spark, *rows).toArrow(), landing / f"{day}.parquet")
+        query = totals.track_customer_profiles(read_arrivals(spark, landing, FEED_SCHEMA), str(output), run)
+        query.awaitTermination()
+    assert totals.customer_profiles(spark, output).collect() == [(2**62 + 3, 120, 3, 40, None, 40, 0)]
+    assert [state["operatorName"] for state in query.lastProgress["stateOperators"]] == ["stateStoreSave"]
+    assert {len(list(slot.glob("*.parquet"))) for slot in output.glob("totals/bucket=*/slot=*")} == {1}
+
+
 def test_state_is_kept_on_disk_without_changing_the_session(spark, arrivals):
     arrivals.land(0)
     (query := ingest.dedupe_feed(arrivals.stream, arrivals.output, arrivals.run)).awaitTermination()

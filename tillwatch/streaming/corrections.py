@@ -1,22 +1,20 @@
 """Turning a feed with corrections into entries that can simply be added up.
 
-A streaming aggregation cannot take back a record that a later one replaces. So each id's latest
-record is kept in Spark's keyed state. A record that becomes the latest is passed on with sign +1,
+A streaming aggregation cannot take back a record that a later one replaces. So each id's
+records are kept in Spark's keyed state. A record that becomes the latest is passed on with sign +1,
 and the one it replaces again with sign -1. Any sum weighted by sign covers just the latest records.
+
+The state is that of a built-in aggregate. It cannot forget a replaced record, as a Python state
+function could, but spares the call per id that would take nearly all of a batch's time.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
-_STATE = "arrival long, delivery_id long, record string"
-_CHANGE = "new string, old string"
 
 
 def first_per_id(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -33,24 +31,19 @@ def _latest_nearby(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield first_per_id(batch.sort_by([("arrival", "descending"), ("delivery_id", "descending")]))
 
 
-def _replace_latest(_: tuple, arrivals: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    newest = max(tuple(row[1:]) for rows in arrivals for row in rows.to_numpy().tolist())
-    held = state.getOption
-    if held is None or newest[:2] > held[:2]:
-        state.update(newest)
-        yield pd.DataFrame({"new": [newest[2]], "old": [held and held[2]]})
-
-
 def signed_entries(feed: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """A stream of the feed's `columns` with a `sign`. The work per batch does not grow with the history."""
-    # As JSON a record passes through pandas untouched, where a nullable 64-bit id would become a float.
+    """A stream of the feed's `columns` with a `sign`, for update mode. A batch reads only the state of its own ids."""
     records = feed.select(
         "transaction_id",
         F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', received_at)").alias("arrival"),
         "delivery_id",
-        F.to_json(F.struct(*columns)).alias("record"),
+        F.struct(*columns).alias("record"),
     ).fillna(-(2**63), ["arrival", "delivery_id"])
-    by_id = records.mapInArrow(_latest_nearby, records.schema).groupBy("transaction_id")
-    changes = by_id.applyInPandasWithState(_replace_latest, _CHANGE, _STATE, "append", GroupStateTimeout.NoTimeout)
-    entries = changes.selectExpr("stack(2, new, 1, old, -1) AS (record, sign)").where("record IS NOT NULL")
-    return entries.withColumn("record", F.from_json("record", feed.select(*columns).schema)).select("record.*", "sign")
+    # Spark fixes this time per batch. Negated, it lets a record win over a copy that is sent again later.
+    batch = -F.unix_micros(F.current_timestamp())
+    by_id = records.mapInArrow(_latest_nearby, records.schema).withColumn("batch", batch).groupBy("transaction_id")
+    known = by_id.agg(F.collect_list(F.struct("arrival", "delivery_id", "batch", "record")).alias("all"))
+    earlier = F.filter("all", lambda version: version["batch"] != batch)
+    changes = known.select(F.array_max("all").alias("new"), F.array_max(earlier).alias("old"))
+    entries = changes.where(F.col("new.batch") == batch).selectExpr("stack(2, new, 1, old, -1) AS (version, sign)")
+    return entries.where("version IS NOT NULL").select("version.record.*", "sign")

@@ -12,7 +12,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillwatch.functions import exact, risk
 from tillwatch.operators import aggregates, profiles
-from tillwatch.runtime.scratch import replace_table
 from tillwatch.schema import PROFILE_SCHEMA
 from tillwatch.sources import updatable
 from tillwatch.sources.updatable import UpdatableTable
@@ -67,7 +66,14 @@ def _each_stored_batch(
     terms: DataFrame, output_dir: str, run: Run, apply: Callable[[DataFrame, int], None]
 ) -> StreamingQuery:
     """Storing a batch first runs its stateful step once, however often `apply` reads it."""
-    return run.each_batch(terms, output_dir, lambda batch, n: apply(replace_table(batch, output_dir, "last_batch"), n))
+    path = f"{output_dir}/last_batch"
+
+    def store_and_apply(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(path)
+        # Not in the batch's session: that has no adaptive execution, so every task would write a file for every part.
+        apply(terms.sparkSession.read.schema(batch.schema).parquet(path), batch_id)
+
+    return run.each_batch(terms, output_dir, store_and_apply)
 
 
 def track_daily_trends(feed: DataFrame, output_dir: str, run: Run) -> StreamingQuery:
