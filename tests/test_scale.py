@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from tests.helpers import plan_of, settings, transactions
 from tillwatch.functions import json_bodies
-from tillwatch.operators import cleaning, profiles
+from tillwatch.operators import cleaning, merging, profiles
 from tillwatch.operators.explorer import Search
 from tillwatch.plans import preparation, searching
 from tillwatch.queries import exploring, fraud, model_inputs, overview, quality
-from tillwatch.sources import tables
+from tillwatch.sources import tables, updatable
 
 
 @pytest.fixture(scope="module")
@@ -39,6 +39,28 @@ def columns_read(frame):
     return set(re.findall(r"(\w+)#", re.search(r"FileScan parquet \[(.*?)\]", plan_of(frame))[1]))
 
 
+def numbered_transactions(spark, count, identifier="id"):
+    rows = spark.range(count, numPartitions=3).selectExpr(f"string({identifier}) transaction_id", "id customer_id")
+    return transactions(spark).unionByName(rows, allowMissingColumns=True)
+
+
+def test_a_merge_too_large_to_broadcast_shuffles_only_rows_that_may_change(spark, monkeypatch):
+    monkeypatch.setattr(merging, "broadcast_if_small", lambda frame: frame)
+    stored = numbered_transactions(spark, 9000)
+    changes = numbered_transactions(spark, 90).selectExpr("transaction_id", "struct(*) before", "struct(*) after")
+    with settings(spark, autoBroadcastJoinThreshold="-1"):
+        for merged in (merging.apply_changes(stored, changes), merging.with_change_type(stored, changes)):
+            assert shuffled_rows(merged) < 200
+            assert merged.count() == merged.select("transaction_id").distinct().count() == 9000
+
+
+def test_a_large_table_is_written_by_the_tasks_that_hold_its_rows(spark, tmp_path):
+    store, rows = tables.transaction_store(spark, tmp_path), numbered_transactions(spark, 90)
+    for expected_rows, files in [(90, 1), (updatable.MAX_GATHERED_ROWS + 1, 3)]:
+        store.replace(rows, expected_rows=expected_rows)
+        assert (store.read().count(), len(store.read().inputFiles())) == (90, files)
+
+
 def test_hot_keys_are_reduced_before_the_shuffle(spark):
     hot = spark.range(90_000, numPartitions=3).selectExpr("double(id) AS amount", "string(id % 5) AS merchant")
     raw = transactions(spark).unionByName(hot, allowMissingColumns=True)

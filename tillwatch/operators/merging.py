@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.operators.cleaning import latest_records
-from tillwatch.operators.joins import broadcast_if_small, matching_nulls, narrow_to
+from tillwatch.operators.joins import broadcast_if_small, matching_nulls, narrow_to, set_apart
 from tillwatch.schema import TRANSACTION_COLUMNS
 
 
@@ -29,13 +29,15 @@ def touched_rows(changes: DataFrame) -> DataFrame:
 
 def apply_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
     """The `stored` rows with the changed ones replaced and the new ones added."""
-    replaced = broadcast_if_small(changes.where("before IS NOT NULL").select("transaction_id"))
-    kept = matching_nulls(stored, replaced, "transaction_id", "left_anti")
-    return kept.unionByName(changes.select("after.*"))
+    replaced = changes.where("before IS NOT NULL").select("transaction_id")
+    candidates, untouched = set_apart(stored, replaced, "transaction_id")
+    kept = matching_nulls(candidates, broadcast_if_small(replaced), "transaction_id", "left_anti")
+    return untouched.unionByName(kept).unionByName(changes.select("after.*"))
 
 
 def with_change_type(merged: DataFrame, changes: DataFrame) -> DataFrame:
     """Mark each merged row as inserted, updated or unchanged."""
     kinds = changes.selectExpr("transaction_id", "if(before IS NULL, 'inserted', 'updated') AS change_type")
-    marked = matching_nulls(merged, broadcast_if_small(kinds), "transaction_id", "left")
-    return marked.fillna("unchanged", ["change_type"])
+    candidates, untouched = set_apart(merged, kinds, "transaction_id")
+    marked = matching_nulls(candidates, broadcast_if_small(kinds), "transaction_id", "left")
+    return marked.unionByName(untouched, allowMissingColumns=True).fillna("unchanged", ["change_type"])

@@ -23,5 +23,6 @@ def merge_feed(feed: DataFrame, data_dir: str) -> DataFrame:
         if (stored := tables.stored_profiles(spark, data_dir)) is not None:
             merged, customers = merging.apply_changes(store.read(), changes), touched.select("customer_id").distinct()
             tables.write_profiles(materialize(profiles.refresh(stored, merged, customers), "profiles"), data_dir)
-        store.replace(merging.apply_changes(store.read(months), changes), months)
+        earlier = store.read(months)
+        store.replace(merging.apply_changes(earlier, changes), months, expected_rows=earlier.count())
     return merging.with_change_type(store.read(), changes)
