@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from tillwatch.models import logistic
+from tillwatch.models import logistic, passes
 
 
 def strained_features(kind, labels):
@@ -24,3 +24,17 @@ def test_the_fit_ends_where_the_objective_is_level(spark, kind, partitions):
     errors = weights * (0.5 + 0.5 * np.tanh((features @ coefficients + intercept) / 2) - labels)
     assert errors @ features + coefficients == pytest.approx(0, abs=1e-4)
     assert errors.sum() == pytest.approx(0, abs=1e-6)
+
+
+def test_passes_read_whole_blocks_and_miss_no_row(spark, monkeypatch):
+    examples = spark.range(3000, numPartitions=2).selectExpr("1D AS weight", "double(id % 2) AS label", "id / 9 AS x")
+    seen, add_up = [], passes.add_up
+
+    def watched(table, partitions, *rest):
+        [total] = add_up(table, partitions, lambda columns, weights: columns[1] @ weights, (1,))
+        seen.append((table.count(), total))
+        return add_up(table, partitions, *rest)
+
+    monkeypatch.setattr(passes, "add_up", watched)
+    logistic.minimise(examples, 2, max_passes=1)
+    assert seen == [(2, pytest.approx(sum(range(3000)) / 9))]
