@@ -61,6 +61,12 @@ def test_a_large_table_is_written_by_the_tasks_that_hold_its_rows(spark, tmp_pat
         assert (store.read().count(), len(store.read().inputFiles())) == (90, files)
 
 
+def test_cleaning_sorts_and_shuffles_only_ids_that_may_repeat(spark):
+    cleaned = cleaning.deduplicate(numbered_transactions(spark, 9000, "id % 8950"))
+    assert shuffled_rows(cleaned) < 200
+    assert sorted(row.customer_id for row in cleaned.collect()) == list(range(8950))
+
+
 def test_hot_keys_are_reduced_before_the_shuffle(spark):
     hot = spark.range(90_000, numPartitions=3).selectExpr("double(id) AS amount", "string(id % 5) AS merchant")
     raw = transactions(spark).unionByName(hot, allowMissingColumns=True)
