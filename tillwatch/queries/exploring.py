@@ -92,7 +92,7 @@ def explore_next_page(
 ) -> DataFrame:
     """The page that follows a transaction: the cheap way to leaf through a large table."""
     ids = tables.clean_transactions(spark, data_dir, ["transaction_id"])
-    return explorer.page_after(tables.clean_transactions(spark, data_dir), last_id, per_page, ids)
+    return explorer.page_after(tables.clean_transactions(spark, data_dir, few_ids=True), last_id, per_page, ids)
 
 
 def suspicious_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
