@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import brute_force
-from tests.helpers import assert_same_rows, column, delivered_rows, feed, records, shuffled, transactions
+from tests.helpers import assert_same_rows, column, delivered_rows, feed, plan_of, records, shuffled, transactions
 from tillwatch.operators import cleaning
 from tillwatch.schema import TRANSACTION_COLUMNS
 
@@ -40,3 +40,20 @@ def test_a_dropped_copy_does_not_make_a_match(spark):
 def test_the_latest_record_wins_and_then_the_highest_delivery(spark):
     arrivals = feed(spark, *({"delivery_id": n, "received_at": at} for n, at in [(1, 20), (2, 20), (3, 10)]))
     assert column(cleaning.latest_records(arrivals), "delivery_id") == [2]
+
+
+def test_repeats_among_many_ids_are_found_in_bounded_tasks_without_hash_tables(spark, monkeypatch):
+    monkeypatch.setattr(cleaning, "_MAX_IDS_PER_TASK", 2000)
+    ids = spark.range(9000, numPartitions=3).selectExpr("if(id < 3000, NULL, id % 5950) AS key")
+    repeated = cleaning._repeated_hashes(ids.select(F.xxhash64("key").alias("hash")))
+    expected = ids.groupBy("key").count().where("count > 1").select(F.xxhash64("key").alias("hash"))
+    assert_same_rows(records(repeated), records(expected))
+    assert (repeated.count(), repeated.rdd.getNumPartitions()) == (51, 5)
+    assert "Aggregate" not in plan_of(repeated)
+
+
+@pytest.mark.parametrize("columns", [TRANSACTION_COLUMNS, ["transaction_id"]])
+def test_a_large_table_keeps_the_same_rows(spark, raw_rows, monkeypatch, columns):
+    monkeypatch.setattr(cleaning, "_MAX_IDS_PER_TASK", len(raw_rows) // 3)
+    expected = [{name: row[name] for name in columns} for row in brute_force.clean_rows(raw_rows)]
+    assert_same_rows(records(cleaning.deduplicate(transactions(spark, *raw_rows), columns)), expected)
