@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from tests.helpers import plan_of, settings, transactions
 from tillwatch.functions import json_bodies
-from tillwatch.operators import cleaning, merging, profiles
+from tillwatch.operators import cleaning, merging, profiles, scaling
 from tillwatch.operators.explorer import Search
 from tillwatch.plans import preparation, searching
 from tillwatch.queries import exploring, fraud, model_inputs, overview, quality
+from tillwatch.schema import FRAUD_FEATURES
 from tillwatch.sources import tables, updatable
 
 
@@ -127,3 +128,10 @@ def test_a_text_search_reads_the_raw_table_once_more_after_finding_its_candidate
     with settings(spark, maxMetadataStringLength="1000"):
         scans = re.findall("FileScan.*bank_transactions", plan_of(exploring.explore_search(spark, small_dir)))
     assert len(scans) == 1 and "device_type" not in scans[0]
+
+
+def test_a_training_table_is_measured_by_compiled_code(spark):
+    names = [*FRAUD_FEATURES, "is_fraud"]
+    table = spark.range(10, numPartitions=2).selectExpr(*(f"int(id + {n}) AS {name}" for n, name in enumerate(names)))
+    assert len(re.findall(r"\*\(\d+\) HashAggregate", plan_of(scaling._moments(table, names)))) == 2
+    assert scaling.Scaler.fit(table, names).means == [4.5 + n for n in range(len(names))]
