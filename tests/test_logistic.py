@@ -38,3 +38,12 @@ def test_passes_read_whole_blocks_and_miss_no_row(spark, monkeypatch):
     monkeypatch.setattr(passes, "add_up", watched)
     logistic.minimise(examples, 2, max_passes=1)
     assert seen == [(2, pytest.approx(sum(range(3000)) / 9))]
+
+
+def test_blocks_keep_exact_values_and_take_a_byte_for_those_that_repeat(spark):
+    table = spark.range(5000, numPartitions=1).selectExpr(*(f"id % {kinds} / 7 - 3" for kinds in (1, 2, 24, 256, 257)))
+    table = table.toDF(*"abcde")
+    [batch] = passes.in_blocks(table).toArrow().to_batches()
+    [matrix] = passes._matrices(batch)
+    assert np.array_equal(matrix.T, table.collect())
+    assert len(batch["block"][0].as_py()) < 5000 * 14
