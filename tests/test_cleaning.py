@@ -5,8 +5,11 @@ from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.helpers import assert_same_rows, column, delivered_rows, feed, plan_of, records, shuffled, transactions
+from tillwatch.models.fitting import Settings
 from tillwatch.operators import cleaning
+from tillwatch.plans import fraud_training
 from tillwatch.schema import TRANSACTION_COLUMNS
+from tillwatch.sources import reports
 
 
 @pytest.fixture(scope="module")
@@ -57,3 +60,12 @@ def test_a_large_table_keeps_the_same_rows(spark, raw_rows, monkeypatch, columns
     monkeypatch.setattr(cleaning, "_MAX_IDS_PER_TASK", len(raw_rows) // 3)
     expected = [{name: row[name] for name in columns} for row in brute_force.clean_rows(raw_rows)]
     assert_same_rows(records(cleaning.deduplicate(transactions(spark, *raw_rows), columns)), expected)
+
+
+def test_the_classifier_job_looks_for_repeated_ids_once(spark, awkward_dir, raw_rows, tmp_path, monkeypatch):
+    searches, search = [], cleaning._repeated_hashes
+    monkeypatch.setattr(cleaning, "_repeated_hashes", lambda hashes: searches.append(hashes) or search(hashes))
+    settings = Settings(max_iterations=1, tree_depth=1, forest_depth=1, forest_trees=1)
+    fraud_training.train_fraud_models(spark, awkward_dir, str(tmp_path), str(tmp_path), settings=settings)
+    total = reports.MODEL_COMPARISON.load(spark, str(tmp_path))["dataset_total_records"]
+    assert (len(searches), total) == (1, len(brute_force.clean_rows(raw_rows)))
