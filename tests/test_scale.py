@@ -135,3 +135,13 @@ def test_a_training_table_is_measured_by_compiled_code(spark):
     table = spark.range(10, numPartitions=2).selectExpr(*(f"int(id + {n}) AS {name}" for n, name in enumerate(names)))
     assert len(re.findall(r"\*\(\d+\) HashAggregate", plan_of(scaling._moments(table, names)))) == 2
     assert scaling.Scaler.fit(table, names).means == [4.5 + n for n in range(len(names))]
+
+
+def test_profiles_shuffle_no_sums_per_merchant(spark):
+    payments = [(1, "a", 1.0), (1, "a", 2.0), (1, "", None), (1, None, 6.0), (None, "a", None), (2, None, 4.0)]
+    rows = (dict(zip(("customer_id", "merchant", "amount"), payment)) for payment in payments)
+    computed = profiles.customer_profiles(transactions(spark, *rows))
+    per_merchant = re.findall(r"keys=\[customer_id#\w+, merchant#\w+\], functions=\[(.*?)\]", plan_of(computed))
+    assert set(per_merchant) == {""}
+    expected = {(1, 9, 3, 4, None, 2, 0), (2, 4, 4, 1, None, 0, 0), (None, None, None, 1, None, 1, 0)}
+    assert set(computed.collect()) == expected
