@@ -2,7 +2,8 @@
 
 import pytest
 
-from tests.helpers import assert_matches_sql, by_key, column, feed, stop_at, transactions
+from tests.helpers import assert_matches_sql, by_key, column, feed, plan_of, settings, stop_at, transactions
+from tillwatch.operators import merging
 from tillwatch.plans import increments, preparation
 from tillwatch.queries import quality_sql
 from tillwatch.runtime import files
@@ -59,3 +60,15 @@ def test_the_prepared_sample_is_used_only_while_it_is_current(spark, tmp_path):
 def test_merging_needs_a_prepared_table(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="Prepared transactions"):
         increments.merge_feed(feed(spark), tmp_path)
+
+
+def test_the_feed_is_shuffled_once_and_a_null_id_is_not_an_empty_one(spark, monkeypatch):
+    monkeypatch.setattr(merging, "narrow_to", lambda rows, *_: rows)
+    stored = transactions(spark, payment(None, 1, 1), payment("", 2, 1), payment("same", 3, 1))
+    arrivals = [payment(*record, 1) for record in [(None, 9), (None, 4), ("", 5), ("same", 3), ("new", 6)]]
+    numbered = feed(spark, *(record | {"delivery_id": number} for number, record in enumerate(arrivals)))
+    with settings(spark, autoBroadcastJoinThreshold="-1"):
+        changes = merging.find_changes(stored, numbered)
+        assert plan_of(changes).count("Exchange") == 2
+    moves = changes.select("transaction_id", "before.customer_id", "after.customer_id").collect()
+    assert sorted(moves, key=lambda move: move[2]) == [(None, 1, 4), ("", 2, 5), ("new", None, 6)]

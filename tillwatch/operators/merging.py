@@ -7,9 +7,21 @@ from tillwatch.operators.cleaning import latest_records
 from tillwatch.operators.joins import broadcast_if_small, matching_nulls, narrow_to, set_apart
 from tillwatch.schema import TRANSACTION_COLUMNS
 
+_KEY = ["id_text", "has_id"]
 
-def _packed(rows: DataFrame, name: str) -> DataFrame:
-    return rows.select("transaction_id", F.struct(*TRANSACTION_COLUMNS).alias(name))
+
+def _keyed(rows: DataFrame) -> DataFrame:
+    """The `rows` with their id as the null-free columns `_KEY`.
+
+    A join in which nulls match derives such columns itself, and so shuffles anew what is already grouped by id.
+    """
+    key = "coalesce(transaction_id, '') AS id_text", "transaction_id IS NOT NULL AS has_id"
+    return rows.selectExpr("*", *key).drop("transaction_id")
+
+
+def _packed(keyed: DataFrame, name: str) -> DataFrame:
+    rows = keyed.withColumn("transaction_id", F.when(F.col("has_id"), F.col("id_text")))
+    return rows.select(*_KEY, F.struct(*TRANSACTION_COLUMNS).alias(name))
 
 
 def find_changes(stored: DataFrame, feed: DataFrame) -> DataFrame:
@@ -17,9 +29,10 @@ def find_changes(stored: DataFrame, feed: DataFrame) -> DataFrame:
 
     `before` is null for an id that is not stored yet.
     """
-    after = _packed(latest_records(feed), "after")
-    before = _packed(narrow_to(stored, feed, "transaction_id"), "before")
-    return matching_nulls(after, before, "transaction_id", "left").where("NOT before <=> after")
+    after = _packed(latest_records(_keyed(feed), _KEY), "after")
+    before = _packed(_keyed(narrow_to(stored, feed, "transaction_id")), "before")
+    changes = after.join(before, _KEY, "left").where("NOT before <=> after")
+    return changes.select("after.transaction_id", "after", "before")
 
 
 def touched_rows(changes: DataFrame) -> DataFrame:
